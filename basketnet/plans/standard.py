@@ -14,12 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketnet.operators import baskets as B
+from basketnet.operators import enrich as E
+from basketnet.operators import evidence as V
+from basketnet.operators import present as P
+from basketnet.functions import labels as L
 from basketnet.operators import graph as G
 from basketnet.operators import rules as R
 from basketnet.operators.communities import connected_components as _components
 from basketnet.operators.communities import community_rounds as _rounds
 from basketnet.operators.communities import component_edges, label_communities
 from basketnet.plans.network import ItemNetwork, item_network
+from basketnet.sources import metadata as M
 from basketnet.sources.tables import cohort_items, prescription_items, read_table
 
 COHORT = ["cohort"]
@@ -203,3 +208,234 @@ def modularity(spark: SparkSession, data_dir: str) -> DataFrame:
 def network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules, nodes, edges, communities and modularity per cohort, zeros for empty cohorts."""
     return cohort_network(spark, data_dir).summary()
+
+
+# ---- metadata and enrichment -------------------------------------------------------------------
+
+
+def item_attributes(spark: SparkSession, data_dir: str, with_row_no: bool = False) -> DataFrame:
+    """Clean attribute flags, one row per item, the last file line winning."""
+    return M.clean_item_attributes(read_table(spark, data_dir, "herb_attributes"), with_row_no)
+
+
+def item_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean names and aliases, one row per item, the last file line winning."""
+    return M.clean_item_names(read_table(spark, data_dir, "herb_names"))
+
+
+def keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct lower-case mechanism keywords."""
+    return M.clean_keywords(read_table(spark, data_dir, "keywords"))
+
+
+def read_item_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attribute table as one clean row per herb with its 22 flags."""
+    return item_attributes(spark, data_dir)
+
+
+def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attribute rows resolved so that the last line of each herb wins, with its row number."""
+    return item_attributes(spark, data_dir, with_row_no=True)
+
+
+def read_item_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name table as one clean row per herb: type, Latin, pinyin, Kampo."""
+    return item_names(spark, data_dir).select("item", "type", "latin", "pinyin", "kampo")
+
+
+def read_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyword table as distinct lower-case search terms."""
+    return keywords(spark, data_dir)
+
+
+def prescribed_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct usable herbs over all prescription lines."""
+    return prescription_items(spark, data_dir).select("item").distinct()
+
+
+def enrich_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every prescribed herb with its 22 flags, -1 for herbs the attribute table lacks."""
+    return E.enrich_attributes(prescribed_items(spark, data_dir), item_attributes(spark, data_dir))
+
+
+def enrich_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every prescribed herb with Latin, pinyin, Kampo and the two search terms, '' when unknown."""
+    return E.enrich_names(prescribed_items(spark, data_dir), item_names(spark, data_dir))
+
+
+def item_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every named herb with its aliases and attribute flags (null when unlisted)."""
+    return E.item_catalog(item_names(spark, data_dir), item_attributes(spark, data_dir))
+
+
+# ---- literature evidence ----------------------------------------------------------------------------
+
+
+def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Abstracts as (doc_id, text)."""
+    return V.document_text(read_table(spark, data_dir, "literature").select("doc_id", "title", "abstract"))
+
+
+def cohort_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(cohort, term): the disease words of each cohort."""
+    return read_table(spark, data_dir, "cohorts").select("cohort", F.explode("context_terms").alias("term"))
+
+
+def evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(item, keyword, n_docs) without disease context."""
+    aliases = V.item_aliases(item_names(spark, data_dir))
+    return V.literature_evidence(aliases, keywords(spark, data_dir), documents(spark, data_dir))
+
+
+def literature_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(cohort, item, keyword, n_docs): abstracts with an alias, the keyword and a disease term."""
+    aliases = V.item_aliases(item_names(spark, data_dir))
+    return V.literature_evidence(
+        aliases, keywords(spark, data_dir), documents(spark, data_dir), cohort_context(spark, data_dir)
+    )
+
+
+def item_mechanisms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per herb, its literature-linked mechanism keywords, sorted and comma-joined."""
+    return V.item_mechanisms(evidence(spark, data_dir))
+
+
+def enrich_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort, its frequent herbs (1 %) with count and mechanisms ('' without evidence)."""
+    freqs = B.item_frequencies(cohort_baskets(spark, data_dir), COHORT)
+    nodes = B.frequent_items(freqs, COHORT_SUPPORT, COHORT).select("cohort", "item", F.col("count").cast("long"))
+    mech = V.item_mechanisms(literature_evidence(spark, data_dir), by=COHORT)
+    return V.enrich_evidence(nodes, mech, by=COHORT)
+
+
+def herb_evidence_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every prescribed herb: basket count and percent, rules it takes part in, mechanisms."""
+    baskets = whole_baskets(spark, data_dir).persist()
+    freqs = B.item_frequencies(baskets).persist()
+    rules = R.pair_rules(baskets, (), WHOLE_SUPPORT, WHOLE_CONFIDENCE, MIN_LIFT, freqs=freqs)
+    ends = rules.select(F.inline(F.array(F.struct(F.col("lhs").alias("item")), F.struct(F.col("rhs").alias("item")))))
+    n_rules = ends.groupBy("item").agg(F.count(F.lit(1)).alias("n_rules"))
+    mech = V.item_mechanisms(evidence(spark, data_dir))
+    out = freqs.select("item", F.col("count").cast("long"), "percent").join(n_rules, on="item", how="left")
+    out = V.enrich_evidence(out, mech)
+    return out.select("item", "count", "percent", F.coalesce("n_rules", F.lit(0)).cast("long").alias("n_rules"), "mechanisms")
+
+
+# ---- threshold sweeps -----------------------------------------------------------------------------
+
+
+def grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.parameter_grid(read_table(spark, data_dir, "threshold_grid"))
+
+
+def sweep_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joint-support rules for every cohort and grid point: pairs counted once, points as filters."""
+    return R.sweep_rules(cohort_baskets(spark, data_dir), grid(spark, data_dir), COHORT, MIN_LIFT)
+
+
+def cohort_sweep_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules, nodes and undirected edges for every cohort and grid point, zeros included."""
+    baskets = cohort_baskets(spark, data_dir)
+    points = grid(spark, data_dir)
+    rules = R.sweep_rules(baskets, points, COHORT, MIN_LIFT).persist()
+    keys = ["cohort", "grid_id"]
+    n_rules = rules.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rules"))
+    n_nodes = G.rule_endpoints(rules, keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_nodes"))
+    n_edges = (
+        rules.select(*keys, F.least("lhs", "rhs").alias("a"), F.greatest("lhs", "rhs").alias("b"))
+        .distinct()
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("n_edges"))
+    )
+    cohorts = baskets.select("cohort").distinct()
+    runs = cohorts.crossJoin(F.broadcast(points.select("grid_id")))
+    out = runs.join(n_rules, keys, "left").join(n_nodes, keys, "left").join(n_edges, keys, "left")
+    return out.fillna(0, subset=["n_rules", "n_nodes", "n_edges"]).select(
+        "cohort", "grid_id", *[F.col(c).cast("long") for c in ("n_rules", "n_nodes", "n_edges")]
+    )
+
+
+def rule_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort rule: at how many grid points it survives, with its confidence and lift."""
+    rules = sweep_rules(spark, data_dir)
+    return rules.groupBy("cohort", "lhs", "rhs").agg(
+        F.count(F.lit(1)).cast("int").alias("n_points"),
+        F.first("confidence").alias("confidence"),
+        F.first("lift").alias("lift"),
+    )
+
+
+def cross_cohort_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules kept (1 %, 40 %) in at least two cohorts, with the spread of their strength."""
+    rules = R.pair_rules(cohort_baskets(spark, data_dir), COHORT, COHORT_SUPPORT, COHORT_CONFIDENCE, MIN_LIFT)
+    out = rules.groupBy("lhs", "rhs").agg(
+        F.count(F.lit(1)).cast("int").alias("n_cohorts"),
+        F.array_sort(F.collect_list("cohort")).alias("cohorts"),
+        F.min("confidence").alias("min_confidence"),
+        F.max("confidence").alias("max_confidence"),
+        F.min("lift").alias("min_lift"),
+        F.max("lift").alias("max_lift"),
+    )
+    return out.filter(F.col("n_cohorts") >= 2)
+
+
+def run_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run tag and title for every cohort and grid row."""
+    cohorts = read_table(spark, data_dir, "cohorts").select("cohort")
+    points = read_table(spark, data_dir, "threshold_grid")
+    runs = cohorts.crossJoin(F.broadcast(points))
+    return runs.select(
+        "cohort",
+        F.col("grid_id").cast("int"),
+        L.run_tag(F.col("support_pct"), F.col("confidence_pct")).alias("tag"),
+        L.run_title(F.col("cohort"), F.col("support_pct"), F.col("confidence_pct")).alias("title"),
+    )
+
+
+# ---- display -----------------------------------------------------------------------------------------
+
+
+def visual_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Node size and font per cohort network, scaled by support percent."""
+    nodes = cohort_network(spark, data_dir).nodes
+    return P.node_encoding(nodes, COHORT).select("cohort", "label", "size", "font_size")
+
+
+def edge_widths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edge width per cohort network, scaled by lift."""
+    return P.edge_encoding(cohort_network(spark, data_dir).edges, COHORT)
+
+
+def enriched_nodes(net: ItemNetwork, spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32-column node table: base fields, community, 22 flags, names and search terms, plus mechanisms."""
+    by = net.by
+    nodes = net.nodes_with_communities()
+    nodes = E.enrich_attributes(nodes, item_attributes(spark, data_dir), item="label")
+    nodes = E.enrich_names(nodes, item_names(spark, data_dir), item="label")
+    mech = V.item_mechanisms(literature_evidence(spark, data_dir), by=COHORT) if by == COHORT else V.item_mechanisms(
+        evidence(spark, data_dir)
+    )
+    return V.enrich_evidence(nodes, mech, by=by if by == COHORT else None, item="label")
+
+
+def node_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Popup text for every node of the cohort networks."""
+    nodes = enriched_nodes(cohort_network(spark, data_dir), spark, data_dir)
+    return nodes.select("cohort", "id", "label", L.node_description(F.col("mechanisms")).alias("description"))
+
+
+def display_elements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact display rows per cohort: node elements and undirected edge elements in one table."""
+    net = cohort_network(spark, data_dir)
+    nodes = P.display_nodes(enriched_nodes(net, spark, data_dir), COHORT)
+    edges = P.display_edges(net.edges, COHORT)
+    node_rows = nodes.select(
+        "cohort", F.lit("node").alias("kind"), "id", "label", "group", "percent", "popup",
+        *[F.lit(None).cast(t).alias(c) for c, t in (("source", "string"), ("target", "string"), ("lift", "double"), ("name", "string"), ("directed", "boolean"))],
+    )
+    edge_rows = edges.select(
+        "cohort", F.lit("edge").alias("kind"),
+        *[F.lit(None).cast(t).alias(c) for c, t in (("id", "string"), ("label", "string"), ("group", "string"), ("percent", "double"), ("popup", "string"))],
+        "source", "target", "lift", "name", "directed",
+    )
+    return node_rows.unionByName(edge_rows)
