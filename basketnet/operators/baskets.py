@@ -152,7 +152,7 @@ def _bitmap_bytes(ids_col: str):
         lambda i: F.aggregate(
             F.filter(ids, lambda x: F.floor(x / 8) == i),
             F.lit(0).cast("long"),
-            lambda acc, x: acc.bitwiseOR(F.shiftleft(F.lit(1).cast("long"), (x % 8).cast("int"))),
+            lambda acc, x: acc.bitwiseOR(F.pow(F.lit(2), x % 8).cast("long")),
         ),
     )
     hex_digits = F.array_join(F.transform(byte_values, lambda b: F.lpad(F.hex(b), 2, "0")), "")
@@ -167,7 +167,7 @@ def decode_bitmap(bitmap_col: str):
 
     def bit_set(i):
         byte = F.conv(F.substring(hexed, (F.floor(i / 8) * 2 + 1).cast("int"), 2), 16, 10).cast("long")
-        return byte.bitwiseAND(F.shiftleft(F.lit(1).cast("long"), (i % 8).cast("int"))) != 0
+        return byte.bitwiseAND(F.pow(F.lit(2), i % 8).cast("long")) != 0
 
     return F.when(F.length(b) > 0, F.filter(positions, bit_set)).otherwise(
         F.array().cast("array<bigint>")

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketnet.operators import approx as A
 from basketnet.operators import baskets as B
 from basketnet.operators import enrich as E
 from basketnet.operators import evidence as V
@@ -24,7 +25,10 @@ from basketnet.operators.communities import connected_components as _components
 from basketnet.operators.communities import community_rounds as _rounds
 from basketnet.operators.communities import component_edges, label_communities
 from basketnet.plans.network import ItemNetwork, item_network
+from basketnet.functions import columns as C
 from basketnet.sources import metadata as M
+from basketnet.sources import results as RS
+from basketnet.sources import transactions as TX
 from basketnet.sources.tables import cohort_items, prescription_items, read_table
 
 COHORT = ["cohort"]
@@ -439,3 +443,61 @@ def display_elements(spark: SparkSession, data_dir: str) -> DataFrame:
         "source", "target", "lift", "name", "directed",
     )
     return node_rows.unionByName(edge_rows)
+
+
+# ---- raw exports and saved results -------------------------------------------------------------------
+
+
+def read_transactions_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every export line as (file_name, line_no, txn_id = field 0, item = field 4)."""
+    return TX.read_transactions_text(read_table(spark, data_dir, "rx_text"), item_index=4)
+
+
+def read_transactions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prescription lines as (txn_id, item), unusable items dropped."""
+    return TX.read_transactions_csv(read_table(spark, data_dir, "rx_lines"), "rx_id", "drug_name")
+
+
+def parse_run_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File name, collection, extension and thresholds of every saved result file."""
+    return RS.parse_run_path(read_table(spark, data_dir, "result_files"))
+
+
+def read_edge_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(path, source, target) from every saved edge file."""
+    return RS.read_edge_list(read_table(spark, data_dir, "result_files"))
+
+
+def read_network_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Node and edge rows of every parsable saved network document."""
+    return RS.network_elements(read_table(spark, data_dir, "result_files"))
+
+
+def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The basket matrix pivoted with an aggregate suffix, renamed back to plain herb names."""
+    lines = prescription_items(spark, data_dir)
+    freqs = B.item_frequencies(B.build_baskets(lines))
+    items = [r["item"] for r in B.frequent_items(freqs, WHOLE_SUPPORT).select("item").orderBy("item").collect()]
+    kept = lines.filter(F.col("item").isin(items))
+    pivoted = kept.groupBy("rx_id").pivot("item", items).agg(F.count(F.lit(1)).alias("Count"))
+    suffixed = pivoted.toDF("rx_id", *[f"{c}+Count" for c in items])
+    return C.rename_columns(suffixed, r"(.+?)\+.+", r"$1")
+
+
+# ---- approximate answers -------------------------------------------------------------------------------
+
+
+def approx_item_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort, herbs in about 1 % or more of prescriptions, counts within 0.1 % of N."""
+    return A.approx_item_frequencies(cohort_baskets(spark, data_dir), COHORT, min_share=0.01, abs_error=0.001)
+
+
+def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per herb, the approximate number of distinct patients (1 % relative standard error)."""
+    lines = prescription_items(spark, data_dir, extra=("patient_id",))
+    return A.approx_distinct(lines, "item", "patient_id").withColumnRenamed("n", "n_patients")
+
+
+def approx_pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joint-support rules (0.5 %, 20 %, lift 1) over all prescriptions, from a sized basket sample."""
+    return A.approx_pair_rules(whole_baskets(spark, data_dir), (), "rx_id", WHOLE_SUPPORT, WHOLE_CONFIDENCE, MIN_LIFT)
