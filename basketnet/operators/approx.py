@@ -6,7 +6,8 @@ lines of a basket are kept or dropped together without a shuffle.  The sample
 size is fixed by the error bound (Hoeffding), not by the input, so the work
 after sampling stays bounded however large the input grows; a run smaller
 than the sample size is counted exactly.  Distinct patients use Spark's
-HyperLogLog++ sketch, which aggregates partially before the shuffle.
+HyperLogLog++ sketch, which aggregates partially before the shuffle, and an
+exact recount for groups small enough that a sketch's off-by-one matters.
 """
 
 from __future__ import annotations
@@ -67,9 +68,24 @@ def approx_item_frequencies(
     return out.filter(F.col("count").cast("double") >= F.lit(min_share) * F.col("n_transactions"))
 
 
-def approx_distinct(df: DataFrame, key: str, value: str, rel_error: float = 0.01) -> DataFrame:
-    """(key, n) with n the HyperLogLog++ estimate of distinct ``value`` (relative standard error ``rel_error``)."""
-    return df.groupBy(key).agg(F.approx_count_distinct(value, rsd=rel_error).cast("long").alias("n"))
+def approx_distinct(
+    df: DataFrame, key: str, value: str, rel_error: float = 0.01, exact_below: int = 20_000
+) -> DataFrame:
+    """(key, n): distinct ``value`` per ``key``, HyperLogLog++ for large groups, exact for small ones.
+
+    A sketch with relative standard error ``rel_error`` can still be off by one
+    on a handful of values, which is a large relative error.  Groups whose
+    estimate is below ``exact_below`` are therefore recounted exactly; their
+    distinct (key, value) pairs are few by construction, so the recount's
+    shuffle stays bounded.
+    """
+    est = df.groupBy(key).agg(F.approx_count_distinct(value, rsd=rel_error).cast("long").alias("n")).persist()
+    large = est.filter(F.col("n") >= exact_below)
+    small_keys = est.filter(F.col("n") < exact_below).select(key)
+    exact = (
+        df.join(small_keys, key, "left_semi").groupBy(key).agg(F.count_distinct(value).cast("long").alias("n"))
+    )
+    return large.unionByName(exact)
 
 
 def approx_pair_rules(
