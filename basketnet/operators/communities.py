@@ -24,6 +24,8 @@ component by component gives exactly the global result.  Two methods:
 from __future__ import annotations
 
 import heapq
+import os
+import uuid
 from collections.abc import Sequence
 
 import pandas as pd
@@ -44,6 +46,18 @@ def _both_directions(edges: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def _cut(df: DataFrame) -> DataFrame:
+    """Write an iteration's table under the checkpoint folder and read it back.
+
+    Like a checkpoint this cuts lineage and survives lost executors, and the
+    re-read table carries statistics from its files, so size estimates do not
+    compound from one iteration to the next.
+    """
+    path = os.path.join(checkpoint_dir(df.sparkSession), "iterations", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _with_run_total(rows: DataFrame, m: DataFrame, by: Sequence[str]) -> DataFrame:
     """Attach m, one row per run, to rows carrying the run keys."""
     return rows.join(F.broadcast(m), on=list(by)) if by else rows.crossJoin(F.broadcast(m))
@@ -59,26 +73,24 @@ def connected_components(edges: DataFrame, by: Sequence[str] = (), max_iteration
     one round only.
     """
     checkpoint_dir(edges.sparkSession)
-    adj = _both_directions(edges, by).checkpoint()
+    adj = _cut(_both_directions(edges, by))
     labels = adj.select(*by, F.col("src").alias("id")).distinct().withColumn("component", F.col("id"))
-    labels = labels.checkpoint()
+    labels = _cut(labels)
     for _ in range(max_iterations):
         offers = adj.join(labels.withColumnRenamed("id", "src"), on=[*by, "src"]).select(
             *by, F.col("dst").alias("id"), "component"
         )
-        stepped = (
-            labels.unionByName(offers).groupBy(*by, "id").agg(F.min("component").alias("component")).checkpoint()
-        )
+        stepped = _cut(labels.unionByName(offers).groupBy(*by, "id").agg(F.min("component").alias("component")))
         via = stepped.select(
             *[F.col(k).alias(f"_via_{k}") for k in by], F.col("id").alias("_label"), F.col("component").alias("_via")
         )
         cond = F.col("component") == F.col("_label")
         for k in by:
             cond = cond & (F.col(k) == F.col(f"_via_{k}"))
-        jumped = (
+        jumped = _cut(
             stepped.join(via, cond, how="left")
             .select(*by, "id", F.least(F.col("component"), F.coalesce("_via", "component")).alias("component"))
-        ).checkpoint()
+        )
         changed = (
             jumped.join(labels.withColumnRenamed("component", "_old"), on=[*by, "id"])
             .filter(F.col("component") != F.col("_old"))
@@ -181,12 +193,12 @@ def community_rounds(
     raises unless ``fail_on_limit`` is off.
     """
     checkpoint_dir(edges.sparkSession)
-    edges = edges.select(*by, "u", "v").checkpoint()
+    edges = _cut(edges.select(*by, "u", "v"))
     if m is None:
         m = edges.groupBy(*by).agg(F.count(F.lit(1)).alias("m"))
     adj = _both_directions(edges, by)
     node_degree = adj.groupBy(*by, F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("deg"))
-    member = node_degree.select(*by, "id", F.col("id").alias("community_id"), "deg").checkpoint()
+    member = _cut(node_degree.select(*by, "id", F.col("id").alias("community_id"), "deg"))
     for _ in range(max_rounds):
         cu = member.select(*by, F.col("id").alias("u"), F.col("community_id").alias("cu"))
         cv = member.select(*by, F.col("id").alias("v"), F.col("community_id").alias("cv"))
@@ -197,20 +209,20 @@ def community_rounds(
             .groupBy(*by, "a", "b")
             .agg(F.count(F.lit(1)).alias("e"))
         )
-        degree = member.groupBy(*by, "community_id").agg(F.sum("deg").alias("d")).checkpoint()
+        degree = _cut(member.groupBy(*by, "community_id").agg(F.sum("deg").alias("d")))
         da = degree.select(*by, F.col("community_id").alias("a"), F.col("d").alias("da"))
         db = degree.select(*by, F.col("community_id").alias("b"), F.col("d").alias("db"))
         scored = _with_run_total(between.join(da, on=[*by, "a"]).join(db, on=[*by, "b"]), m, by)
-        scored = scored.withColumn("gain", F.lit(2) * F.col("m") * F.col("e") - F.col("da") * F.col("db")).checkpoint()
+        scored = _cut(scored.withColumn("gain", F.lit(2) * F.col("m") * F.col("e") - F.col("da") * F.col("db")))
         positive = scored.filter(F.col("gain") > 0)
         offers = positive.select(*by, F.col("a").alias("c"), F.col("b").alias("nb"), "gain").unionByName(
             positive.select(*by, F.col("b").alias("c"), F.col("a").alias("nb"), "gain")
         )
         best = offers.groupBy(*by, "c").agg(F.max_by("nb", F.struct(F.col("gain"), -F.col("nb"))).alias("nb"))
-        best = best.checkpoint()
+        best = _cut(best)
         back = best.select(*by, F.col("c").alias("nb"), F.col("nb").alias("c"))
         pairs = best.join(back, on=[*by, "c", "nb"]).select(*by, "c", F.least("c", "nb").alias("root"))
-        pairs = pairs.checkpoint()
+        pairs = _cut(pairs)
         if pairs.limit(1).count() == 0:
             return member.select(*by, "id", "community_id")
         in_pair = pairs.select(*by, F.col("c").alias("nb"), F.col("root"))
@@ -240,10 +252,10 @@ def community_rounds(
             F.col("c") != F.col("root")
         )
         moves = moves.select(*by, F.col("c").alias("community_id"), F.col("root").alias("_into"))
-        member = (
+        member = _cut(
             member.join(moves, on=[*by, "community_id"], how="left")
             .select(*by, "id", F.coalesce("_into", "community_id").alias("community_id"), "deg")
-        ).checkpoint()
+        )
     if fail_on_limit:
         raise RuntimeError(f"community rounds did not converge in {max_rounds} rounds")
     return member.select(*by, "id", "community_id")
