@@ -13,8 +13,12 @@ def attach_per_run(rows: DataFrame, per_run: DataFrame, by: Sequence[str]) -> Da
 
     ``per_run`` has one row per value of ``by`` (for example the basket total N
     of each cohort), so it is as small as the number of runs and is broadcast.
-    Without run keys it holds exactly one row, attached to every row.
+    Without run keys it holds exactly one row, whose values are attached as
+    scalar subqueries (computed once, no join).
     """
     if by:
         return rows.join(F.broadcast(per_run), on=list(by), how="inner")
-    return rows.crossJoin(F.broadcast(per_run))
+    out = rows
+    for c in per_run.columns:
+        out = out.withColumn(c, per_run.select(c).scalar())
+    return out

@@ -129,9 +129,7 @@ def basket_bitmaps(baskets: DataFrame, dictionary: DataFrame, by: Sequence[str]
         F.map_from_entries(F.collect_list(F.struct("item", "item_id"))).alias("_ids")
     )
     joined = (
-        baskets.join(F.broadcast(lookup), on=list(by), how="left")
-        if by
-        else baskets.crossJoin(F.broadcast(lookup))
+        baskets.join(F.broadcast(lookup), on=list(by), how="left") if by else attach_per_run(baskets, lookup, by)
     )
     ids = F.array_sort(
         F.filter(

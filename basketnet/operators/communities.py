@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketnet.operators._keys import attach_per_run
 from basketnet.session import checkpoint_dir, ship_with_tasks
 
 METHODS = ("auto", "exact", "rounds")
@@ -60,7 +61,7 @@ def _cut(df: DataFrame) -> DataFrame:
 
 def _with_run_total(rows: DataFrame, m: DataFrame, by: Sequence[str]) -> DataFrame:
     """Attach m, one row per run, to rows carrying the run keys."""
-    return rows.join(F.broadcast(m), on=list(by)) if by else rows.crossJoin(F.broadcast(m))
+    return attach_per_run(rows, m, by)
 
 
 def connected_components(edges: DataFrame, by: Sequence[str] = (), max_iterations: int = 200) -> DataFrame:

@@ -55,6 +55,19 @@ def document_text(literature: DataFrame) -> DataFrame:
     )
 
 
+def spread(documents: DataFrame) -> DataFrame:
+    """Spread a corpus that arrives in fewer partitions than the cluster has cores.
+
+    Tokenizing is the heavy per-row step; a small file read as one split would
+    otherwise run it in a single task.  Large inputs already arrive in many
+    splits and pass through unchanged.
+    """
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    if documents.rdd.getNumPartitions() < cores:
+        return documents.repartition(cores)
+    return documents
+
+
 def term_hits(documents: DataFrame, terms: DataFrame) -> DataFrame:
     """Distinct (doc_id, kind, owner) for every term a document mentions.
 
@@ -62,7 +75,7 @@ def term_hits(documents: DataFrame, terms: DataFrame) -> DataFrame:
     than that can never match and are not generated.
     """
     longest = terms.select(F.max(F.size(F.split("key", " "))).alias("n")).first()["n"] or 1
-    tokenized = documents.select("doc_id", tokens("text").alias("_tokens"))
+    tokenized = spread(documents).select("doc_id", tokens("text").alias("_tokens"))
     grams = tokenized.select("doc_id", F.explode(ngrams(F.col("_tokens"), int(longest))).alias("key"))
     hits = grams.join(F.broadcast(terms), on="key")
     return hits.select("doc_id", "kind", "owner").distinct()

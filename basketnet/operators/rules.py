@@ -33,10 +33,11 @@ def restrict_items(baskets: DataFrame, keep: DataFrame, by: Sequence[str] = ())
 
     The kept items of a run travel as one broadcast array, so ``keep`` must be
     bounded, as frequent-item lists are (at most 1/min_support per run).
+    ``array_intersect`` keeps the order of the basket, which stays sorted.
     """
     allowed = keep.groupBy(*by).agg(F.collect_set("item").alias("_keep"))
     joined = attach_per_run(baskets, allowed, by)
-    return joined.withColumn("items", F.array_sort(F.array_intersect("items", "_keep"))).drop("_keep")
+    return joined.withColumn("items", F.array_intersect("items", "_keep")).drop("_keep")
 
 
 def pair_counts(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:

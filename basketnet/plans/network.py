@@ -3,7 +3,8 @@
 baskets -> item frequencies -> one-to-one rules -> node ids -> directed edges
 -> nodes -> undirected graph -> communities -> modularity -> summary.
 
-Everything up to the rules is one lazy plan.  The rules are checkpointed once
+Baskets and item frequencies are persisted, as the rules, the dictionary and
+the nodes all read them.  The rules are checkpointed once
 (they are small: at most (1/min_support)^2 per run) because the graph steps
 read them several times and community detection iterates.
 """
@@ -80,6 +81,7 @@ def item_network(
     """Build the network tables of every run in ``baskets``."""
     by = list(by)
     checkpoint_dir(baskets.sparkSession)
+    baskets = baskets.persist()
     freqs = item_frequencies(baskets, by).persist()
     rules = pair_rules(baskets, by, min_support, min_confidence, min_lift, support_basis, freqs).checkpoint()
     dictionary = network_dictionary(

@@ -39,13 +39,17 @@ COHORT_SUPPORT, COHORT_CONFIDENCE = 0.01, 0.4
 
 
 def whole_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Baskets per rx_id over the whole table, cohorts ignored."""
-    return B.build_baskets(prescription_items(spark, data_dir))
+    """Baskets per rx_id over the whole table, cohorts ignored.
+
+    Persisted: every analysis reads its baskets two or three times (item
+    counts, pruned pair counts, N), and equal plans share one cached copy.
+    """
+    return B.build_baskets(prescription_items(spark, data_dir)).persist()
 
 
 def cohort_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Baskets per (cohort, rx_id), undiagnosed prescriptions left out."""
-    return B.build_baskets(cohort_items(spark, data_dir), by=COHORT)
+    """Baskets per (cohort, rx_id), undiagnosed prescriptions left out; persisted like ``whole_baskets``."""
+    return B.build_baskets(cohort_items(spark, data_dir), by=COHORT).persist()
 
 
 def cohort_network(spark: SparkSession, data_dir: str, support_basis: str = "pair") -> ItemNetwork:
