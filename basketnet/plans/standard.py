@@ -410,8 +410,18 @@ def visual_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edge_widths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Edge width per cohort network, scaled by lift."""
-    return P.edge_encoding(cohort_network(spark, data_dir).edges, COHORT)
+    """Edge width 1-12 per cohort network, scaled by lift, with the edge's community colour."""
+    net = cohort_network(spark, data_dir)
+    edges = P.edge_encoding(net.edges, COHORT)
+    group = net.membership.select("cohort", F.col("id").alias("source"), "community")
+    return edges.join(group, ["cohort", "source"], "left").select(
+        "cohort", "source", "target", "lift", "width", P.community_colour("community").alias("colour")
+    )
+
+
+def local_network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules, nodes, edges, communities and modularity per cohort for the antecedent-support network."""
+    return cohort_network(spark, data_dir, support_basis="antecedent").summary()
 
 
 def enriched_nodes(net: ItemNetwork, spark: SparkSession, data_dir: str) -> DataFrame:
