@@ -346,6 +346,91 @@ FROM c WHERE pos > 1 AND line <> ''
 """
 
 
+def _tokens(expr: str) -> str:
+    return f"list_filter(regexp_split_to_array(lower({expr}), '[^\\p{{L}}\\p{{N}}]+'), lambda x: x <> '')"
+
+
+_TERMS = f"""
+nm AS ({CLEAN_NAMES}),
+aliases AS (
+  SELECT DISTINCT item, a AS alias FROM (SELECT item, unnest([item, latin, pinyin, kampo]) AS a FROM nm)
+  WHERE a IS NOT NULL AND a <> ''
+),
+kw AS ({CLEAN_KEYWORDS}),
+ctx AS (SELECT cohort, unnest(context_terms) AS term FROM cohorts),
+terms AS (
+  SELECT DISTINCT kind, owner, key FROM (
+    SELECT 'alias' AS kind, item AS owner, array_to_string({_tokens("alias")}, ' ') AS key FROM aliases
+    UNION ALL SELECT 'keyword', keyword, array_to_string({_tokens("keyword")}, ' ') FROM kw
+    UNION ALL SELECT 'context', cohort, array_to_string({_tokens("term")}, ' ') FROM ctx
+  ) WHERE key <> ''
+),
+docs AS (
+  SELECT doc_id, {_tokens("coalesce(title, '') || ' ' || coalesce(abstract, '')")} AS t FROM literature
+),
+grams AS (
+  SELECT doc_id, unnest(list_distinct(flatten(
+    [[array_to_string(t[i:i + n - 1], ' ') FOR i IN range(1, len(t) - n + 2)] FOR n IN range(1, 9)]
+  ))) AS g FROM docs
+),
+hits AS (SELECT DISTINCT g.doc_id, terms.kind, terms.owner FROM grams g JOIN terms ON terms.key = g.g),
+evidence AS (
+  SELECT a.owner AS item, k.owner AS keyword, count(DISTINCT a.doc_id)::BIGINT AS n_docs
+  FROM hits a JOIN hits k ON a.doc_id = k.doc_id AND a.kind = 'alias' AND k.kind = 'keyword'
+  GROUP BY 1, 2
+),
+cohort_evidence AS (
+  SELECT c.owner AS cohort, a.owner AS item, k.owner AS keyword, count(DISTINCT a.doc_id)::BIGINT AS n_docs
+  FROM hits a JOIN hits k ON a.doc_id = k.doc_id AND a.kind = 'alias' AND k.kind = 'keyword'
+  JOIN hits c ON c.doc_id = a.doc_id AND c.kind = 'context'
+  GROUP BY 1, 2, 3
+)"""
+
+ITEM_KEYWORD_EVIDENCE = f"WITH {_TERMS.strip()} SELECT item, keyword, n_docs FROM evidence"
+
+COHORT_ITEM_KEYWORD_EVIDENCE = f"WITH {_TERMS.strip()} SELECT cohort, item, keyword, n_docs FROM cohort_evidence"
+
+ITEM_MECHANISM_LISTS = f"""
+WITH {_TERMS.strip()}
+SELECT item, array_to_string(list_sort(list(DISTINCT keyword)), ',') AS mechanisms FROM evidence GROUP BY item
+"""
+
+FREQUENT_ITEM_MECHANISMS = f"""
+WITH {_TERMS.strip()},
+{USABLE_LINES.strip()},
+b AS (SELECT DISTINCT cohort, rx_id, item FROM lines WHERE cohort IS NOT NULL),
+n AS (SELECT cohort, count(DISTINCT rx_id) AS n FROM b GROUP BY cohort),
+f AS (SELECT cohort, item, count(*) AS c FROM b GROUP BY cohort, item),
+mech AS (SELECT cohort, item, array_to_string(list_sort(list(DISTINCT keyword)), ',') AS m FROM cohort_evidence GROUP BY ALL)
+SELECT f.cohort, f.item, f.c::BIGINT AS count, coalesce(mech.m, '') AS mechanisms
+FROM f JOIN n ON n.cohort = f.cohort LEFT JOIN mech ON mech.cohort = f.cohort AND mech.item = f.item
+WHERE f.c >= ceil(0.01::DOUBLE * n.n::DOUBLE)
+"""
+
+HERB_PROFILES = f"""
+WITH {_TERMS.strip()},
+rules AS ({JOINT_SUPPORT_RULES}),
+{USABLE_LINES.strip()},
+b AS (SELECT DISTINCT rx_id, item FROM lines),
+n AS (SELECT count(DISTINCT rx_id) AS n FROM b),
+f AS (SELECT item, count(*) AS c FROM b GROUP BY item),
+ends AS (SELECT item, count(*) AS k FROM (SELECT lhs AS item FROM rules UNION ALL SELECT rhs FROM rules) GROUP BY item),
+mech AS (SELECT item, array_to_string(list_sort(list(DISTINCT keyword)), ',') AS m FROM evidence GROUP BY item)
+SELECT f.item, f.c::BIGINT AS count, f.c::DOUBLE * 100.0::DOUBLE / (SELECT n FROM n)::DOUBLE AS percent,
+       coalesce(ends.k, 0)::BIGINT AS n_rules, coalesce(mech.m, '') AS mechanisms
+FROM f LEFT JOIN ends ON ends.item = f.item LEFT JOIN mech ON mech.item = f.item
+"""
+
+_EVIDENCE_QUERIES = {
+    "item_mechanisms": ITEM_MECHANISM_LISTS,
+    "literature_evidence": COHORT_ITEM_KEYWORD_EVIDENCE,
+    "literature_evidence_job": ITEM_KEYWORD_EVIDENCE,
+    "stream_literature_evidence": ITEM_KEYWORD_EVIDENCE,
+    "enrich_evidence": FREQUENT_ITEM_MECHANISMS,
+    "herb_evidence_profile": HERB_PROFILES,
+}
+
+
 def by_query() -> dict[str, str]:
     """Reference SQL keyed by the analysis it checks."""
     return {
@@ -391,4 +476,5 @@ def by_query() -> dict[str, str]:
         "visual_encoding": NODE_SIZES,
         "parse_run_path": RESULT_PATH_PARTS,
         "read_edge_list": SAVED_EDGE_ENDPOINTS,
+        **_EVIDENCE_QUERIES,
     }

@@ -57,3 +57,18 @@ def test_matches_reference_sql(spark, name, folder):
     n = assert_same(ANALYSES[name](spark, path), con, SQL[name])
     if name not in ("cross_cohort_rules",):
         assert n > 0 or folder == "sf0.001"
+
+
+EVIDENCE = {
+    "item_mechanisms": standard.item_mechanisms,
+    "literature_evidence": standard.literature_evidence,
+    "literature_evidence_job": jobs.literature_evidence_job,
+    "enrich_evidence": standard.enrich_evidence,
+    "herb_evidence_profile": standard.herb_evidence_profile,
+}
+
+
+@pytest.mark.parametrize("name", sorted(EVIDENCE))
+def test_evidence_matches_reference_sql(spark, name):
+    path = data_dir("sf0.001")
+    assert assert_same(EVIDENCE[name](spark, path), duck(path), SQL[name]) > 0
