@@ -25,12 +25,20 @@ from basketnet.plans import upsert as U
 from basketnet.plans.network import item_network
 from basketnet.session import checkpoint_dir, output_dir
 from basketnet.sinks import files as W
-from basketnet.sinks.materialize import materialize, write_complete
+from basketnet.sinks.materialize import materialize
 from basketnet.sources import results as RS
 from basketnet.sources import transactions as TX
 from basketnet.sources.tables import read_table
 
 
+def run_output(spark: SparkSession, job: str, out: str | None) -> str:
+    """A new folder for one run of ``job``: ``run-<id>`` under ``out`` (or under the session's output folder).
+
+    Every run writes into its own new folder, so no earlier output is replaced.
+    """
+    return os.path.join(out or output_dir(spark, job), f"run-{uuid.uuid4().hex[:12]}")
+
+
 def stable_output(spark: SparkSession, job: str, data_dir: str) -> str:
     """The output folder of ``job`` for one input folder, the same on every run."""
     key = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
@@ -54,7 +62,7 @@ def cohort_network_job(spark: SparkSession, data_dir: str, out: str | None = Non
     per cohort and a summary (rules, nodes, edges, communities, modularity).
     Returns (cohort, id, label, count, support_percent, community).
     """
-    out = out or stable_output(spark, "cohort_network", data_dir)
+    out = run_output(spark, "cohort_network", out)
     net = item_network(
         S.cohort_baskets(spark, data_dir), S.COHORT, S.COHORT_SUPPORT, S.COHORT_CONFIDENCE, S.MIN_LIFT,
         support_basis="antecedent",
@@ -67,7 +75,7 @@ def cohort_network_job(spark: SparkSession, data_dir: str, out: str | None = Non
     )
     docs = W.network_documents(nodes.drop("mechanisms"), net.edges, runs, S.COHORT)
     _publish(net.rules, net.edges, nodes, docs, out, S.COHORT)
-    net.summary().coalesce(1).write.mode("overwrite").parquet(os.path.join(out, "summary"))
+    net.summary().coalesce(1).write.parquet(os.path.join(out, "summary"))
     return nodes.select("cohort", "id", "label", "count", "support_percent", "community")
 
 
@@ -76,7 +84,7 @@ def network_export_job(spark: SparkSession, data_dir: str, out: str | None = Non
 
     Returns a manifest: (cohort, n_rules, n_edges, n_nodes, folder).
     """
-    out = out or stable_output(spark, "network_export", data_dir)
+    out = run_output(spark, "network_export", out)
     net = S.cohort_network(spark, data_dir)
     nodes = S.enriched_nodes(net, spark, data_dir).checkpoint()
     runs = nodes.select("cohort").distinct().select(
@@ -99,9 +107,9 @@ def network_export_job(spark: SparkSession, data_dir: str, out: str | None = Non
 
 def text_export_quality(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Per export file: line classes, transactions and repeated lines; bad lines quarantined."""
-    out = out or stable_output(spark, "text_export_quality", data_dir)
+    out = run_output(spark, "text_export_quality", out)
     lines = read_table(spark, data_dir, "rx_text")
-    TX.quarantined_lines(lines).write.mode("overwrite").partitionBy("line_class").parquet(os.path.join(out, "quarantine"))
+    TX.quarantined_lines(lines).write.partitionBy("line_class").parquet(os.path.join(out, "quarantine"))
     return TX.export_quality(lines)
 
 
@@ -111,7 +119,7 @@ def text_export_network_job(spark: SparkSession, data_dir: str, out: str | None
     Writes rules, edges, nodes, JSON documents and a per-file report of line
     count, N and modularity.  Returns the rules with their file_name.
     """
-    out = out or stable_output(spark, "text_export_network", data_dir)
+    out = run_output(spark, "text_export_network", out)
     by = ["file_name"]
     lines = TX.usable_transactions(read_table(spark, data_dir, "rx_text"))
     baskets = B.build_baskets(lines, by=by, txn="txn_id")
@@ -126,13 +134,13 @@ def text_export_network_job(spark: SparkSession, data_dir: str, out: str | None
     W.write_rules(net.rules, os.path.join(out, "rules"), by)
     W.write_edges(net.edges, os.path.join(out, "edges"), by)
     W.write_network_json(docs, os.path.join(out, "json"), by)
-    nodes.write.mode("overwrite").partitionBy(*by).option("sep", "\t").option("header", True).csv(os.path.join(out, "nodes"))
+    nodes.write.partitionBy(*by).option("sep", "\t").option("header", True).csv(os.path.join(out, "nodes"))
     report = (
         lines.groupBy(*by).agg(F.count(F.lit(1)).alias("n_lines"))
         .join(B.basket_totals(baskets, by), by, "left")
         .join(net.modularity, by, "left")
     )
-    report.coalesce(1).write.mode("overwrite").parquet(os.path.join(out, "report"))
+    report.coalesce(1).write.parquet(os.path.join(out, "report"))
     return net.rules.select("file_name", *R.RULE_COLUMNS)
 
 
@@ -160,7 +168,7 @@ def _sweep_network_documents(rules: DataFrame, freqs: DataFrame, points: DataFra
 
 def threshold_sweep_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Rules for every cohort and grid point in one job, written per (cohort, grid_id) with JSON documents."""
-    out = out or stable_output(spark, "threshold_sweep", data_dir)
+    out = run_output(spark, "threshold_sweep", out)
     checkpoint_dir(spark)
     baskets = S.cohort_baskets(spark, data_dir)
     freqs = B.item_frequencies(baskets, S.COHORT).persist()
@@ -285,7 +293,7 @@ def prescription_ingest_job(spark: SparkSession, data_dir: str, out: str | None
     repeats are kept once.  Returns the clean lines (rx_id, line_no, cohort,
     clinic_code, patient_id, issued_at, item, dose_g, batch_id, loaded_at).
     """
-    out = out or stable_output(spark, "ingest", data_dir)
+    out = run_output(spark, "ingest", out)
     raw = read_table(spark, data_dir, "rx_lines")
     check_schema(raw, INGEST_COLUMNS)
     distinct = raw.select(*INGEST_COLUMNS).distinct()
@@ -296,8 +304,8 @@ def prescription_ingest_job(spark: SparkSession, data_dir: str, out: str | None
     clean = tagged.filter(F.col("reason").isNull()).select(
         "rx_id", "line_no", "cohort", "clinic_code", "patient_id", "issued_at", "item", "dose_g", "batch_id", "loaded_at"
     )
-    bad.write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
-    write_complete(clean, os.path.join(out, "lines"), partition_by=["cohort"])
+    bad.write.parquet(os.path.join(out, "quarantine"))
+    clean.write.partitionBy("cohort").parquet(os.path.join(out, "lines"))
     return spark.read.parquet(os.path.join(out, "lines")).select(*clean.columns)
 
 
@@ -306,10 +314,10 @@ def prescription_ingest_job(spark: SparkSession, data_dir: str, out: str | None
 
 def result_collection_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Flatten the nodes of every network JSON result; bad documents and edges go to side outputs."""
-    out = out or stable_output(spark, "result_collection", data_dir)
+    out = run_output(spark, "result_collection", out)
     listing = read_table(spark, data_dir, "result_files")
-    RS.unparsable_documents(listing).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
-    RS.collected_edges(listing).write.mode("overwrite").parquet(os.path.join(out, "edges"))
+    RS.unparsable_documents(listing).write.parquet(os.path.join(out, "quarantine"))
+    RS.collected_edges(listing).write.parquet(os.path.join(out, "edges"))
     return RS.collected_nodes(listing)
 
 
@@ -323,11 +331,17 @@ def basket_upsert_job(
     """Apply the daily load batches in batch_id order, a step of ``batches_per_step`` batches at a time.
 
     Each step merges its lines into the stored baskets, so late lines join
-    the prescriptions created by earlier steps.  Returns the basket table.
+    the prescriptions created by earlier steps.  With an existing store in
+    ``out`` only batches after the last applied one are merged.  Returns the
+    basket table.
     """
     out = out or output_dir(spark, "basket_upsert", uuid.uuid4().hex[:12])
     lines = S.prescription_items(spark, data_dir, extra=("clinic_code", "line_no", "batch_id", "issued_at"))
-    lines = lines.select("cohort", "clinic_code", "rx_id", "line_no", "item", "batch_id", "issued_at").persist()
+    lines = lines.select("cohort", "clinic_code", "rx_id", "line_no", "item", "batch_id", "issued_at")
+    done = U.applied_through(spark, out)
+    if done is not None:
+        lines = lines.filter(F.col("batch_id") > done)
+    lines = lines.persist()
     bounds = lines.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()
     if bounds["lo"] is not None:
         for start in range(int(bounds["lo"]), int(bounds["hi"]) + 1, batches_per_step):
@@ -346,7 +360,7 @@ def _whole_network(spark: SparkSession, data_dir: str):
 
 def write_rules_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the whole-table rules (0.5 %, 20 %) as one tab-delimited file and read them back."""
-    out = out or output_dir(spark, "rules", uuid.uuid4().hex[:12])
+    out = run_output(spark, "rules", out)
     rules = R.pair_rules(S.whole_baskets(spark, data_dir), (), S.WHOLE_SUPPORT, S.WHOLE_CONFIDENCE, S.MIN_LIFT)
     W.write_rules(rules, out)
     return W.read_rules(spark, out)
@@ -354,14 +368,14 @@ def write_rules_job(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def write_edges_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the whole-table directed edges as one space-delimited file and read them back."""
-    out = out or output_dir(spark, "edges", uuid.uuid4().hex[:12])
+    out = run_output(spark, "edges", out)
     W.write_edges(_whole_network(spark, data_dir).edges, out)
     return W.read_edges(spark, out)
 
 
 def write_nodes_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the whole-table 32-column enriched node table as one tab-delimited file and read it back."""
-    out = out or output_dir(spark, "nodes", uuid.uuid4().hex[:12])
+    out = run_output(spark, "nodes", out)
     net = _whole_network(spark, data_dir)
     nodes = S.enriched_nodes(net, spark, data_dir)
     W.write_nodes(nodes, out)
@@ -370,7 +384,7 @@ def write_nodes_job(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def network_json_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write one network JSON document per cohort (1 %, 40 %) and read the documents back as text."""
-    out = out or output_dir(spark, "json", uuid.uuid4().hex[:12])
+    out = run_output(spark, "json", out)
     net = S.cohort_network(spark, data_dir)
     nodes = S.enriched_nodes(net, spark, data_dir).drop("mechanisms")
     runs = nodes.select("cohort").distinct().select(

@@ -83,9 +83,21 @@ def apply_batches(spark: SparkSession, root: str, lines: DataFrame) -> None:
     )
     marks = spark.createDataFrame([(m, version) for m in months], "month date, version int")
     marks.coalesce(1).write.mode("append").parquet(os.path.join(root, "versions"))
+    high = incoming.agg(F.max("new_batch")).first()[0]
+    spark.createDataFrame([(int(high), version)], "batch_id int, version int").coalesce(1).write.mode("append").parquet(
+        os.path.join(root, "applied")
+    )
     incoming.unpersist()
 
 
+def applied_through(spark: SparkSession, root: str) -> int | None:
+    """The highest batch_id merged into the table so far, or None for a new table."""
+    try:
+        return spark.read.parquet(os.path.join(root, "applied")).agg(F.max("batch_id")).first()[0]
+    except AnalysisException:
+        return None
+
+
 def basket_table(spark: SparkSession, root: str) -> DataFrame:
     """(cohort, clinic_code, rx_id, items, n_lines, last_batch) from the newest versions."""
     state = current_baskets(spark, root)

@@ -1,5 +1,6 @@
 """Delimited files and network JSON documents, one per run.
 
+Writers create new folders and fail rather than replace an existing one.
 Each run's rows are gathered into one task before writing so that every run
 folder holds a single file; a run's table is bounded by its thresholds (at
 most (1/min_support)^2 rules), not by the input size.
@@ -50,7 +51,7 @@ EDGE_SCHEMA = T.StructType(
 def _write_delimited(df: DataFrame, path: str, columns: Sequence[str], sep: str, by: Sequence[str]) -> None:
     rows = df.select(*by, *columns)
     rows = rows.repartition(*by) if by else rows.coalesce(1)
-    writer = rows.write.mode("overwrite").options(sep=sep, **_CSV)
+    writer = rows.write.options(sep=sep, **_CSV)
     if by:
         writer = writer.partitionBy(*by)
     writer.csv(path)
@@ -134,7 +135,7 @@ def write_network_json(documents: DataFrame, path: str, by: Sequence[str] = ())
     """Write each run's document as one text file under a folder per run."""
     rows = documents.select(*by, "json")
     rows = rows.repartition(*by) if by else rows.coalesce(1)
-    writer = rows.write.mode("overwrite")
+    writer = rows.write
     if by:
         writer = writer.partitionBy(*by)
     writer.text(path)

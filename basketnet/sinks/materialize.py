@@ -1,12 +1,14 @@
-"""Stored tables that later runs re-read, and completion markers for restartable jobs.
+"""Stored tables that later runs re-read, kept as versions with completion markers.
 
-A stored table counts as present only once its completion marker exists; the
-marker is a tiny Parquet dataset written after the table itself, so a write
-that stopped half-way is never served.
+Each build writes a new version folder and then appends a marker row; readers
+take the newest marked version.  A write that stopped half-way has no marker
+and is never served, and nothing already written is deleted or rewritten.
 """
 
 from __future__ import annotations
 
+import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -14,35 +16,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _marker(path: str) -> str:
-    return path.rstrip("/") + ".complete"
+def _markers(path: str) -> str:
+    return os.path.join(path, "versions")
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when the table at ``path`` was fully written."""
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest completely written version under ``path``, or None."""
     try:
-        spark.read.parquet(_marker(path)).limit(1).collect()
-        return True
+        row = spark.read.parquet(_markers(path)).agg(F.max_by("version", "written_at").alias("v")).first()
     except AnalysisException:
-        return False
+        return None
+    return row["v"] if row else None
 
 
-def write_complete(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Overwrite ``path`` with ``df``, then write its completion marker."""
-    writer = df.write.mode("overwrite")
+def write_version(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new version under ``path`` and mark it complete; returns the version id."""
+    version = uuid.uuid4().hex
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    df.sparkSession.range(1).select(F.current_timestamp().alias("completed_at")).coalesce(1).write.mode(
-        "overwrite"
-    ).parquet(_marker(path))
+    writer.parquet(os.path.join(path, "data", f"version={version}"))
+    marker = df.sparkSession.createDataFrame([(version,)], "version string").withColumn("written_at", F.current_timestamp())
+    marker.coalesce(1).write.mode("append").parquet(_markers(path))
+    return version
+
+
+def read_version(spark: SparkSession, path: str, version: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(path, "data", f"version={version}"))
 
 
 def materialize(
     spark: SparkSession, path: str, build: Callable[[], DataFrame], refresh: bool = False,
     partition_by: list[str] | None = None,
 ) -> DataFrame:
-    """Serve the stored table at ``path``; build and write it first when missing or when ``refresh`` is set."""
-    if refresh or not is_complete(spark, path):
-        write_complete(build(), path, partition_by)
-    return spark.read.parquet(path)
+    """Serve the stored table at ``path``; build and store a new version first when none exists or on ``refresh``."""
+    version = None if refresh else latest_version(spark, path)
+    if version is None:
+        version = write_version(build(), path, partition_by)
+    return read_version(spark, path, version)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketnet.operators.baskets import usable_lines
 from basketnet.session import checkpoint_dir, output_dir
-from basketnet.streaming._common import landing_stream, run_available
+from basketnet.streaming._common import landing_stream, read_epochs, run_available, write_epoch
 
 
 def item_count_stream(lines: DataFrame) -> DataFrame:
@@ -42,7 +42,10 @@ def stream_item_frequencies(spark: SparkSession, data_dir: str, out: str | None
     table = os.path.join(out, "counts")
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        write_epoch(batch, table, epoch)
 
     run_available(item_count_stream(landing_stream(spark, data_dir, "rx_lines")), publish, os.path.join(out, "checkpoint"), "complete")
-    return frequencies_from_counts(spark.read.parquet(table))
+    counts = read_epochs(spark, table, only_latest=True)
+    if counts is None:
+        return spark.createDataFrame([], "cohort string, item string, count bigint, percent double")
+    return frequencies_from_counts(counts)

@@ -5,14 +5,14 @@ State lives in two Parquet tables written per micro-batch: the distinct
 micro-batch keeps only triples not stored before; each new triple pairs with
 the other new triples of its prescription and with the stored ones, so every
 co-occurrence is counted exactly once however late its lines arrive.  Both
-tables are replaced per epoch, so a replayed micro-batch changes nothing.
+tables are written per epoch with completion markers, and readers use one
+completed attempt per epoch, so a replayed micro-batch changes nothing.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,24 +20,17 @@ from basketnet.functions import metrics
 from basketnet.operators.baskets import usable_lines
 from basketnet.operators.rules import RULE_COLUMNS, attach_item_counts, filter_rules, pair_counts, rule_metrics
 from basketnet.session import checkpoint_dir, output_dir
-from basketnet.streaming._common import landing_stream, overwrite_epoch, run_available
+from basketnet.streaming._common import landing_stream, read_epochs, run_available, write_epoch
 
 KEY = ["cohort", "rx_id"]
 
 
-def _stored(spark: SparkSession, path: str, before_epoch: int) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).filter(F.col("epoch") < before_epoch).drop("epoch")
-    except AnalysisException:
-        return None
-
-
 def merge_lines(batch: DataFrame, epoch: int, root: str) -> None:
     """Fold one micro-batch of usable lines into the triple and pair-increment tables."""
     spark = batch.sparkSession
     triples_path, pairs_path = os.path.join(root, "triples"), os.path.join(root, "pair_increments")
     incoming = batch.select(*KEY, "item").distinct()
-    old = _stored(spark, triples_path, epoch)
+    old = read_epochs(spark, triples_path, before_epoch=epoch)
     new = incoming.join(old, [*KEY, "item"], "left_anti") if old is not None else incoming
     new = new.persist()
     new_baskets = new.groupBy(*KEY).agg(F.array_sort(F.collect_set("item")).alias("items"))
@@ -50,8 +43,8 @@ def merge_lines(batch: DataFrame, epoch: int, root: str) -> None:
             "cohort", F.least("x", "y").alias("item_a"), F.greatest("x", "y").alias("item_b")
         ).groupBy("cohort", "item_a", "item_b").agg(F.count(F.lit(1)).alias("pair_count"))
         increments = within.unionByName(across)
-    overwrite_epoch(increments, pairs_path, epoch)
-    overwrite_epoch(new, triples_path, epoch)
+    write_epoch(increments, pairs_path, epoch)
+    write_epoch(new, triples_path, epoch)
     new.unpersist()
 
 
@@ -59,13 +52,15 @@ def rules_from_state(
     spark: SparkSession, root: str, min_support: float = 0.005, min_confidence: float = 0.2, min_lift: float = 1.0
 ) -> DataFrame:
     """The current joint-support rules from the stored triples and pair increments."""
-    triples = spark.read.parquet(os.path.join(root, "triples")).drop("epoch")
+    triples = read_epochs(spark, os.path.join(root, "triples"))
+    increments = read_epochs(spark, os.path.join(root, "pair_increments"))
+    if triples is None or increments is None:
+        return spark.createDataFrame([], f"cohort string, {', '.join(f'{c} {t}' for c, t in _RULE_TYPES)}")
     totals = triples.groupBy("cohort").agg(F.count_distinct("rx_id").alias("n_transactions"))
     counts = triples.groupBy("cohort", "item").agg(F.count(F.lit(1)).alias("count"))
     freqs = counts.join(F.broadcast(totals), "cohort")
     pairs = (
-        spark.read.parquet(os.path.join(root, "pair_increments"))
-        .groupBy("cohort", "item_a", "item_b")
+        increments.groupBy("cohort", "item_a", "item_b")
         .agg(F.sum("pair_count").alias("pair_count"))
     )
     counted = attach_item_counts(pairs, freqs, ["cohort"])
@@ -84,10 +79,7 @@ def stream_basket_rules(spark: SparkSession, data_dir: str, out: str | None = No
         merge_lines(batch, epoch, root)
 
     run_available(lines.select(*KEY, "item"), fold, os.path.join(out, "checkpoint"))
-    try:
-        return rules_from_state(spark, root)
-    except AnalysisException:
-        return spark.createDataFrame([], f"cohort string, {', '.join(f'{c} {t}' for c, t in _RULE_TYPES)}")
+    return rules_from_state(spark, root)
 
 
 _RULE_TYPES = [

@@ -114,7 +114,8 @@ def test_streamed_evidence_counts_each_document_once(spark, scratch_dir):
 def test_ingest_partitions_rows(spark, scratch_dir):
     src = data_dir("odd")
     clean = jobs.prescription_ingest_job(spark, src, os.path.join(scratch_dir, "ingest"))
-    bad = spark.read.parquet(os.path.join(scratch_dir, "ingest", "quarantine"))
+    (run,) = [d for d in os.listdir(os.path.join(scratch_dir, "ingest")) if d.startswith("run-")]
+    bad = spark.read.parquet(os.path.join(scratch_dir, "ingest", run, "quarantine"))
     distinct_in = spark.read.parquet(os.path.join(src, "rx_lines.parquet")).distinct().count()
     assert clean.count() + bad.count() == distinct_in
     assert bad.filter("reason IS NULL").count() == 0
