@@ -81,7 +81,7 @@ def connected_components(edges: DataFrame, by: Sequence[str] = (), max_iteration
         offers = adj.join(labels.withColumnRenamed("id", "src"), on=[*by, "src"]).select(
             *by, F.col("dst").alias("id"), "component"
         )
-        stepped = _cut(labels.unionByName(offers).groupBy(*by, "id").agg(F.min("component").alias("component")))
+        stepped = labels.unionByName(offers).groupBy(*by, "id").agg(F.min("component").alias("component"))
         via = stepped.select(
             *[F.col(k).alias(f"_via_{k}") for k in by], F.col("id").alias("_label"), F.col("component").alias("_via")
         )
