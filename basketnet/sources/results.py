@@ -150,3 +150,14 @@ def collected_edges(listing: DataFrame) -> DataFrame:
 def unparsable_documents(listing: DataFrame) -> DataFrame:
     """Paths of ``.json`` bodies that are not valid JSON."""
     return parsed_documents(listing).filter(~F.col("valid")).select("path", F.lit("invalid json").alias("reason"))
+
+
+def read_edge_files(spark: SparkSession, path: str) -> DataFrame:
+    """(path, source, target) from space-delimited edge files with a header, read straight from storage."""
+    raw = spark.read.options(sep=" ", header="true").csv(path)
+    cols = raw.columns
+    return raw.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.expr(f"try_cast(`{cols[0]}` AS BIGINT)").alias("source"),
+        F.expr(f"try_cast(`{cols[1]}` AS BIGINT)").alias("target"),
+    )

@@ -112,3 +112,16 @@ def read_transactions_csv(
             raise BadTransactionLine(f"unusable transaction line: {first_bad[0].asDict()}")
         return rows
     return rows.filter(~bad)
+
+
+def read_transactions_csv_file(
+    spark: SparkSession, path: str, txn_col: str, item_col: str, strict: bool = False
+) -> DataFrame:
+    """(txn_id, item) from UTF-8 CSV files with a header, '"' quotes and '#' comment lines.
+
+    Short lines fail the read in strict mode (``FAILFAST``); otherwise they
+    read as nulls and are dropped with the other unusable rows.
+    """
+    reader = spark.read.options(header="true", quote='"', comment="#", encoding="UTF-8")
+    reader = reader.option("mode", "FAILFAST" if strict else "PERMISSIVE")
+    return read_transactions_csv(reader.csv(path), txn_col, item_col, strict)

@@ -146,3 +146,43 @@ def test_strict_csv_read_fails_on_bad_row(spark):
     assert TX.read_transactions_csv(table).count() == 1
     with pytest.raises(TX.BadTransactionLine):
         TX.read_transactions_csv(table, strict=True)
+
+
+def test_headed_csv_file_reader(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "lines.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        # made-up prescription lines with a comment, a padded name, a quoted field and an empty item
+        fh.write('rx,herb\n# exported\n1," red widget "\n1,"a,b"\n2,\n')
+    rows = sorted(map(tuple, TX.read_transactions_csv_file(spark, path, "rx", "herb").collect()))
+    assert rows == [("1", "a,b"), ("1", "redwidget")]
+    with pytest.raises(TX.BadTransactionLine):
+        TX.read_transactions_csv_file(spark, path, "rx", "herb", strict=True)
+
+
+def test_edge_files_read_from_storage(spark, scratch_dir):
+    rows = [(1, 2, "a", "b", 3, 1.5, 2.25), (2, 5, "b", "c", 3, 1.5, 2.25)]
+    path = os.path.join(scratch_dir, "edges")
+    W.write_edges(spark.createDataFrame(rows, W.EDGE_SCHEMA), path)
+    got = sorted((r["source"], r["target"]) for r in RS.read_edge_files(spark, path).collect())
+    assert got == [(1, 2), (2, 5)]
+
+
+def test_union_runs_tags_and_checks_schemas(spark):
+    from basketnet.operators.runs import SchemaMismatch, union_runs
+
+    a = spark.createDataFrame([(1,)], "x int")
+    empty = spark.createDataFrame([], "x int")
+    out = union_runs({0: a, 1: empty, 2: a})
+    assert sorted((r["x"], r["iteration"]) for r in out.collect()) == [(1, 0), (1, 2)]
+    with pytest.raises(SchemaMismatch):
+        union_runs({0: a, 1: spark.createDataFrame([("s",)], "x string")})
+
+
+def test_export_files_read_with_line_numbers(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "export_x.txt")
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        # made-up export: a header, a CR line end, a blank line and a comma-space separator
+        fh.write("rx_no date clinic patient herb dose\r\n1 2023-01-01 CL1 9 白根 3g\r\n\r\n2, 2023-01-02 CL1 9 黑根 4g\n")
+    lines = TX.read_export_lines(spark, path)
+    got = TX.read_transactions_text(lines, header=True).orderBy("line_no").collect()
+    assert [(r["line_no"], r["txn_id"], r["item"]) for r in got] == [(2, "1", "白根"), (3, "", None), (4, "2", "9")]
