@@ -7,7 +7,7 @@ empty field.  Field 0 is the transaction and one chosen field the item.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketnet.functions.items import strip_spaces, usable
@@ -47,15 +47,26 @@ def classify_export_lines(lines: DataFrame, item_index: int = 4, line: str = "li
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw export files as (file_name, line_no, line), numbered within each file at the scan."""
-    raw = spark.read.text(path, wholetext=False).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"),
+    """Raw export files as (file_name, line_no, line), numbered within each file without a sort.
+
+    A large file is read in several splits.  Lines keep their order inside a
+    split, so a line's number is the count of lines in the file's earlier
+    splits (a small per-split table, prefix-summed) plus its position in its
+    own split; no task ever holds a whole file.
+    """
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("value").alias("line"),
         F.monotonically_increasing_id().alias("_pos"),
     )
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("file_name").orderBy("_pos")
-    return raw.withColumn("line_no", F.row_number().over(w).cast("long")).drop("_pos")
+    blocks = raw.groupBy("_file", "_block").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    numbered = raw.join(F.broadcast(offsets), ["_file", "_block"])
+    line_no = (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("long")
+    return numbered.select("file_name", line_no.alias("line_no"), "line")
 
 
 def read_transactions_text(lines: DataFrame, item_index: int = 4, header: bool = False) -> DataFrame:
