@@ -54,9 +54,10 @@ def clean_keywords(raw: DataFrame, col: str = "keyword") -> DataFrame:
 
 
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a text file with their 1-based position, numbered at the scan before any shuffle."""
-    lines = spark.read.text(path)
-    return lines.withColumn("row_no", F.monotonically_increasing_id() + 1)
+    """Lines of text files with their 1-based position in the file (``row_no``), split-aware."""
+    from basketnet.sources.transactions import read_export_lines
+
+    return read_export_lines(spark, path).select(F.col("line").alias("value"), F.col("line_no").alias("row_no"))
 
 
 def read_item_attributes(spark: SparkSession, path: str) -> DataFrame:

@@ -186,3 +186,16 @@ def test_export_files_read_with_line_numbers(spark, scratch_dir):
     lines = TX.read_export_lines(spark, path)
     got = TX.read_transactions_text(lines, header=True).orderBy("line_no").collect()
     assert [(r["line_no"], r["txn_id"], r["item"]) for r in got] == [(2, "1", "白根"), (3, "", None), (4, "2", "9")]
+
+
+def test_attribute_file_last_line_wins(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "attrs.csv")
+    flags = ",".join(["0"] * 21)
+    with open(path, "w", encoding="utf-8") as fh:
+        # made-up attribute file: header, a padded key, a repeated header and a corrected repeat
+        fh.write("DrugName," + ",".join(L.ATTRIBUTE_COLUMNS) + "\n")
+        fh.write(f" 白根\t,1,{flags}\n")
+        fh.write("drugname," + ",".join([""] * 22) + "\n")
+        fh.write(f"白根,0,{flags}\n")
+    got = M.read_item_attributes(spark, path).collect()
+    assert len(got) == 1 and got[0]["item"] == "白根" and got[0]["qi_hot"] == 0.0
