@@ -127,12 +127,11 @@ def collected_nodes(listing: DataFrame) -> DataFrame:
     """Node elements of valid documents with run tag, collection and thresholds parsed from the tag."""
     docs = parsed_documents(listing).filter("valid")
     tag = F.col("doc.data.name")
-    exact_tag = tag.rlike(rf"^{TAG_PATTERN}$")
     rows = docs.select(
         "path", file_name(F.col("path")).alias("file_name"), F.col("doc.data.collection").alias("collection"),
         tag.alias("tag"),
-        F.when(exact_tag, tag_support(tag)).alias("min_support"),
-        F.when(exact_tag, tag_confidence(tag)).alias("min_confidence"),
+        tag_support(tag).alias("min_support"),
+        tag_confidence(tag).alias("min_confidence"),
         F.explode("doc.elements.nodes").alias("e"),
     )
     return rows.select(
