@@ -45,6 +45,11 @@ def stable_output(spark: SparkSession, job: str, data_dir: str) -> str:
     return output_dir(spark, job, key)
 
 
+def _with_popup(nodes: DataFrame) -> DataFrame:
+    """Nodes with their popup text, as network documents carry it for viewers."""
+    return nodes.withColumn("description", L.node_description(F.col("mechanisms")))
+
+
 def _publish(net_rules: DataFrame, edges: DataFrame, nodes: DataFrame, docs: DataFrame, out: str, by: list[str]) -> None:
     W.write_rules(net_rules, os.path.join(out, "rules"), by)
     W.write_edges(edges, os.path.join(out, "edges"), by)
@@ -73,7 +78,7 @@ def cohort_network_job(spark: SparkSession, data_dir: str, out: str | None = Non
         L.run_tag(F.lit(S.COHORT_SUPPORT * 100), F.lit(S.COHORT_CONFIDENCE * 100)).alias("name"),
         F.col("cohort").alias("collection"),
     )
-    docs = W.network_documents(nodes.drop("mechanisms"), net.edges, runs, S.COHORT)
+    docs = W.network_documents(_with_popup(nodes), net.edges, runs, S.COHORT)
     _publish(net.rules, net.edges, nodes, docs, out, S.COHORT)
     net.summary().coalesce(1).write.parquet(os.path.join(out, "summary"))
     return nodes.select("cohort", "id", "label", "count", "support_percent", "community")
@@ -92,7 +97,7 @@ def network_export_job(spark: SparkSession, data_dir: str, out: str | None = Non
         L.run_tag(F.lit(S.COHORT_SUPPORT * 100), F.lit(S.COHORT_CONFIDENCE * 100)).alias("name"),
         F.col("cohort").alias("collection"),
     )
-    docs = W.network_documents(nodes.drop("mechanisms"), net.edges, runs, S.COHORT)
+    docs = W.network_documents(_with_popup(nodes), net.edges, runs, S.COHORT)
     _publish(net.rules, net.edges, nodes, docs, out, S.COHORT)
     counts = (
         net.rules.groupBy("cohort").agg(F.count(F.lit(1)).alias("n_rules"))
@@ -386,7 +391,7 @@ def network_json_job(spark: SparkSession, data_dir: str, out: str | None = None)
     """Write one network JSON document per cohort (1 %, 40 %) and read the documents back as text."""
     out = run_output(spark, "json", out)
     net = S.cohort_network(spark, data_dir)
-    nodes = S.enriched_nodes(net, spark, data_dir).drop("mechanisms")
+    nodes = _with_popup(S.enriched_nodes(net, spark, data_dir))
     runs = nodes.select("cohort").distinct().select(
         "cohort",
         L.run_tag(F.lit(S.COHORT_SUPPORT * 100), F.lit(S.COHORT_CONFIDENCE * 100)).alias("name"),
