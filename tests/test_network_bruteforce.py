@@ -67,3 +67,29 @@ def test_basket_matrix_rows_match_baskets(spark):
     assert len(rows) == len(baskets)
     for r in rows:
         assert {c for c in items if r[c] == 1} == baskets[r["rx_id"]] & set(items)
+
+
+def test_antecedent_network_summary_equals_python(spark):
+    path = data_dir("sf0.001")
+    edges = standard.cohort_network(spark, path, support_basis="antecedent").edges.collect()
+    want = _python_summary(edges)
+    got = {r["cohort"]: r for r in standard.local_network_summary(spark, path).collect()}
+    for cohort, (n_rules, n_nodes, n_edges, n_comm, q) in want.items():
+        r = got[cohort]
+        assert (r["n_rules"], r["n_nodes"], r["n_edges"], r["n_communities"]) == (n_rules, n_nodes, n_edges, n_comm)
+        assert r["modularity"] == pytest.approx(q, abs=1e-12)
+
+
+def test_edge_widths_span_one_to_twelve(spark):
+    rows = standard.edge_widths(spark, data_dir("sf0.001")).collect()
+    by_cohort = {}
+    for r in rows:
+        by_cohort.setdefault(r["cohort"], []).append(r)
+    for rs in by_cohort.values():
+        widths = [r["width"] for r in rs]
+        assert min(widths) == pytest.approx(1.0)
+        if len({r["lift"] for r in rs}) > 1:
+            assert max(widths) == pytest.approx(12.0)
+        top = max(rs, key=lambda r: r["lift"])
+        assert top["width"] == pytest.approx(max(widths))
+        assert all(r["colour"].startswith("#") for r in rs)
