@@ -10,7 +10,6 @@ bounds both the expansion per basket and every broadcast below.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -266,8 +265,3 @@ def frequent_pairs(baskets: DataFrame, min_support: float = 0.005, by: Sequence[
     return counted.filter(F.col("pair_count") >= threshold).select(
         *by, F.array("item_a", "item_b").alias("items"), F.col("pair_count").alias("freq")
     )
-
-
-def ceil_count(min_support: float, n: int) -> int:
-    """The driver-side twin of ``metrics.min_count`` for a known N."""
-    return int(math.ceil(float(min_support) * float(n)))

@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 import sys
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -57,11 +56,6 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(base, *parts)
 
 
-def fresh_output_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused output folder for one run of a job."""
-    return output_dir(spark, f"{name}-{uuid.uuid4().hex[:12]}")
-
-
 def ship_with_tasks(module_name: str) -> None:
     """Serialize the functions of a module by value when Python tasks use them.
 

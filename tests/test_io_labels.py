@@ -199,3 +199,19 @@ def test_attribute_file_last_line_wins(spark, scratch_dir):
         fh.write(f"白根,0,{flags}\n")
     got = M.read_item_attributes(spark, path).collect()
     assert len(got) == 1 and got[0]["item"] == "白根" and got[0]["qi_hot"] == 0.0
+
+
+def test_results_folder_listing(spark, scratch_dir):
+    nodes = spark.createDataFrame([("R", 1, "白根", "G0")], "run string, id long, label string, community string")
+    edges = spark.createDataFrame([("R", 1, 1, 1.0)], "run string, source long, target long, lift double")
+    runs = spark.createDataFrame([("R", "S0050p_C20p", "demo.csv")], "run string, name string, collection string")
+    doc = W.network_documents(nodes, edges, runs, ["run"]).first()["json"]
+    folder = os.path.join(scratch_dir, "results", "r1")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "demo.csvS0050p_C20p.json"), "w", encoding="utf-8") as fh:
+        fh.write(doc)
+    listing = RS.list_results(spark, os.path.join(scratch_dir, "results"), ".json")
+    got = RS.collected_nodes(listing).collect()
+    assert [(r["collection"], r["min_support"], r["min_confidence"], r["label"]) for r in got] == [
+        ("demo.csv", 0.005, 0.2, "白根")
+    ]
