@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketnet.llm import chat, exact_dedup, mixing, packing, pages, quality, sharding
+from basketnet.llm import chat, exact_dedup, mixing, near_dedup, packing, pages, passages, quality, sharding
 from basketnet.llm.tables import read_table
 
 # English has four parts in the mix and every other language one; long and short
@@ -35,6 +35,16 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.mark_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat earlier passages, and a digest of what stays."""
+    return passages.remove_repeated_passages(read_table(spark, data_dir, "documents"), keep_text=False)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicates that each document belongs to."""
+    return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shards, and its shard once there are nine."""
     return sharding.shard_documents(read_table(spark, data_dir, "documents"))
