@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketnet.llm import chat, exact_dedup, mixing, near_dedup, packing, pages, passages, quality, sharding
+from basketnet.llm import chat, exact_dedup, mixing, near_dedup, packing, pages, passages, quality, sharding, vectors
 from basketnet.llm.tables import read_table
 
 # English has four parts in the mix and every other language one; long and short
@@ -20,6 +20,11 @@ def mix_levels() -> dict[str, Column]:
     return {"form": form, "lang": F.col("lang"), "source": F.col("source")}
 
 
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many close neighbours each embedding has, and the group that they form."""
+    return vectors.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
 def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chat transcripts for training, without snapshots of conversations that went on."""
     return chat.format_chats(read_table(spark, data_dir, "conversations"))
