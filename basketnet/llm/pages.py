@@ -83,6 +83,8 @@ class Page:
         self.marked |= name in MAIN
         if name in BLOCKS:
             self.blocks.append([])
+        elif name == "br":
+            self.blocks[-1].append(" ")
         if closing:
             for i in range(len(stack) - 1, -1, -1):
                 if stack[i][0] == name:
