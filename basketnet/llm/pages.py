@@ -131,6 +131,8 @@ def fit_weights(pages: DataFrame) -> dict[str, float]:
     rows = counts.groupBy("feature").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside")).collect()
     weights = {}
     for feature, inside, outside in rows:
+        if not inside + outside:
+            continue
         odds = max(-4.0, min(4.0, math.log((inside + 1) / (outside + 1))))
         weights[feature] = odds if feature.startswith("word") else min(-0.1, odds / 4)
     return weights or default_weights()
