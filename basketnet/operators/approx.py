@@ -1,105 +1,77 @@
-"""Approximate counts for very large inputs, with stated error bounds.
-
-Item and pair frequencies are estimated on a hash sample of baskets: a basket
-is kept when a hash of its key falls below the run's sampling fraction, so all
-lines of a basket are kept or dropped together without a shuffle.  The sample
-size is fixed by the error bound (Hoeffding), not by the input, so the work
-after sampling stays bounded however large the input grows; a run smaller
-than the sample size is counted exactly.  Distinct patients use Spark's
-HyperLogLog++ sketch, which aggregates partially before the shuffle, and an
-exact recount for groups small enough that a sketch's off-by-one matters.
+"""Approximate counts in bounded memory, with stated error bounds.
+
+Frequent items and pairs come from a heavy-hitter sketch that tracks a fixed
+number of values.  A count is at most ``3.5 / tracked`` of all counted values
+too high or low, and exact while no more than ``0.75 * tracked`` different
+values occur.  Distinct values come from a theta sketch, which is exact up to
+its size and beyond that has a relative standard error of one over the root of
+its size.  Each sketch takes one pass and merges partial results of all tasks.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketnet.functions import metrics
 from basketnet.operators._keys import attach_per_run
-from basketnet.operators.baskets import basket_totals, item_frequencies
-from basketnet.operators.rules import candidate_rules, filter_rules
-
-
-def hoeffding_sample_size(abs_error: float, failure: float = 1e-6) -> int:
-    """Baskets needed so a share is within ``abs_error`` with probability 1 - failure."""
-    return int(math.ceil(math.log(2.0 / failure) / (2.0 * abs_error * abs_error)))
-
-
-def relative_sample_size(min_share: float, rel_error: float, sigmas: float = 5.0) -> int:
-    """Baskets needed so a share of at least ``min_share`` is within ``rel_error`` (relative) at ``sigmas``."""
-    return int(math.ceil((sigmas / rel_error) ** 2 * (1.0 - min_share) / min_share))
-
-
-def _unit_hash(keys: Sequence[str]) -> Column:
-    """A pseudo-random number in [0, 1) from the basket key, the same for every line of the basket."""
-    h = F.xxhash64(*[F.col(k) for k in keys])
-    return F.pmod(h, F.lit(1 << 40)).cast("double") / F.lit(float(1 << 40))
+from basketnet.operators.baskets import basket_totals
+from basketnet.operators.rules import attach_item_counts, filter_rules, rule_metrics
 
 
-def sample_baskets(baskets: DataFrame, by: Sequence[str], txn: str, sample_size: int) -> DataFrame:
-    """Keep about ``sample_size`` baskets per run; adds ``fraction`` (1.0 when the run is kept whole)."""
-    totals = basket_totals(baskets, by).withColumn(
-        "fraction", F.least(F.lit(1.0), F.lit(float(sample_size)) / F.col("n_transactions").cast("double"))
-    ).drop("n_transactions")
-    tagged = attach_per_run(baskets, totals, by)
-    return tagged.filter(_unit_hash([*by, txn]) < F.col("fraction"))
+def heavy_hitters(values: DataFrame, column: str, by: Sequence[str], report: int, tracked: int) -> DataFrame:
+    """(run keys, column, count): the ``report`` most frequent values per run, by a sketch of ``tracked`` values."""
+    top = values.groupBy(*by).agg(F.expr(f"approx_top_k({column}, {report}, {tracked})").alias("_top"))
+    return top.select(*by, F.inline("_top").alias(column, "count"))
 
 
 def approx_item_frequencies(
-    baskets: DataFrame, by: Sequence[str] = (), txn: str = "rx_id", min_share: float = 0.01,
-    abs_error: float = 0.001, failure: float = 1e-6,
+    baskets: DataFrame, by: Sequence[str] = (), min_share: float = 0.01, report: int = 10_000, tracked: int = 1 << 16
 ) -> DataFrame:
-    """Heavy hitters: items whose estimated share is >= ``min_share``, counts within ``abs_error``*N.
+    """(run keys, item, count, n_transactions): items in about ``min_share`` or more of a run's baskets; N is exact.
 
-    Reports (run keys, item, count, n_transactions) with the exact N.  Items
-    with share >= min_share + abs_error are always reported and items below
-    min_share - abs_error never are, each with probability 1 - failure.
+    With baskets of up to 18 items on average, counts are within 0.1 % of N.
     """
-    sample = sample_baskets(baskets, by, txn, hoeffding_sample_size(abs_error, failure))
-    sampled_n = basket_totals(sample, by).withColumnRenamed("n_transactions", "sample_n")
-    est = item_frequencies(sample.drop("fraction"), by).drop("n_transactions", "percent")
-    exact_n = basket_totals(baskets, by)
-    est = attach_per_run(attach_per_run(est, sampled_n, by), exact_n, by)
-    scaled = F.round(F.col("count").cast("double") * F.col("n_transactions") / F.col("sample_n")).cast("long")
-    out = est.select(*by, "item", scaled.alias("count"), "n_transactions")
-    return out.filter(F.col("count").cast("double") >= F.lit(min_share) * F.col("n_transactions"))
-
+    found = heavy_hitters(baskets.select(*by, F.explode("items").alias("item")), "item", by, report, tracked)
+    found = attach_per_run(found, basket_totals(baskets, by), by)
+    return found.filter(F.col("count") >= F.lit(min_share) * F.col("n_transactions")).select(
+        *by, "item", "count", "n_transactions"
+    )
 
-def approx_distinct(
-    df: DataFrame, key: str, value: str, rel_error: float = 0.01, exact_below: int = 20_000
-) -> DataFrame:
-    """(key, n): distinct ``value`` per ``key``, HyperLogLog++ for large groups, exact for small ones.
 
-    A sketch with relative standard error ``rel_error`` can still be off by one
-    on a handful of values, which is a large relative error.  Groups whose
-    estimate is below ``exact_below`` are therefore recounted exactly; their
-    distinct (key, value) pairs are few by construction, so the recount's
-    shuffle stays bounded.
-    """
-    est = df.groupBy(key).agg(F.approx_count_distinct(value, rsd=rel_error).cast("long").alias("n")).persist()
-    large = est.filter(F.col("n") >= exact_below)
-    small_keys = est.filter(F.col("n") < exact_below).select(key)
-    exact = (
-        df.join(small_keys, key, "left_semi").groupBy(key).agg(F.count_distinct(value).cast("long").alias("n"))
-    )
-    return large.unionByName(exact)
+def approx_distinct(df: DataFrame, key: str, value: str, log_size: int = 14) -> DataFrame:
+    """(key, n): distinct ``value`` per ``key`` from a theta sketch of 2^``log_size`` hashes."""
+    sketch = F.expr(f"theta_sketch_estimate(theta_sketch_agg({value}, {log_size}))")
+    return df.groupBy(key).agg(sketch.cast("long").alias("n"))
 
 
 def approx_pair_rules(
-    baskets: DataFrame, by: Sequence[str] = (), txn: str = "rx_id", min_support: float = 0.005,
-    min_confidence: float = 0.2, min_lift: float = 1.0, rel_error: float = 0.01,
+    baskets: DataFrame, by: Sequence[str] = (), min_support: float = 0.005, min_confidence: float = 0.2,
+    min_lift: float = 1.0, report: int = 100_000, tracked: int = 1 << 19,
 ) -> DataFrame:
-    """Joint-support pair rules on a basket sample sized for ``rel_error`` at 90 % of min_support.
+    """Joint-support pair rules from the sketched counts of items and pairs; N is exact.
 
-    Support, confidence and lift come from sample counts; with the default
-    1 % relative error at five standard deviations, reported metrics stay
-    well within 5 % of the exact ones and rules clear of the thresholds by
-    10 % are never missed or wrongly kept.
+    With up to 30 pairs per basket on average, a pair's count is within 0.02 %
+    of N, which is 4 % of the smallest supported count at 0.5 % support.
     """
-    size = relative_sample_size(0.9 * min_support, rel_error)
-    sample = sample_baskets(baskets, by, txn, size).drop("fraction")
-    rules = filter_rules(candidate_rules(sample, by, min_support, min_confidence, "pair"), min_confidence, min_lift)
+    items = baskets.select(*by, F.explode("items").alias("item"))
+    positions = F.sequence(F.lit(1), F.size("items"))
+    pair = F.flatten(
+        F.transform(
+            positions,
+            lambda i: F.transform(
+                F.slice("items", i + 1, F.size("items")),
+                lambda other: F.to_json(F.array(F.element_at("items", i), other)),
+            ),
+        )
+    )
+    pairs = heavy_hitters(baskets.select(*by, F.explode(pair).alias("pair")), "pair", by, report, tracked)
+    both = F.from_json("pair", "array<string>")
+    pairs = pairs.select(*by, both[0].alias("item_a"), both[1].alias("item_b"), F.col("count").alias("pair_count"))
+    freqs = attach_per_run(heavy_hitters(items, "item", by, report, tracked), basket_totals(baskets, by), by)
+    counted = attach_item_counts(pairs, freqs, by)
+    counted = counted.filter(F.col("pair_count") >= metrics.min_count(min_support, "n_transactions"))
+    rules = filter_rules(rule_metrics(counted, by), min_confidence, min_lift)
     return rules.select(*by, "lhs", "rhs", "support", "confidence", "lift")

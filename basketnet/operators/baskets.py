@@ -95,25 +95,14 @@ def basket_sizes(lines: DataFrame, txn: str = "rx_id", item: str = "item", by: S
     )
 
 
-def basket_matrix(
-    lines: DataFrame, items: Sequence[str], txn: str = "rx_id", item: str = "item", by: Sequence[str] = ()
-) -> DataFrame:
-    """Transaction-by-item 0/1 presence matrix with one column per listed item.
+def basket_matrix(baskets: DataFrame, items: Sequence[str], txn: str = "rx_id", by: Sequence[str] = (), suffix: str = "") -> DataFrame:
+    """Transaction-by-item 0/1 presence matrix with one column per listed item, each name ending in ``suffix``.
 
-    The column list is explicit: Spark would otherwise infer pivot values with
-    an extra job and cap them at 10,000.  Pass the frequent items, whose number
-    is bounded by 1/min_support, for a matrix of bounded width.
+    Every transaction has a row.  The columns come straight from the baskets,
+    without a pivot or a join.
     """
-    values = list(items)
-    kept = lines.filter(F.col(item).isin(values)) if values else lines.limit(0)
-    matrix = (
-        kept.groupBy(*by, txn)
-        .pivot(item, values)
-        .agg(F.lit(1))
-    )
-    present = lines.select(*by, txn).distinct()
-    out = present.join(matrix, on=[*by, txn], how="left")
-    return out.fillna(0, subset=values) if values else out
+    cells = [F.array_contains("items", item).cast("int").alias(f"{item}{suffix}") for item in items]
+    return baskets.select(*by, txn, *cells)
 
 
 def basket_bitmaps(baskets: DataFrame, dictionary: DataFrame, by: Sequence[str] = ()) -> DataFrame:

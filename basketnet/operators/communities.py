@@ -36,8 +36,6 @@ from pyspark.sql import types as T
 from basketnet.operators._keys import attach_per_run
 from basketnet.session import checkpoint_dir, ship_with_tasks
 
-METHODS = ("auto", "exact", "rounds")
-
 ship_with_tasks(__name__)
 
 
@@ -176,8 +174,6 @@ def community_rounds(
     edges: DataFrame,
     by: Sequence[str] = (),
     max_rounds: int = 500,
-    fail_on_limit: bool = True,
-    m: DataFrame | None = None,
 ) -> DataFrame:
     """(run keys, id, community_id) by rounds of best-neighbour merges, all in DataFrames.
 
@@ -191,12 +187,11 @@ def community_rounds(
 
     so a hub absorbs many neighbours in one round.  Every merge raises
     modularity.  Rounds stop when nothing merges; hitting ``max_rounds`` first
-    raises unless ``fail_on_limit`` is off.
+    raises.
     """
     checkpoint_dir(edges.sparkSession)
     edges = _cut(edges.select(*by, "u", "v"))
-    if m is None:
-        m = edges.groupBy(*by).agg(F.count(F.lit(1)).alias("m"))
+    m = edges.groupBy(*by).agg(F.count(F.lit(1)).alias("m"))
     adj = _both_directions(edges, by)
     node_degree = adj.groupBy(*by, F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("deg"))
     member = _cut(node_degree.select(*by, "id", F.col("id").alias("community_id"), "deg"))
@@ -257,9 +252,7 @@ def community_rounds(
             member.join(moves, on=[*by, "community_id"], how="left")
             .select(*by, "id", F.coalesce("_into", "community_id").alias("community_id"), "deg")
         )
-    if fail_on_limit:
-        raise RuntimeError(f"community rounds did not converge in {max_rounds} rounds")
-    return member.select(*by, "id", "community_id")
+    raise RuntimeError(f"community rounds did not converge in {max_rounds} rounds")
 
 
 def label_communities(membership: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -270,46 +263,16 @@ def label_communities(membership: DataFrame, by: Sequence[str] = ()) -> DataFram
     return membership.join(names.select(*by, "community_id", "community"), on=[*by, "community_id"])
 
 
-def detect_communities(
-    edges: DataFrame, by: Sequence[str] = (), method: str = "auto", max_exact_edges: int = 200_000
-) -> DataFrame:
+def detect_communities(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """(run keys, id, community_id, community) for every node of an undirected edge list (u, v).
 
-    ``exact`` runs the merge loop per (run, component).  ``auto`` runs it per
-    run when the run has at most ``max_exact_edges`` edges (merges never cross
-    components, so the loop handles a disconnected run directly), and splits
-    larger runs into components first; a component above the limit falls back
-    to ``rounds``.  The limit bounds what one task holds.
+    Runs the exact merge loop, one task per run.  The thresholds of a run bound
+    its network, whatever the size of the input; ``community_rounds`` is the
+    approximation for graphs that do not fit into one task.
     """
-    if method not in METHODS:
-        raise ValueError(f"method must be one of {METHODS}")
     edges = edges.select(*by, "u", "v")
-    if method == "rounds":
-        return label_communities(community_rounds(edges, by), by)
-    m = edges.groupBy(*by).agg(F.count(F.lit(1)).alias("m"))
-    tagged = _with_run_total(edges, m, by)
-    if method == "auto":
-        small = _exact_communities(tagged.filter(F.col("m") <= max_exact_edges), by, by)
-        large = tagged.filter(F.col("m") > max_exact_edges).select(*by, "u", "v").persist()
-        if large.limit(1).count() == 0:
-            large.unpersist()
-            return label_communities(small, by)
-        found = small.unionByName(_split_exact(large, by, max_exact_edges))
-        return label_communities(found, by)
-    return label_communities(_split_exact(edges, by, None), by)
-
-
-def _split_exact(edges: DataFrame, by: Sequence[str], max_exact_edges: int | None) -> DataFrame:
-    """Components first, then the exact loop per component (rounds above the limit, if any)."""
-    components = connected_components(edges, by)
     m = edges.groupBy(*by).agg(F.count(F.lit(1)).alias("m"))
-    tagged = _with_run_total(component_edges(edges, components, by), m, by)
-    group = [*by, "component"]
-    if max_exact_edges is None:
-        return _exact_communities(tagged, by, group)
-    exact = _exact_communities(tagged.filter(F.col("n_edges") <= max_exact_edges), by, group)
-    big = tagged.filter(F.col("n_edges") > max_exact_edges).select(*by, "u", "v")
-    return exact.unionByName(community_rounds(big, by, m=m))
+    return label_communities(_exact_communities(_with_run_total(edges, m, by), by, by), by)
 
 
 def modularity(edges: DataFrame, membership: DataFrame, by: Sequence[str] = ()) -> DataFrame:

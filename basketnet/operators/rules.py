@@ -4,7 +4,7 @@ Pairs are counted straight from the baskets: each basket expands into its
 unordered item pairs, which a partial aggregation counts before the shuffle.
 Items that cannot take part in a rule at the requested thresholds are removed
 from the baskets first, so the expansion only touches candidate items.  With
-a minimum support s there are at most 1/s candidate items per run, which
+a minimum support s there are at most (mean basket size / s) candidate items per run, which
 bounds both the expansion per basket and every broadcast below.
 """
 
@@ -31,7 +31,7 @@ def restrict_items(baskets: DataFrame, keep: DataFrame, by: Sequence[str] = ())
     """Drop from each basket the items not listed in ``keep`` (run keys, item).
 
     The kept items of a run travel as one broadcast array, so ``keep`` must be
-    bounded, as frequent-item lists are (at most 1/min_support per run).
+    bounded, as frequent-item lists are (at most mean basket size / min_support per run).
     ``array_intersect`` keeps the order of the basket, which stays sorted.
     """
     allowed = keep.groupBy(*by).agg(F.collect_set("item").alias("_keep"))
@@ -171,34 +171,51 @@ def parameter_grid(grid: DataFrame) -> DataFrame:
     )
 
 
-def sweep_rules(
+def loosest_rules(
     baskets: DataFrame,
     grid: DataFrame,
     by: Sequence[str] = (),
-    min_lift: float = 1.0,
+    support_basis: str = "pair",
     freqs: DataFrame | None = None,
 ) -> DataFrame:
-    """Rules for every point of a threshold grid (grid_id, min_support, min_confidence).
-
-    Pairs are counted once, at the loosest support of the grid; each grid point
-    is then a filter, applied by a theta join against the broadcast grid (one
-    row per point, a parameter list).  Every (run, grid_id) equals a separate
-    pair_rules run at that point.
-    """
-    loosest = grid.agg(F.min("min_support").alias("s")).first()
+    """Scored pairs at the loosest thresholds of a grid, from which ``rules_at_points`` takes every point."""
+    loosest = grid.agg(F.min("min_support").alias("s"), F.min("min_confidence").alias("c")).first()
     if loosest is None or loosest["s"] is None:
         raise ValueError("the threshold grid is empty")
-    scored = candidate_rules(baskets, by, float(loosest["s"]), 0.0, "pair", freqs)
+    return candidate_rules(baskets, by, float(loosest["s"]), float(loosest["c"]), support_basis, freqs)
+
+
+def rules_at_points(
+    scored: DataFrame, grid: DataFrame, by: Sequence[str] = (), min_lift: float = 1.0, support_basis: str = "pair"
+) -> DataFrame:
+    """The rules of every grid point (grid_id, min_support, min_confidence), by a join with the grid's few rows."""
     point = F.broadcast(grid.select("grid_id", F.col("min_support").alias("_s"), F.col("min_confidence").alias("_c")))
+    supported = F.col("pair_count" if support_basis == "pair" else "lhs_count")
     kept = scored.join(
         point,
-        (F.col("pair_count") >= metrics.min_count(F.col("_s"), "n_transactions"))
+        (supported >= metrics.min_count(F.col("_s"), "n_transactions"))
         & (F.col("confidence") > F.col("_c"))
         & (F.col("lift") > F.lit(float(min_lift))),
     )
     return kept.select(*by, "grid_id", *RULE_COLUMNS)
 
 
+def sweep_rules(
+    baskets: DataFrame,
+    grid: DataFrame,
+    by: Sequence[str] = (),
+    min_lift: float = 1.0,
+    freqs: DataFrame | None = None,
+    support_basis: str = "pair",
+) -> DataFrame:
+    """Rules for every point of a threshold grid; each (run, grid_id) equals a separate pair_rules run.
+
+    Pairs are counted once, at the loosest thresholds of the grid.
+    """
+    scored = loosest_rules(baskets, grid, by, support_basis, freqs)
+    return rules_at_points(scored, grid, by, min_lift, support_basis)
+
+
 def itemset_rules(itemsets: DataFrame, n_transactions: int | None = None, by: Sequence[str] = (),
                   totals: DataFrame | None = None) -> DataFrame:
     """Rules from one item to the rest of each frequent itemset of size >= 2.
@@ -250,6 +267,22 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.005, num_partit
     return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("long").alias("freq"))
 
 
+def frequent_itemsets_by_run(baskets: DataFrame, run: str, min_support: float) -> DataFrame:
+    """(run, items, freq): the frequent itemsets of each run, as if mined alone.
+
+    One FP-growth after the other, each spread over the cluster.  Runs are few,
+    such as cohorts.
+    """
+    found = None
+    for row in baskets.select(run).distinct().orderBy(run).collect():
+        own = frequent_itemsets(baskets.where(F.col(run) == row[run]), min_support)
+        own = own.select(F.lit(row[run]).alias(run), "items", "freq")
+        found = own if found is None else found.unionByName(own)
+    if found is None:
+        return baskets.select(run, "items", F.lit(0).cast("long").alias("freq"))
+    return found
+
+
 def itemsets_of_size(itemsets: DataFrame, k: int) -> DataFrame:
     """Itemsets with exactly k items."""
     return itemsets.filter(F.size("items") == F.lit(int(k)))

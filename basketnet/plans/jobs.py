@@ -8,7 +8,6 @@ Output folders default to a stable place under the session's output folder
 
 from __future__ import annotations
 
-import hashlib
 import os
 import uuid
 
@@ -23,8 +22,9 @@ from basketnet.operators.communities import detect_communities
 from basketnet.plans import standard as S
 from basketnet.plans import upsert as U
 from basketnet.plans.network import item_network
-from basketnet.session import checkpoint_dir, output_dir
+from basketnet.session import checkpoint_dir, output_dir, stable_output
 from basketnet.sinks import files as W
+from basketnet.sinks.attempts import finished, read_finished, write_attempt
 from basketnet.sinks.materialize import materialize
 from basketnet.sources import results as RS
 from basketnet.sources import transactions as TX
@@ -39,10 +39,13 @@ def run_output(spark: SparkSession, job: str, out: str | None) -> str:
     return os.path.join(out or output_dir(spark, job), f"run-{uuid.uuid4().hex[:12]}")
 
 
-def stable_output(spark: SparkSession, job: str, data_dir: str) -> str:
-    """The output folder of ``job`` for one input folder, the same on every run."""
-    key = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
-    return output_dir(spark, job, key)
+def _runs(baskets: DataFrame, support: float, confidence: float) -> DataFrame:
+    """Name and collection of every cohort's document, for cohorts without rules too."""
+    return baskets.select("cohort").distinct().select(
+        "cohort",
+        L.run_tag(F.lit(support * 100), F.lit(confidence * 100)).alias("name"),
+        F.col("cohort").alias("collection"),
+    )
 
 
 def _with_popup(nodes: DataFrame) -> DataFrame:
@@ -73,11 +76,7 @@ def cohort_network_job(spark: SparkSession, data_dir: str, out: str | None = Non
         support_basis="antecedent",
     )
     nodes = S.enriched_nodes(net, spark, data_dir).checkpoint()
-    runs = nodes.select("cohort").distinct().select(
-        "cohort",
-        L.run_tag(F.lit(S.COHORT_SUPPORT * 100), F.lit(S.COHORT_CONFIDENCE * 100)).alias("name"),
-        F.col("cohort").alias("collection"),
-    )
+    runs = _runs(net.baskets, S.COHORT_SUPPORT, S.COHORT_CONFIDENCE)
     docs = W.network_documents(_with_popup(nodes), net.edges, runs, S.COHORT)
     _publish(net.rules, net.edges, nodes, docs, out, S.COHORT)
     net.summary().coalesce(1).write.parquet(os.path.join(out, "summary"))
@@ -92,11 +91,7 @@ def network_export_job(spark: SparkSession, data_dir: str, out: str | None = Non
     out = run_output(spark, "network_export", out)
     net = S.cohort_network(spark, data_dir)
     nodes = S.enriched_nodes(net, spark, data_dir).checkpoint()
-    runs = nodes.select("cohort").distinct().select(
-        "cohort",
-        L.run_tag(F.lit(S.COHORT_SUPPORT * 100), F.lit(S.COHORT_CONFIDENCE * 100)).alias("name"),
-        F.col("cohort").alias("collection"),
-    )
+    runs = _runs(net.baskets, S.COHORT_SUPPORT, S.COHORT_CONFIDENCE)
     docs = W.network_documents(_with_popup(nodes), net.edges, runs, S.COHORT)
     _publish(net.rules, net.edges, nodes, docs, out, S.COHORT)
     counts = (
@@ -121,16 +116,22 @@ def text_export_quality(spark: SparkSession, data_dir: str, out: str | None = No
 def text_export_network_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Per export file: joint-support rules (0.5 %, 20 %) and the network files of the run.
 
-    Writes rules, edges, nodes, JSON documents and a per-file report of line
-    count, N and modularity.  Returns the rules with their file_name.
+    Writes rules, edges, nodes, a JSON document for every file and a per-file
+    report of the number of all lines, N and modularity.  Returns the rules with their file_name.
     """
     out = run_output(spark, "text_export_network", out)
     by = ["file_name"]
-    lines = TX.usable_transactions(read_table(spark, data_dir, "rx_text"))
-    baskets = B.build_baskets(lines, by=by, txn="txn_id")
+    exports = read_table(spark, data_dir, "rx_text")
+    baskets = B.build_baskets(TX.usable_transactions(exports), by=by, txn="txn_id")
     net = item_network(baskets, by, S.WHOLE_SUPPORT, S.WHOLE_CONFIDENCE, S.MIN_LIFT)
-    nodes = net.nodes_with_communities()
-    runs = nodes.select("file_name").distinct().select(
+    nodes = net.nodes_with_communities().checkpoint()
+    report = (
+        exports.groupBy(*by).agg(F.count(F.lit(1)).alias("n_lines"))
+        .join(B.basket_totals(net.baskets, by), by, "left")
+        .join(net.modularity, by, "left")
+    )
+    report.coalesce(1).write.parquet(os.path.join(out, "report"))
+    runs = spark.read.parquet(os.path.join(out, "report")).select(
         "file_name",
         L.run_tag(F.lit(S.WHOLE_SUPPORT * 100), F.lit(S.WHOLE_CONFIDENCE * 100)).alias("name"),
         F.col("file_name").alias("collection"),
@@ -140,121 +141,99 @@ def text_export_network_job(spark: SparkSession, data_dir: str, out: str | None
     W.write_edges(net.edges, os.path.join(out, "edges"), by)
     W.write_network_json(docs, os.path.join(out, "json"), by)
     nodes.write.partitionBy(*by).option("sep", "\t").option("header", True).csv(os.path.join(out, "nodes"))
-    report = (
-        lines.groupBy(*by).agg(F.count(F.lit(1)).alias("n_lines"))
-        .join(B.basket_totals(baskets, by), by, "left")
-        .join(net.modularity, by, "left")
-    )
-    report.coalesce(1).write.parquet(os.path.join(out, "report"))
     return net.rules.select("file_name", *R.RULE_COLUMNS)
 
 
 # ---- threshold sweeps ---------------------------------------------------------------------------
 
 
-def _sweep_network_documents(rules: DataFrame, freqs: DataFrame, points: DataFrame) -> DataFrame:
-    """Network documents for every (cohort, grid point) from the sweep's rules."""
-    keys = ["cohort", "grid_id"]
-    point_freqs = freqs.crossJoin(F.broadcast(points)).filter(
-        F.col("count") >= R.metrics.min_count(F.col("min_support"), "n_transactions")
-    ).drop("min_support", "min_confidence")
-    dictionary = B.item_dictionary(point_freqs.select(*keys, "item"), keys)
-    edges = G.network_edges(rules, dictionary, keys)
-    nodes = G.network_nodes(rules, dictionary, point_freqs, keys)
-    membership = detect_communities(G.undirected_edges(edges, keys), keys)
-    nodes = G.attach_communities(nodes, membership, keys)
-    runs = rules.select(*keys).distinct().join(F.broadcast(points), "grid_id").select(
-        *keys,
+SWEEP = ["cohort", "grid_id"]
+
+
+def _sweep_points(freqs: DataFrame, points: DataFrame) -> DataFrame:
+    """Name and collection of every cohort's document at every grid point.  Both sides are a few rows."""
+    return freqs.select("cohort").distinct().crossJoin(F.broadcast(points)).select(
+        *SWEEP,
         L.run_tag(F.col("min_support") * 100, F.col("min_confidence") * 100).alias("name"),
         F.col("cohort").alias("collection"),
     )
-    return W.network_documents(nodes, edges, runs, keys)
+
+
+def _sweep_network(rules: DataFrame, freqs: DataFrame, points: DataFrame, support_basis: str = "pair"):
+    """Nodes with communities and edges for every (cohort, grid point) of a sweep."""
+    counted = freqs.crossJoin(F.broadcast(points))
+    frequent = counted.filter(F.col("count") >= R.metrics.min_count(F.col("min_support"), "n_transactions"))
+    labels = frequent.select(*SWEEP, "item")
+    if support_basis == "antecedent":
+        labels = labels.union(rules.select(*SWEEP, "lhs")).union(rules.select(*SWEEP, "rhs")).distinct()
+    dictionary = B.item_dictionary(labels, SWEEP)
+    edges = G.network_edges(rules, dictionary, SWEEP)
+    nodes = G.network_nodes(rules, dictionary, counted.drop("min_support", "min_confidence"), SWEEP)
+    membership = detect_communities(G.undirected_edges(edges, SWEEP), SWEEP)
+    return G.attach_communities(nodes, membership, SWEEP), edges
 
 
 def threshold_sweep_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Rules for every cohort and grid point in one job, written per (cohort, grid_id) with JSON documents."""
+    """Rules for every cohort and grid point in one job, written per (cohort, grid_id) with a document for each."""
     out = run_output(spark, "threshold_sweep", out)
     checkpoint_dir(spark)
     baskets = S.cohort_baskets(spark, data_dir)
     freqs = B.item_frequencies(baskets, S.COHORT).persist()
     points = S.grid(spark, data_dir)
     rules = R.sweep_rules(baskets, points, S.COHORT, S.MIN_LIFT, freqs=freqs).checkpoint()
-    keys = ["cohort", "grid_id"]
-    W.write_rules(rules, os.path.join(out, "rules"), keys)
-    W.write_network_json(_sweep_network_documents(rules, freqs, points), os.path.join(out, "json"), keys)
+    W.write_rules(rules, os.path.join(out, "rules"), SWEEP)
+    nodes, edges = _sweep_network(rules, freqs, points)
+    W.write_network_json(
+        W.network_documents(nodes, edges, _sweep_points(freqs, points), SWEEP), os.path.join(out, "json"), SWEEP
+    )
+    return rules
+
+
+def antecedent_sweep_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Antecedent-supported rules for every cohort and grid point, with each run's enriched network.
+
+    Writes one network document per cohort and grid point, runs without rules
+    included.  Nodes carry their community, herb attributes, names and
+    literature mechanisms.
+    """
+    out = run_output(spark, "antecedent_sweep", out)
+    checkpoint_dir(spark)
+    baskets = S.cohort_baskets(spark, data_dir)
+    freqs = B.item_frequencies(baskets, S.COHORT).persist()
+    points = S.grid(spark, data_dir)
+    rules = R.sweep_rules(baskets, points, S.COHORT, S.MIN_LIFT, freqs, "antecedent").checkpoint()
+    nodes, edges = _sweep_network(rules, freqs, points, "antecedent")
+    nodes = S.enriched(nodes, spark, data_dir)
+    W.write_network_json(
+        W.network_documents(_with_popup(nodes), edges, _sweep_points(freqs, points), SWEEP),
+        os.path.join(out, "json"),
+        SWEEP,
+    )
     return rules
 
 
-def sweep_restart_job(
-    spark: SparkSession, data_dir: str, out: str | None = None, max_points_per_attempt: int | None = None
-) -> DataFrame:
+def sweep_restart_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """A threshold sweep that resumes where a stopped attempt left off.
 
-    Runs are (cohort, grid_id).  Each attempt writes the runs it computes to
-    its own folder and then appends one marker row per run; a run counts as
-    finished only through its marker, so rows of a stopped attempt are never
-    read and the run is recomputed whole.  Finished runs are skipped, and a
-    rerun with everything finished writes nothing.  ``max_points_per_attempt``
-    stops an attempt after that many grid points (the next call resumes).
+    Pairs are counted once.  Then each grid point is written and marked on its
+    own, so a stop loses one point at most, and finished ones are skipped.
     """
     out = out or stable_output(spark, "sweep_restart", data_dir)
     checkpoint_dir(spark)
-    data_path, marker_path = os.path.join(out, "runs"), os.path.join(out, "markers")
-    keys = ["cohort", "grid_id"]
     baskets = S.cohort_baskets(spark, data_dir)
     points = S.grid(spark, data_dir)
-    cohorts = baskets.select("cohort").distinct()
-    all_runs = cohorts.crossJoin(F.broadcast(points.select("grid_id")))
-    done = _markers(spark, marker_path)
-    missing = all_runs.join(done.select(*keys), keys, "left_anti") if done is not None else all_runs
-    todo_points = sorted(r["grid_id"] for r in missing.select("grid_id").distinct().collect())
-    if max_points_per_attempt is not None:
-        todo_points = todo_points[:max_points_per_attempt]
-    if todo_points:
-        attempt = uuid.uuid4().hex
-        runs = missing.filter(F.col("grid_id").isin(todo_points))
-        rules = R.sweep_rules(baskets, points.filter(F.col("grid_id").isin(todo_points)), S.COHORT, S.MIN_LIFT)
-        rules = rules.join(F.broadcast(runs), keys, "left_semi")
-        rules.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy("attempt", *keys).parquet(data_path)
-        runs.withColumn("attempt", F.lit(attempt)).withColumn("marked_at", F.current_timestamp()).coalesce(1).write.mode(
-            "append"
-        ).parquet(marker_path)
-    return finished_sweep(spark, out)
-
-
-def _markers(spark: SparkSession, marker_path: str) -> DataFrame | None:
-    from pyspark.errors import AnalysisException
-
-    try:
-        markers = spark.read.parquet(marker_path)
-    except AnalysisException:
-        return None
-    first = markers.groupBy("cohort", "grid_id").agg(F.min_by("attempt", "marked_at").alias("attempt"))
-    return first
-
-
-def finished_sweep(spark: SparkSession, out: str) -> DataFrame:
-    """The rows of every finished run, each from the attempt that finished it."""
-    done = _markers(spark, os.path.join(out, "markers"))
-    columns = ["cohort", "grid_id", *R.RULE_COLUMNS]
-    if done is None:
-        return spark.createDataFrame([], _sweep_schema())
-    from pyspark.errors import AnalysisException
-
-    try:
-        data = spark.read.parquet(os.path.join(out, "runs"))
-    except AnalysisException:
-        return spark.createDataFrame([], _sweep_schema())
-    kept = data.join(F.broadcast(done), ["cohort", "grid_id", "attempt"], "left_semi")
-    return kept.select(*columns).withColumn("grid_id", F.col("grid_id").cast("int"))
-
-
-def _sweep_schema():
-    from pyspark.sql import types as T
-
-    return T.StructType(
-        [T.StructField("cohort", T.StringType()), T.StructField("grid_id", T.IntegerType())] + list(W.RULE_SCHEMA.fields)
-    )
+    runs = baskets.select("cohort").distinct().crossJoin(F.broadcast(points.select("grid_id")))
+    done = finished(spark, out, SWEEP)
+    missing = runs if done is None else runs.join(done, SWEEP, "left_anti")
+    missing = missing.checkpoint()
+    left = [row["grid_id"] for row in missing.select("grid_id").distinct().orderBy("grid_id").collect()]
+    if left:
+        scored = R.loosest_rules(baskets, points.where(F.col("grid_id").isin(left)), S.COHORT).checkpoint()
+        for grid_id in left:
+            own = missing.where(F.col("grid_id") == grid_id)
+            rules = R.rules_at_points(scored, points.where(F.col("grid_id") == grid_id), S.COHORT, S.MIN_LIFT)
+            write_attempt(rules.join(F.broadcast(own), SWEEP, "left_semi"), out, own)
+    return read_finished(spark, out, SWEEP).select(*SWEEP, *R.RULE_COLUMNS)
 
 
 # ---- cached tables -------------------------------------------------------------------------------
@@ -292,26 +271,26 @@ def check_schema(df: DataFrame, expected: dict[str, str]) -> None:
 
 
 def prescription_ingest_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Validate loaded lines, quarantine bad rows with a reason, write clean deduplicated lines by cohort.
+    """Validate loaded lines and write them once, clean and quarantined rows apart and in folders by cohort.
 
-    A row is bad when its drug name is null or only ASCII spaces.  Exact
-    repeats are kept once.  Returns the clean lines (rx_id, line_no, cohort,
-    clinic_code, patient_id, issued_at, item, dose_g, batch_id, loaded_at).
+    A row is bad when its drug name is null or only ASCII spaces; ``reason``
+    says which.  Exact repeats are kept once.  Returns the clean lines (rx_id,
+    line_no, cohort, clinic_code, patient_id, issued_at, item, dose_g,
+    batch_id, loaded_at).
     """
     out = run_output(spark, "ingest", out)
     raw = read_table(spark, data_dir, "rx_lines")
     check_schema(raw, INGEST_COLUMNS)
-    distinct = raw.select(*INGEST_COLUMNS).distinct()
     item = F.replace(F.col("drug_name"), F.lit(" "), F.lit(""))
     reason = F.when(F.col("drug_name").isNull(), "null drug_name").when(item == "", "empty drug_name")
-    tagged = distinct.withColumn("reason", reason).withColumn("item", item)
-    bad = tagged.filter(F.col("reason").isNotNull()).drop("item")
-    clean = tagged.filter(F.col("reason").isNull()).select(
+    tagged = raw.select(*INGEST_COLUMNS).distinct().withColumn("item", item).withColumn("reason", reason)
+    # The folders repeat the cohort, as values read back from folder names may change their type.
+    tagged.withColumn("state", F.when(reason.isNull(), "clean").otherwise("quarantine")).withColumn(
+        "cohort_folder", F.col("cohort")
+    ).write.partitionBy("state", "cohort_folder").parquet(out)
+    return spark.read.schema(tagged.schema).parquet(os.path.join(out, "state=clean")).select(
         "rx_id", "line_no", "cohort", "clinic_code", "patient_id", "issued_at", "item", "dose_g", "batch_id", "loaded_at"
     )
-    bad.write.parquet(os.path.join(out, "quarantine"))
-    clean.write.partitionBy("cohort").parquet(os.path.join(out, "lines"))
-    return spark.read.parquet(os.path.join(out, "lines")).select(*clean.columns)
 
 
 # ---- saved results -----------------------------------------------------------------------------------
@@ -320,7 +299,7 @@ def prescription_ingest_job(spark: SparkSession, data_dir: str, out: str | None
 def result_collection_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Flatten the nodes of every network JSON result; bad documents and edges go to side outputs."""
     out = run_output(spark, "result_collection", out)
-    listing = read_table(spark, data_dir, "result_files")
+    listing = read_table(spark, data_dir, "result_files").persist()
     RS.unparsable_documents(listing).write.parquet(os.path.join(out, "quarantine"))
     RS.collected_edges(listing).write.parquet(os.path.join(out, "edges"))
     return RS.collected_nodes(listing)
@@ -330,29 +309,16 @@ def result_collection_job(spark: SparkSession, data_dir: str, out: str | None =
 # ---- incremental baskets -------------------------------------------------------------------------
 
 
-def basket_upsert_job(
-    spark: SparkSession, data_dir: str, out: str | None = None, batches_per_step: int = 365
-) -> DataFrame:
-    """Apply the daily load batches in batch_id order, a step of ``batches_per_step`` batches at a time.
+def basket_upsert_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Apply all daily load batches that the stored basket table lacks, compact it and return it.
 
-    Each step merges its lines into the stored baskets, so late lines join
-    the prescriptions created by earlier steps.  With an existing store in
-    ``out`` only batches after the last applied one are merged.  Returns the
-    basket table.
+    Each batch is an increment of its own, so late lines join the
+    prescriptions that earlier batches created, and a replay changes nothing.
     """
-    out = out or output_dir(spark, "basket_upsert", uuid.uuid4().hex[:12])
-    lines = S.prescription_items(spark, data_dir, extra=("clinic_code", "line_no", "batch_id", "issued_at"))
-    lines = lines.select("cohort", "clinic_code", "rx_id", "line_no", "item", "batch_id", "issued_at")
-    done = U.applied_through(spark, out)
-    if done is not None:
-        lines = lines.filter(F.col("batch_id") > done)
-    lines = lines.persist()
-    bounds = lines.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()
-    if bounds["lo"] is not None:
-        for start in range(int(bounds["lo"]), int(bounds["hi"]) + 1, batches_per_step):
-            step = lines.filter(F.col("batch_id").between(start, start + batches_per_step - 1))
-            U.apply_batches(spark, out, step)
-    lines.unpersist()
+    out = out or stable_output(spark, "basket_upsert", data_dir)
+    lines = S.prescription_items(spark, data_dir, extra=("clinic_code", "line_no", "batch_id"))
+    U.apply_batches(spark, out, lines)
+    U.compact(spark, out)
     return U.basket_table(spark, out)
 
 
@@ -384,7 +350,7 @@ def write_nodes_job(spark: SparkSession, data_dir: str, out: str | None = None)
     net = _whole_network(spark, data_dir)
     nodes = S.enriched_nodes(net, spark, data_dir)
     W.write_nodes(nodes, out)
-    return spark.read.options(sep="\t", header="true", quote='"', escape='"').csv(out)
+    return W.read_nodes(spark, out)
 
 
 def network_json_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -392,10 +358,6 @@ def network_json_job(spark: SparkSession, data_dir: str, out: str | None = None)
     out = run_output(spark, "json", out)
     net = S.cohort_network(spark, data_dir)
     nodes = _with_popup(S.enriched_nodes(net, spark, data_dir))
-    runs = nodes.select("cohort").distinct().select(
-        "cohort",
-        L.run_tag(F.lit(S.COHORT_SUPPORT * 100), F.lit(S.COHORT_CONFIDENCE * 100)).alias("name"),
-        F.col("cohort").alias("collection"),
-    )
+    runs = _runs(net.baskets, S.COHORT_SUPPORT, S.COHORT_CONFIDENCE)
     W.write_network_json(W.network_documents(nodes, net.edges, runs, S.COHORT), out, S.COHORT)
     return spark.read.text(out).select("cohort", F.col("value").alias("json"))

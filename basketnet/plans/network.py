@@ -44,13 +44,12 @@ class ItemNetwork:
     undirected: DataFrame
     _membership: DataFrame | None = None
     _modularity: DataFrame | None = None
-    community_method: str = "auto"
 
     @property
     def membership(self) -> DataFrame:
         """(run keys, id, community_id, community), computed on first use."""
         if self._membership is None:
-            self._membership = detect_communities(self.undirected, self.by, self.community_method).checkpoint()
+            self._membership = detect_communities(self.undirected, self.by).checkpoint()
         return self._membership
 
     @property
@@ -76,7 +75,6 @@ def item_network(
     min_confidence: float = 0.2,
     min_lift: float = 1.0,
     support_basis: str = "pair",
-    community_method: str = "auto",
 ) -> ItemNetwork:
     """Build the network tables of every run in ``baskets``."""
     by = list(by)
@@ -90,4 +88,4 @@ def item_network(
     edges = network_edges(rules, dictionary, by)
     nodes = network_nodes(rules, dictionary, freqs, by)
     und = undirected_edges(edges, by)
-    return ItemNetwork(by, baskets, freqs, rules, dictionary, edges, nodes, und, community_method=community_method)
+    return ItemNetwork(by, baskets, freqs, rules, dictionary, edges, nodes, und)

@@ -100,19 +100,18 @@ def basket_bitmaps(spark: SparkSession, data_dir: str) -> DataFrame:
     baskets = whole_baskets(spark, data_dir)
     freqs = B.item_frequencies(baskets)
     dictionary = B.item_dictionary(B.frequent_items(freqs, WHOLE_SUPPORT))
-    return B.basket_bitmaps(baskets, dictionary).select("rx_id", "item_ids", "n_bits", "bitmap")
+    return B.basket_bitmaps(baskets, dictionary).select("rx_id", "item_ids", "n_bits")
 
 
-def basket_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prescription-by-herb 0/1 matrix over the herbs with 0.5 % support.
+def _herbs(baskets: DataFrame) -> list[str]:
+    """Every herb of the baskets, in order.  The matrix needs them as column names."""
+    return [r["item"] for r in baskets.select(F.explode("items").alias("item")).distinct().orderBy("item").collect()]
 
-    The column list is the frequent herbs, at most 200 at this support, read
-    from a small aggregate before the pivot.
-    """
-    lines = prescription_items(spark, data_dir)
-    freqs = B.item_frequencies(B.build_baskets(lines))
-    items = [r["item"] for r in B.frequent_items(freqs, WHOLE_SUPPORT).select("item").orderBy("item").collect()]
-    return B.basket_matrix(lines.select("rx_id", "item"), items)
+
+def basket_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prescription-by-herb 0/1 matrix with one column per herb."""
+    baskets = whole_baskets(spark, data_dir)
+    return B.basket_matrix(baskets, _herbs(baskets))
 
 
 # ---- rules --------------------------------------------------------------------------------------
@@ -160,8 +159,8 @@ def itemsets_of_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def itemset_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """One herb -> the rest of each frequent combination, confidence > 0.2 and lift > 1."""
-    baskets = whole_baskets(spark, data_dir).persist()
-    itemsets = R.frequent_itemsets(baskets, WHOLE_SUPPORT)
+    baskets = whole_baskets(spark, data_dir)
+    itemsets = R.frequent_itemsets(baskets, WHOLE_SUPPORT).persist()
     rules = R.itemset_rules(itemsets, totals=B.basket_totals(baskets))
     return R.filter_rules(rules, WHOLE_CONFIDENCE, MIN_LIFT)
 
@@ -426,14 +425,21 @@ def local_network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_nodes(net: ItemNetwork, spark: SparkSession, data_dir: str) -> DataFrame:
     """The 32-column node table: base fields, community, 22 flags, names and search terms, plus mechanisms."""
-    by = net.by
-    nodes = net.nodes_with_communities()
+    return enriched(net.nodes_with_communities(), spark, data_dir, net.by == COHORT)
+
+
+def enriched(nodes: DataFrame, spark: SparkSession, data_dir: str, by_cohort: bool = True) -> DataFrame:
+    """Nodes with herb attributes, names and search terms, and the mechanisms that the literature gives them.
+
+    With ``by_cohort`` only abstracts on the node's cohort count.
+    """
     nodes = E.enrich_attributes(nodes, item_attributes(spark, data_dir), item="label")
     nodes = E.enrich_names(nodes, item_names(spark, data_dir), item="label")
-    mech = V.item_mechanisms(literature_evidence(spark, data_dir), by=COHORT) if by == COHORT else V.item_mechanisms(
-        evidence(spark, data_dir)
-    )
-    return V.enrich_evidence(nodes, mech, by=by if by == COHORT else None, item="label")
+    if by_cohort:
+        mechanisms = V.item_mechanisms(literature_evidence(spark, data_dir), by=COHORT)
+    else:
+        mechanisms = V.item_mechanisms(evidence(spark, data_dir))
+    return V.enrich_evidence(nodes, mechanisms, by=COHORT if by_cohort else None, item="label")
 
 
 def node_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -488,14 +494,69 @@ def read_network_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The basket matrix pivoted with an aggregate suffix, renamed back to plain herb names."""
-    lines = prescription_items(spark, data_dir)
-    freqs = B.item_frequencies(B.build_baskets(lines))
-    items = [r["item"] for r in B.frequent_items(freqs, WHOLE_SUPPORT).select("item").orderBy("item").collect()]
-    kept = lines.filter(F.col("item").isin(items))
-    pivoted = kept.groupBy("rx_id").pivot("item", items).agg(F.count(F.lit(1)).alias("Count"))
-    suffixed = pivoted.toDF("rx_id", *[f"{c}+Count" for c in items])
-    return C.rename_columns(suffixed, r"(.+?)\+.+", r"$1")
+    """The basket matrix with an aggregate's suffix on its columns, renamed back to plain herb names."""
+    baskets = whole_baskets(spark, data_dir)
+    return C.rename_columns(B.basket_matrix(baskets, _herbs(baskets), suffix="+Count"), r"(.+?)\+.+", r"$1")
+
+
+def union_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edges of all saved edge files in one table, numbered by file in path order."""
+    return RS.union_edge_files(read_table(spark, data_dir, "result_files"))
+
+
+# ---- cohorts compared --------------------------------------------------------------------------------
+
+
+def cohort_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort, herb combinations of every size in at least 1 % of its prescriptions."""
+    return R.frequent_itemsets_by_run(cohort_baskets(spark, data_dir), "cohort", COHORT_SUPPORT)
+
+
+def cohort_itemset_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort, one herb -> the rest of each frequent combination, confidence > 0.4 and lift > 1."""
+    baskets = cohort_baskets(spark, data_dir)
+    itemsets = R.frequent_itemsets_by_run(baskets, "cohort", COHORT_SUPPORT).persist()
+    rules = R.itemset_rules(itemsets, by=COHORT, totals=B.basket_totals(baskets, COHORT))
+    return R.filter_rules(rules, COHORT_CONFIDENCE, MIN_LIFT)
+
+
+def cohort_signature_herbs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort and herb: how often the cohort prescribes it, and how often all others together do."""
+    freqs = B.item_frequencies(cohort_baskets(spark, data_dir), COHORT)
+    everywhere = freqs.groupBy("item").agg(F.sum("count").alias("all_count"))
+    total = freqs.select("cohort", "n_transactions").distinct().agg(F.sum("n_transactions").alias("all_baskets"))
+    rows = freqs.join(everywhere, "item").withColumn("all_baskets", total.scalar())
+    other_count = (F.col("all_count") - F.col("count")).cast("long")
+    others = F.nullif(F.col("all_baskets") - F.col("n_transactions"), F.lit(0))
+    percent = F.col("count").cast("double") * 100 / F.col("n_transactions")
+    other_percent = other_count.cast("double") * 100 / others
+    return rows.select(
+        "cohort",
+        "item",
+        F.col("count").cast("long"),
+        percent.alias("percent"),
+        other_count.alias("other_count"),
+        other_percent.alias("other_percent"),
+        (percent / F.nullif(other_percent, F.lit(0.0))).alias("ratio"),
+    )
+
+
+def yearly_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cohort's rules per calendar year (1 %, 40 %, lift above 1), and whether the year before lacked them."""
+    run = ["cohort", "year"]
+    lines = prescription_items(spark, data_dir, extra=("issued_at",)).where("cohort is not null")
+    baskets = B.build_baskets(lines.withColumn("year", F.year("issued_at")), by=run).persist()
+    rules = R.pair_rules(baskets, run, COHORT_SUPPORT, COHORT_CONFIDENCE, MIN_LIFT)
+    rules = rules.select(*run, "lhs", "rhs", "pair_count", "support", "confidence", "lift").persist()
+    next_year = (F.col("year") + 1).alias("year")
+    runs = baskets.select("cohort", next_year).distinct().withColumn("follows", F.lit(True))
+    before = rules.select("cohort", next_year, "lhs", "rhs").withColumn("known", F.lit(True))
+    return (
+        rules.join(runs, run, "left")
+        .join(before, [*run, "lhs", "rhs"], "left")
+        .withColumn("is_new", F.when(F.col("follows"), F.col("known").isNull()))
+        .drop("follows", "known")
+    )
 
 
 # ---- approximate answers -------------------------------------------------------------------------------
@@ -503,15 +564,15 @@ def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_item_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cohort, herbs in about 1 % or more of prescriptions, counts within 0.1 % of N."""
-    return A.approx_item_frequencies(cohort_baskets(spark, data_dir), COHORT, min_share=0.01, abs_error=0.001)
+    return A.approx_item_frequencies(cohort_baskets(spark, data_dir), COHORT, min_share=0.01)
 
 
 def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per herb, the approximate number of distinct patients (1 % relative standard error)."""
+    """Per herb, the approximate number of distinct patients (0.8 % relative standard error)."""
     lines = prescription_items(spark, data_dir, extra=("patient_id",))
     return A.approx_distinct(lines, "item", "patient_id").withColumnRenamed("n", "n_patients")
 
 
 def approx_pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Joint-support rules (0.5 %, 20 %, lift 1) over all prescriptions, from a sized basket sample."""
-    return A.approx_pair_rules(whole_baskets(spark, data_dir), (), "rx_id", WHOLE_SUPPORT, WHOLE_CONFIDENCE, MIN_LIFT)
+    """Joint-support rules (0.5 %, 20 %, lift 1) over all prescriptions, from heavy-hitter sketches."""
+    return A.approx_pair_rules(whole_baskets(spark, data_dir), (), WHOLE_SUPPORT, WHOLE_CONFIDENCE, MIN_LIFT)

@@ -421,6 +421,56 @@ SELECT f.item, f.c::BIGINT AS count, f.c::DOUBLE * 100.0::DOUBLE / (SELECT n FRO
 FROM f LEFT JOIN ends ON ends.item = f.item LEFT JOIN mech ON mech.item = f.item
 """
 
+ITEM_SHARE_AGAINST_OTHER_COHORTS = f"""
+WITH {USABLE_LINES.strip()},
+b AS (SELECT DISTINCT cohort, rx_id, item FROM lines WHERE cohort IS NOT NULL),
+n AS (SELECT cohort, count(DISTINCT rx_id) AS n FROM b GROUP BY cohort),
+f AS (SELECT cohort, item, count(*) AS c FROM b GROUP BY ALL),
+r AS (
+  SELECT f.cohort, f.item, f.c, f.c::DOUBLE * 100 / n.n AS percent,
+         (SELECT coalesce(sum(o.c), 0) FROM f o WHERE o.item = f.item AND o.cohort <> f.cohort) AS oc,
+         (SELECT sum(o.n) FROM n o WHERE o.cohort <> f.cohort) AS other_n
+  FROM f JOIN n ON n.cohort = f.cohort
+)
+SELECT cohort, item, c::BIGINT AS count, percent, oc::BIGINT AS other_count, oc::DOUBLE * 100 / other_n AS other_percent,
+       percent / nullif(oc::DOUBLE * 100 / other_n, 0) AS ratio
+FROM r
+"""
+
+RULES_PER_YEAR = f"""
+WITH {USABLE_LINES.strip()},
+b AS (SELECT DISTINCT cohort, year(issued_at)::INTEGER AS year, rx_id, item FROM lines WHERE cohort IS NOT NULL),
+n AS (SELECT cohort, year, count(DISTINCT rx_id) AS n FROM b GROUP BY ALL),
+f AS (SELECT cohort, year, item, count(*) AS c FROM b GROUP BY ALL),
+p AS (
+  SELECT x.cohort, x.year, x.item AS lhs, y.item AS rhs, count(*) AS pc
+  FROM b x JOIN b y ON x.cohort = y.cohort AND x.year = y.year AND x.rx_id = y.rx_id AND x.item <> y.item
+  GROUP BY ALL
+),
+r AS (
+  SELECT p.cohort, p.year, p.lhs, p.rhs, p.pc::BIGINT AS pair_count, p.pc::DOUBLE / n.n::DOUBLE AS support,
+         p.pc::DOUBLE / fl.c::DOUBLE AS confidence,
+         (n.n::DOUBLE * p.pc::DOUBLE) / (fl.c::DOUBLE * fr.c::DOUBLE) AS lift
+  FROM p JOIN n ON n.cohort = p.cohort AND n.year = p.year
+  JOIN f fl ON fl.cohort = p.cohort AND fl.year = p.year AND fl.item = p.lhs
+  JOIN f fr ON fr.cohort = p.cohort AND fr.year = p.year AND fr.item = p.rhs
+  WHERE p.pc >= ceil(0.01::DOUBLE * n.n::DOUBLE)
+),
+kept AS (SELECT * FROM r WHERE confidence > 0.4::DOUBLE AND lift > 1.0::DOUBLE)
+SELECT k.*, CASE WHEN EXISTS (SELECT 1 FROM n WHERE n.cohort = k.cohort AND n.year = k.year - 1)
+                 THEN NOT EXISTS (SELECT 1 FROM kept o WHERE o.cohort = k.cohort AND o.year = k.year - 1
+                                  AND o.lhs = k.lhs AND o.rhs = k.rhs) END AS is_new
+FROM kept k
+"""
+
+GRID_RULES_ANTECEDENT = f"""
+WITH scored AS ({_rules("cohort", 0.0, None, 1.0, "antecedent")})
+SELECT s.cohort, g.grid_id::INTEGER AS grid_id, s.* EXCLUDE (cohort)
+FROM scored s, threshold_grid g
+WHERE s.lhs_count >= ceil((g.support_pct / 100.0::DOUBLE) * s.n_transactions::DOUBLE)
+  AND s.confidence > g.confidence_pct / 100.0::DOUBLE AND s.lift > 1.0::DOUBLE
+"""
+
 _EVIDENCE_QUERIES = {
     "item_mechanisms": ITEM_MECHANISM_LISTS,
     "literature_evidence": COHORT_ITEM_KEYWORD_EVIDENCE,
@@ -476,5 +526,8 @@ def by_query() -> dict[str, str]:
         "visual_encoding": NODE_SIZES,
         "parse_run_path": RESULT_PATH_PARTS,
         "read_edge_list": SAVED_EDGE_ENDPOINTS,
+        "cohort_signature_herbs": ITEM_SHARE_AGAINST_OTHER_COHORTS,
+        "yearly_rules": RULES_PER_YEAR,
+        "antecedent_sweep_job": GRID_RULES_ANTECEDENT,
         **_EVIDENCE_QUERIES,
     }

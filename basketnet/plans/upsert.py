@@ -1,108 +1,74 @@
 """A basket table kept current as daily load batches arrive.
 
-The table is keyed by (cohort, clinic_code, rx_id) and stored as Parquet
-partitioned by issue month and version.  Applying batches reads only the
-months those batches touch, merges the new lines into the existing baskets
-with a full outer join (item sets and line sets are unions, the last batch a
-maximum, so the merge is order-free and replaying a batch changes nothing),
-and appends the merged months as a new version.  A version counts once its
-marker row is written; readers take, per month, the newest marked version.
-Untouched months are never rewritten.
+Each batch is appended as an increment: the herbs and line numbers it adds to
+every basket.  A basket is the union of its increments, so late lines join the
+prescriptions of earlier batches, and applying a batch costs what the batch
+holds.  ``compact`` folds the increments into one table from time to time, which
+keeps reading cheap.  A batch counts once its marker is written and is applied
+once only, however often it is sent.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketnet.sinks.attempts import markers, newest_attempt, read_attempt, read_finished, write_attempt
+
 KEY = ["cohort", "clinic_code", "rx_id"]
+STORED = "cohort string, clinic_code string, rx_id string, items array<string>, line_nos array<int>, last_batch int"
 
 
-def _versions(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(os.path.join(root, "versions"))
-    except AnalysisException:
-        return None
+def apply_batches(spark: SparkSession, root: str, lines: DataFrame) -> None:
+    """Append the batches in ``lines`` that were not applied yet.
 
+    ``lines`` are usable lines with the basket key, ``line_no``, ``item`` and
+    ``batch_id``, and hold each of their batches in whole.
+    """
+    path = os.path.join(root, "increments")
+    done = markers(spark, path)
+    if done is not None:
+        lines = lines.join(done.select("batch_id").distinct(), "batch_id", "left_anti")
+    batches = lines.select("batch_id").distinct()
+    if batches.isEmpty():
+        return
+    increments = lines.groupBy(*KEY, "batch_id").agg(
+        F.collect_set("item").alias("items"), F.collect_set("line_no").alias("line_nos")
+    )
+    write_attempt(increments, path, batches)
 
-def current_baskets(spark: SparkSession, root: str, months: list | None = None) -> DataFrame | None:
-    """The stored baskets: for each month the newest marked version; None before the first batch."""
-    versions = _versions(spark, root)
-    if versions is None:
-        return None
-    latest = versions.groupBy("month").agg(F.max("version").alias("version"))
-    if months is not None:
-        latest = latest.filter(F.col("month").isin(months))
-    state = spark.read.parquet(os.path.join(root, "baskets"))
-    if months is not None:
-        state = state.filter(F.col("month").isin(months))
-    return state.join(F.broadcast(latest), ["month", "version"], "left_semi")
 
+def _merged(parts: DataFrame) -> DataFrame:
+    def union(column: str):
+        return F.array_sort(F.array_distinct(F.flatten(F.collect_list(column)))).alias(column)
 
-def apply_batches(spark: SparkSession, root: str, lines: DataFrame) -> None:
-    """Merge usable lines (cohort, clinic_code, rx_id, line_no, item, batch_id, issued_at) into the table."""
-    incoming = (
-        lines.withColumn("month", F.date_trunc("month", "issued_at").cast("date"))
-        .groupBy(*KEY, "month")
-        .agg(
-            F.collect_set("item").alias("new_items"),
-            F.collect_set("line_no").alias("new_lines"),
-            F.max("batch_id").alias("new_batch"),
-        )
-    ).persist()
-    months = [r["month"] for r in incoming.select("month").distinct().collect()]
-    if not months:
-        incoming.unpersist()
-        return
-    versions = _versions(spark, root)
-    version = 1 if versions is None else (versions.agg(F.max("version")).first()[0] or 0) + 1
-    current = current_baskets(spark, root, months)
-    if current is None:
-        merged = incoming.select(
-            *KEY, "month", F.array_sort("new_items").alias("items"), F.array_sort("new_lines").alias("line_nos"),
-            F.col("new_batch").alias("last_batch"),
-        )
-    else:
-        empty_s, empty_i = F.array().cast("array<string>"), F.array().cast("array<int>")
-        a, b = current.drop("version").alias("a"), incoming.alias("b")
-        cond = F.col("a.cohort").eqNullSafe(F.col("b.cohort"))
-        for k in [*KEY[1:], "month"]:
-            cond = cond & (F.col(f"a.{k}") == F.col(f"b.{k}"))
-        joined = a.join(b, cond, "full_outer")
-        merged = joined.select(
-            *[F.coalesce(F.col(f"a.{k}"), F.col(f"b.{k}")).alias(k) for k in [*KEY, "month"]],
-            F.array_sort(F.array_union(F.coalesce("items", empty_s), F.coalesce("new_items", empty_s))).alias("items"),
-            F.array_sort(F.array_union(F.coalesce("line_nos", empty_i), F.coalesce("new_lines", empty_i))).alias("line_nos"),
-            F.greatest("last_batch", "new_batch").alias("last_batch"),
-        )
-    merged.withColumn("version", F.lit(version)).write.mode("append").partitionBy("month", "version").parquet(
-        os.path.join(root, "baskets")
-    )
-    marks = spark.createDataFrame([(m, version) for m in months], "month date, version int")
-    marks.coalesce(1).write.mode("append").parquet(os.path.join(root, "versions"))
-    high = incoming.agg(F.max("new_batch")).first()[0]
-    spark.createDataFrame([(int(high), version)], "batch_id int, version int").coalesce(1).write.mode("append").parquet(
-        os.path.join(root, "applied")
-    )
-    incoming.unpersist()
+    return parts.groupBy(*KEY).agg(union("items"), union("line_nos"), F.max("last_batch").alias("last_batch"))
+
+
+def _current(spark: SparkSession, root: str) -> DataFrame:
+    """The compacted table and the increments that it does not hold yet, merged."""
+    compacted, path = os.path.join(root, "compacted"), os.path.join(root, "increments")
+    parts = read_finished(spark, path, ["batch_id"])
+    if parts is None:
+        return spark.createDataFrame([], STORED)
+    newest = newest_attempt(spark, compacted)
+    if newest is None:
+        return _merged(parts.withColumnRenamed("batch_id", "last_batch"))
+    held = markers(spark, compacted).where(F.col("attempt") == newest).select("batch_id")
+    parts = parts.join(held, "batch_id", "left_anti").withColumnRenamed("batch_id", "last_batch")
+    return _merged(read_attempt(spark, compacted, newest).unionByName(parts))
 
 
-def applied_through(spark: SparkSession, root: str) -> int | None:
-    """The highest batch_id merged into the table so far, or None for a new table."""
-    try:
-        return spark.read.parquet(os.path.join(root, "applied")).agg(F.max("batch_id")).first()[0]
-    except AnalysisException:
-        return None
+def compact(spark: SparkSession, root: str) -> None:
+    """Fold all applied batches into a new compacted table."""
+    done = markers(spark, os.path.join(root, "increments"))
+    if done is not None:
+        write_attempt(_current(spark, root), os.path.join(root, "compacted"), done.select("batch_id").distinct())
 
 
 def basket_table(spark: SparkSession, root: str) -> DataFrame:
-    """(cohort, clinic_code, rx_id, items, n_lines, last_batch) from the newest versions."""
-    state = current_baskets(spark, root)
-    if state is None:
-        return spark.createDataFrame(
-            [], "cohort string, clinic_code string, rx_id string, items array<string>, n_lines bigint, last_batch int"
-        )
-    return state.select(*KEY, "items", F.size("line_nos").cast("long").alias("n_lines"), F.col("last_batch").cast("int"))
+    """(cohort, clinic_code, rx_id, items, n_lines, last_batch) from everything applied so far."""
+    n_lines = F.size("line_nos").cast("long").alias("n_lines")
+    return _current(spark, root).select(*KEY, "items", n_lines, F.col("last_batch").cast("int"))

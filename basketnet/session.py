@@ -8,6 +8,7 @@ configuration; a cluster session without it is an error.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import sys
 import tempfile
@@ -51,11 +52,23 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder for job outputs: ``basketnet.output.dir`` if set, else under the checkpoint folder."""
-    base = spark.conf.get(OUTPUT_DIR_CONF, None) or os.path.join(checkpoint_dir(spark), "outputs")
+    """A folder for job outputs: ``basketnet.output.dir`` if set, else ``outputs`` in ``spark.checkpoint.dir``.
+
+    Both are the same in every session, so later sessions find what earlier
+    ones stored.  Only a local session without either gets a folder that ends
+    with it.
+    """
+    base = spark.conf.get(OUTPUT_DIR_CONF, None)
+    if not base:
+        base = os.path.join(spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark), "outputs")
     return os.path.join(base, *parts)
 
 
+def stable_output(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The output folder of ``job`` for one input folder, the same on every run."""
+    return output_dir(spark, job, hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12])
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Serialize the functions of a module by value when Python tasks use them.
 

@@ -26,7 +26,10 @@ NODE_COLUMNS = [
 # Older documents used these keys; compat mode writes them instead of the corrected ones.
 LEGACY_KEYS = {"support_percent": "itemsetSupportPecent", "meridian_kidney": "meridianKINDEY"}
 
-_CSV = {"header": "true", "quote": '"', "escape": '"', "emptyValue": '""', "nullValue": ""}
+_CSV = {
+    "header": "true", "quote": '"', "escape": '"', "emptyValue": '""', "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "multiLine": "true",
+}
 
 RULE_SCHEMA = T.StructType(
     [
@@ -81,6 +84,11 @@ def write_nodes(nodes: DataFrame, path: str, by: Sequence[str] = ()) -> None:
     _write_delimited(nodes, path, NODE_COLUMNS, "\t", by)
 
 
+def read_nodes(spark: SparkSession, path: str) -> DataFrame:
+    """Read node files written by ``write_nodes`` back as text columns."""
+    return spark.read.options(sep="\t", **_CSV).csv(path)
+
+
 def network_documents(
     nodes: DataFrame,
     edges: DataFrame,
@@ -128,7 +136,7 @@ def network_documents(
             F.coalesce("edges", F.array().cast(edge_list.schema["edges"].dataType)).alias("edges"),
         ).alias("elements"),
     )
-    return docs.select(*by, F.to_json(doc).alias("json"))
+    return docs.select(*by, F.to_json(doc, {"ignoreNullFields": "false"}).alias("json"))
 
 
 def write_network_json(documents: DataFrame, path: str, by: Sequence[str] = ()) -> None:

@@ -1,56 +1,18 @@
-"""Stored tables that later runs re-read, kept as versions with completion markers.
-
-Each build writes a new version folder and then appends a marker row; readers
-take the newest marked version.  A write that stopped half-way has no marker
-and is never served, and nothing already written is deleted or rewritten.
-"""
+"""Stored tables that later runs, in this session or another, read again."""
 
 from __future__ import annotations
 
-import os
-import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-
-def _markers(path: str) -> str:
-    return os.path.join(path, "versions")
-
-
-def latest_version(spark: SparkSession, path: str) -> str | None:
-    """The newest completely written version under ``path``, or None."""
-    try:
-        row = spark.read.parquet(_markers(path)).agg(F.max_by("version", "written_at").alias("v")).first()
-    except AnalysisException:
-        return None
-    return row["v"] if row else None
-
-
-def write_version(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new version under ``path`` and mark it complete; returns the version id."""
-    version = uuid.uuid4().hex
-    writer = df.write
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(os.path.join(path, "data", f"version={version}"))
-    marker = df.sparkSession.createDataFrame([(version,)], "version string").withColumn("written_at", F.current_timestamp())
-    marker.coalesce(1).write.mode("append").parquet(_markers(path))
-    return version
-
 
-def read_version(spark: SparkSession, path: str, version: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(path, "data", f"version={version}"))
+from basketnet.sinks.attempts import newest_attempt, read_attempt, write_attempt
 
 
-def materialize(
-    spark: SparkSession, path: str, build: Callable[[], DataFrame], refresh: bool = False,
-    partition_by: list[str] | None = None,
-) -> DataFrame:
-    """Serve the stored table at ``path``; build and store a new version first when none exists or on ``refresh``."""
-    version = None if refresh else latest_version(spark, path)
+def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame], refresh: bool = False) -> DataFrame:
+    """Serve the table stored at ``path``; build and store it first when there is none or on ``refresh``."""
+    version = None if refresh else newest_attempt(spark, path)
     if version is None:
-        version = write_version(build(), path, partition_by)
-    return read_version(spark, path, version)
+        write_attempt(build(), path, spark.range(1).toDF("version"))
+        version = newest_attempt(spark, path)
+    return read_attempt(spark, path, version)

@@ -9,10 +9,11 @@ unparsable ones are set aside with their path instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketnet.functions.labels import TAG_PATTERN, file_name, tag_confidence, tag_support
+from basketnet.operators.runs import SchemaMismatch
 from basketnet.sinks.files import LEGACY_KEYS
 
 NODE_DATA_FIELDS = [
@@ -160,3 +161,31 @@ def read_edge_files(spark: SparkSession, path: str) -> DataFrame:
         F.expr(f"try_cast(`{cols[0]}` AS BIGINT)").alias("source"),
         F.expr(f"try_cast(`{cols[1]}` AS BIGINT)").alias("target"),
     )
+
+
+EDGE_FIELDS = {
+    "source": "bigint", "target": "bigint", "source_label": "string", "target_label": "string",
+    "pair_count": "bigint", "support_percent": "double", "lift": "double",
+}
+
+
+def union_edge_files(listing: DataFrame) -> DataFrame:
+    """All saved edge tables as one, with ``iteration`` numbering the files from 0 in path order.
+
+    Columns go by each file's header.  Files without edges add no rows but keep
+    their number.  Files with edges and differing headers raise SchemaMismatch.
+    """
+    files = listing.where(~F.col("is_dir") & F.col("path").endswith(".edges.txt"))
+    numbers = files.select("path", (F.row_number().over(Window.orderBy("path")) - 1).alias("iteration"))
+    lines = F.split(F.coalesce("body", F.lit("")), "\n")
+    edges = F.filter(F.slice(lines, 2, F.greatest(F.size(lines), F.lit(1))), lambda line: line != "")
+    runs = files.select("path", lines[0].alias("header"), edges.alias("edges")).where(F.size("edges") > 0)
+    headers = [row["header"] for row in runs.select("header").distinct().limit(2).collect()]
+    if len(headers) > 1:
+        raise SchemaMismatch(f"edge files differ in their columns: {headers[0]!r} and {headers[1]!r}")
+    columns = headers[0].split(" ") if headers else list(EDGE_FIELDS)
+    fields = runs.join(numbers, "path").select("iteration", F.explode("edges").alias("edge"))
+    fields = fields.select("iteration", F.split("edge", " ").alias("fields"))
+    return fields.select(
+        "iteration", *[F.col("fields")[columns.index(name)].cast(kind).alias(name) for name, kind in EDGE_FIELDS.items()]
+    )

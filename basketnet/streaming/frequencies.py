@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketnet.operators.baskets import usable_lines
-from basketnet.session import checkpoint_dir, output_dir
+from basketnet.session import checkpoint_dir, stable_output
 from basketnet.streaming._common import landing_stream, read_epochs, run_available, write_epoch
 
 
@@ -38,7 +38,7 @@ def frequencies_from_counts(counts: DataFrame) -> DataFrame:
 def stream_item_frequencies(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Stream rx_lines from ``data_dir`` and return the current per-cohort item frequencies."""
     checkpoint_dir(spark)
-    out = out or output_dir(spark, "stream_item_frequencies", os.urandom(6).hex())
+    out = out or stable_output(spark, "stream_item_frequencies", data_dir)
     table = os.path.join(out, "counts")
 
     def publish(batch: DataFrame, epoch: int) -> None:

@@ -22,13 +22,16 @@ def test_heavy_hitters_within_bounds(spark):
             assert abs(got[key]["count"] - f) <= 0.001 * n and got[key]["n_transactions"] == n
 
 
-def test_sampling_keeps_whole_baskets_and_bounds_the_sample(spark):
-    rows = [(f"t{i}", item) for i in range(2000) for item in ("A", "B")]
-    baskets = B.build_baskets(spark.createDataFrame(rows, "rx_id string, item string"))
-    sample = A.sample_baskets(baskets, [], "rx_id", 500)
-    n = sample.count()
-    assert 350 < n < 650
-    assert sample.filter(F.size("items") != 2).count() == 0
+def test_small_sketches_keep_their_bounds(spark):
+    # Far more different values than the sketches hold: 20 frequent items among 30,000 rare ones.
+    ids = spark.range(60_000)
+    item = F.when(F.col("id") % 3 == 0, F.col("id") % 60).otherwise(F.col("id") + 1000).cast("string")
+    values = ids.select(item.alias("item"), F.lit("g").alias("key"), "id")
+    got = {r["item"]: r["count"] for r in A.heavy_hitters(values, "item", [], 20, 1024).collect()}
+    assert set(got) == {str(i) for i in range(0, 60, 3)}
+    assert all(abs(n - 1000) <= 3.5 / 1024 * 60_000 for n in got.values())
+    (row,) = A.approx_distinct(values, "key", "id", log_size=12).collect()
+    assert row["n"] != 60_000 and abs(row["n"] - 60_000) <= 5 * 60_000 / 2**6
 
 
 def test_distinct_patients_within_five_percent(spark):

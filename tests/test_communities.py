@@ -65,10 +65,9 @@ def _edge_frame(spark):
     return spark.createDataFrame(rows, "run string, u long, v long")
 
 
-@pytest.mark.parametrize("method", ["auto", "exact"])
-def test_spark_communities_and_modularity_match_saved_runs(spark, method):
+def test_spark_communities_and_modularity_match_saved_runs(spark):
     edges = _edge_frame(spark)
-    found = C.detect_communities(edges, ["run"], method=method).persist()
+    found = C.detect_communities(edges, ["run"]).persist()
     for name, (e, g, q) in GOLDEN.items():
         rows = found.filter(found.run == name).collect()
         got = partition({r["id"]: r["community_id"] for r in rows})

@@ -2,10 +2,13 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from basketnet import session
 from basketnet.plans import jobs, standard, standard_sql
 from basketnet.plans import upsert as U
+from basketnet.sinks.attempts import finished
 from basketnet.streaming import evidence as SE
 from basketnet.streaming import frequencies as SF
 from basketnet.streaming import rules as SR
@@ -14,23 +17,52 @@ from compare import assert_same, data_dir, duck, spark_rows
 RULE_KEY = ["cohort", "grid_id", "lhs", "rhs"]
 
 
-def test_sweep_restart_resumes_and_is_idempotent(spark, scratch_dir):
+def test_sweep_restart_resumes_and_is_idempotent(spark, scratch_dir, monkeypatch):
     src = data_dir("sf0.001")
     out = os.path.join(scratch_dir, "sweep")
-    first = jobs.sweep_restart_job(spark, src, out, max_points_per_attempt=3)
-    assert first.select("grid_id").distinct().count() == 3
-    # a stopped attempt left rows for a run it never marked complete
-    partial = first.filter("grid_id = 1").limit(5).withColumn("grid_id", F.lit(7)).withColumn("attempt", F.lit("stopped"))
-    partial.write.mode("append").partitionBy("attempt", "cohort", "grid_id").parquet(os.path.join(out, "runs"))
+    write, calls = jobs.write_attempt, []
+
+    def stop_at_fourth(rows, path, units):
+        calls.append(units.first()["grid_id"])
+        if len(calls) == 4:  # the rows are there, their markers are not
+            rows.write.parquet(os.path.join(path, "data", "attempt=a-stopped"))
+            raise RuntimeError("stopped")
+        write(rows, path, units)
+
+    monkeypatch.setattr(jobs, "write_attempt", stop_at_fourth)
+    with pytest.raises(RuntimeError, match="stopped"):
+        jobs.sweep_restart_job(spark, src, out)
+    kept = finished(spark, out, ["cohort", "grid_id"])
+    assert {r["grid_id"] for r in kept.collect()} == set(calls[:3])
     done = jobs.sweep_restart_job(spark, src, out)
-    con = duck(src)
-    assert_same(done, con, standard_sql.GRID_RULES)
-    attempts = spark.read.parquet(os.path.join(out, "markers")).select("attempt").distinct().count()
+    assert len(calls) == len(set(calls)) + 1 == 10
+    assert_same(done, duck(src), standard_sql.GRID_RULES)
     again = jobs.sweep_restart_job(spark, src, out)
-    assert spark.read.parquet(os.path.join(out, "markers")).select("attempt").distinct().count() == attempts
+    assert len(calls) == 10
     assert spark_rows(again, RULE_KEY) == spark_rows(done, RULE_KEY)
 
 
+def test_a_stopped_upsert_is_retried_without_doubling(spark, scratch_dir, monkeypatch):
+    src = data_dir("sf0.001")
+    root = os.path.join(scratch_dir, "baskets")
+    lines = standard.prescription_items(spark, src, extra=("clinic_code", "line_no", "batch_id"))
+    unmarked = os.path.join(root, "increments", "data", "attempt=a-stopped")
+    write = U.write_attempt
+    monkeypatch.setattr(U, "write_attempt", lambda rows, path, units: rows.write.parquet(unmarked))
+    U.apply_batches(spark, root, lines)
+    monkeypatch.setattr(U, "write_attempt", write)
+    U.apply_batches(spark, root, lines)
+    assert_same(U.basket_table(spark, root), duck(src), standard_sql.MERGED_BASKETS)
+
+
+def test_outputs_are_found_again_by_the_next_session(spark):
+    configured = spark.conf.get("basketnet.output.dir")
+    spark.conf.set("basketnet.output.dir", "")
+    folder = session.stable_output(spark, "baskets", "/data")
+    spark.conf.set("basketnet.output.dir", configured)
+    assert folder.startswith(os.path.join(spark.conf.get("spark.checkpoint.dir"), "outputs", "baskets"))
+
+
 def test_basket_upsert_merges_late_lines_and_replays_cleanly(spark, scratch_dir):
     src = data_dir("sf0.001")
     root = os.path.join(scratch_dir, "baskets")
@@ -38,6 +70,7 @@ def test_basket_upsert_merges_late_lines_and_replays_cleanly(spark, scratch_dir)
     lines = lines.select("cohort", "clinic_code", "rx_id", "line_no", "item", "batch_id", "issued_at")
     cut = lines.approxQuantile("batch_id", [0.5], 0.0)[0]
     U.apply_batches(spark, root, lines.filter(F.col("batch_id") <= cut))
+    U.compact(spark, root)
     U.apply_batches(spark, root, lines.filter(F.col("batch_id") > cut))
     con = duck(src)
     assert_same(U.basket_table(spark, root), con, standard_sql.MERGED_BASKETS)
@@ -115,7 +148,7 @@ def test_ingest_partitions_rows(spark, scratch_dir):
     src = data_dir("odd")
     clean = jobs.prescription_ingest_job(spark, src, os.path.join(scratch_dir, "ingest"))
     (run,) = [d for d in os.listdir(os.path.join(scratch_dir, "ingest")) if d.startswith("run-")]
-    bad = spark.read.parquet(os.path.join(scratch_dir, "ingest", run, "quarantine"))
+    bad = spark.read.parquet(os.path.join(scratch_dir, "ingest", run, "state=quarantine"))
     distinct_in = spark.read.parquet(os.path.join(src, "rx_lines.parquet")).distinct().count()
     assert clean.count() + bad.count() == distinct_in
     assert bad.filter("reason IS NULL").count() == 0

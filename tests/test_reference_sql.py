@@ -44,6 +44,9 @@ ANALYSES = {
     "visual_encoding": standard.visual_encoding,
     "parse_run_path": standard.parse_run_path,
     "read_edge_list": standard.read_edge_list,
+    "cohort_signature_herbs": standard.cohort_signature_herbs,
+    "yearly_rules": standard.yearly_rules,
+    "antecedent_sweep_job": jobs.antecedent_sweep_job,
 }
 
 SQL = standard_sql.by_query()
