@@ -66,12 +66,16 @@ def display_nodes(nodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def display_edges(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Compact edge elements: endpoints, lift, name 'source-target' and an undirected flag."""
-    return edges.select(
+    """Compact undirected edge elements: endpoints, lift and name 'source-target'.
+
+    Two rules that differ in direction only have the same lift and make one edge.
+    """
+    ends = edges.groupBy(*by, F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target"))
+    return ends.agg(F.max("lift").alias("lift")).select(
         *by,
         F.col("source").cast("string").alias("source"),
         F.col("target").cast("string").alias("target"),
         "lift",
-        F.concat_ws("-", F.col("source").cast("string"), F.col("target").cast("string")).alias("name"),
+        F.concat_ws("-", "source", "target").alias("name"),
         F.lit(False).alias("directed"),
     )

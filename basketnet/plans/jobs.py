@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from basketnet.functions import labels as L
 from basketnet.operators import baskets as B
+from basketnet.operators import evidence as V
 from basketnet.operators import graph as G
+from basketnet.operators import present as P
 from basketnet.operators import rules as R
 from basketnet.operators.communities import detect_communities
 from basketnet.plans import standard as S
@@ -102,6 +104,16 @@ def network_export_job(spark: SparkSession, data_dir: str, out: str | None = Non
     return counts.withColumn("folder", F.lit(out))
 
 
+def visual_encoding(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Display sizes of each cohort network's nodes; edge widths and community colours go to the output folder."""
+    out = run_output(spark, "visual_encoding", out)
+    net = S.cohort_network(spark, data_dir)
+    S.edge_display(net).write.parquet(os.path.join(out, "edges"))
+    colours = net.membership.select("cohort", "id", P.community_colour("community").alias("colour"))
+    colours.write.parquet(os.path.join(out, "node_colours"))
+    return P.node_encoding(net.nodes, S.COHORT).select("cohort", "label", "size", "font_size")
+
+
 # ---- raw text exports --------------------------------------------------------------------------
 
 
@@ -299,12 +311,42 @@ def prescription_ingest_job(spark: SparkSession, data_dir: str, out: str | None
 def result_collection_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Flatten the nodes of every network JSON result; bad documents and edges go to side outputs."""
     out = run_output(spark, "result_collection", out)
-    listing = read_table(spark, data_dir, "result_files").persist()
+    listing = _parsed_results(spark, data_dir, out)
     RS.unparsable_documents(listing).write.parquet(os.path.join(out, "quarantine"))
     RS.collected_edges(listing).write.parquet(os.path.join(out, "edges"))
     return RS.collected_nodes(listing)
 
 
+def _parsed_results(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """All documents of the results listing, parsed once and stored beside the job's output."""
+    path = os.path.join(out, "parsed")
+    RS.parsed_documents(read_table(spark, data_dir, "result_files")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def result_publish_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The nodes of every saved network with the mechanisms that the literature gives their herbs.
+
+    Writes one display document per result with its nodes and edges, and the
+    paths of documents that are not valid JSON.
+    """
+    out = run_output(spark, "result_publish", out)
+    documents = _parsed_results(spark, data_dir, out)
+    RS.unparsable_documents(documents).write.parquet(os.path.join(out, "quarantine"))
+    nodes = V.enrich_evidence(RS.display_nodes(documents), V.item_mechanisms(S.evidence(spark, data_dir)), item="label")
+    nodes.write.parquet(os.path.join(out, "nodes"))
+    nodes = spark.read.parquet(os.path.join(out, "nodes"))
+
+    def listed(rows: DataFrame, name: str) -> DataFrame:
+        fields = F.struct(*[c for c in rows.columns if c != "path"])
+        return rows.groupBy("path").agg(F.sort_array(F.collect_list(fields)).alias(name))
+
+    shown = documents.where("valid").select("path")
+    shown = shown.join(listed(nodes, "nodes"), "path", "left").join(listed(RS.collected_edges(documents), "edges"), "path", "left")
+    display = F.to_json(F.struct("path", "nodes", "edges"), {"ignoreNullFields": "false"})
+    shown.select(display.alias("value")).write.text(os.path.join(out, "display"))
+    return nodes
+
 
 # ---- incremental baskets -------------------------------------------------------------------------
 

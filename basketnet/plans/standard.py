@@ -26,6 +26,7 @@ from basketnet.operators.communities import community_rounds as _rounds
 from basketnet.operators.communities import component_edges, label_communities
 from basketnet.plans.network import ItemNetwork, item_network
 from basketnet.functions import columns as C
+from basketnet.functions.items import ATTRIBUTE_COLUMNS
 from basketnet.sources import metadata as M
 from basketnet.sources import results as RS
 from basketnet.sources import transactions as TX
@@ -402,22 +403,31 @@ def run_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- display -----------------------------------------------------------------------------------------
 
 
-def visual_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Node size and font per cohort network, scaled by support percent."""
-    nodes = cohort_network(spark, data_dir).nodes
-    return P.node_encoding(nodes, COHORT).select("cohort", "label", "size", "font_size")
-
-
-def edge_widths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Edge width 1-12 per cohort network, scaled by lift, with the edge's community colour."""
-    net = cohort_network(spark, data_dir)
-    edges = P.edge_encoding(net.edges, COHORT)
+def edge_display(net: ItemNetwork) -> DataFrame:
+    """Edge width 1-12 per cohort, scaled by lift, with the colour of the source's community."""
     group = net.membership.select("cohort", F.col("id").alias("source"), "community")
-    return edges.join(group, ["cohort", "source"], "left").select(
+    return P.edge_encoding(net.edges, COHORT).join(group, ["cohort", "source"], "left").select(
         "cohort", "source", "target", "lift", "width", P.community_colour("community").alias("colour")
     )
 
 
+def edge_widths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display width and colour of every edge of the cohort networks."""
+    return edge_display(cohort_network(spark, data_dir))
+
+
+def community_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort and community: how many members have each qi, flavour and meridian."""
+    nodes = cohort_network(spark, data_dir).nodes_with_communities().select("cohort", "community", "label")
+    flags = item_attributes(spark, data_dir)
+    names = [c for c in flags.columns if c in ATTRIBUTE_COLUMNS]
+    properties = F.array(*[F.struct(F.lit(c).alias("property"), (F.col(c) > 0).alias("has")) for c in names])
+    flags = flags.select(F.col("item").alias("label"), F.inline(properties)).where("has")
+    sizes = nodes.groupBy("cohort", "community").agg(F.count(F.lit(1)).alias("n_members"))
+    having = nodes.join(flags, "label").groupBy("cohort", "community", "property").agg(F.count(F.lit(1)).alias("n_with"))
+    return having.join(sizes, ["cohort", "community"]).select("cohort", "community", "property", "n_members", "n_with")
+
+
 def local_network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules, nodes, edges, communities and modularity per cohort for the antecedent-support network."""
     return cohort_network(spark, data_dir, support_basis="antecedent").summary()

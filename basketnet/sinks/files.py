@@ -27,7 +27,7 @@ NODE_COLUMNS = [
 LEGACY_KEYS = {"support_percent": "itemsetSupportPecent", "meridian_kidney": "meridianKINDEY"}
 
 _CSV = {
-    "header": "true", "quote": '"', "escape": '"', "emptyValue": '""', "nullValue": "",
+    "header": "true", "quote": '"', "escape": '"', "nullValue": "",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "multiLine": "true",
 }
 

@@ -100,33 +100,53 @@ def _either(data: Column, new: str) -> Column:
     return F.coalesce(data[new], data[LEGACY_KEYS[new]])
 
 
+def _valid_documents(listing: DataFrame) -> DataFrame:
+    """The valid documents of a listing, or of its ``parsed_documents`` where the caller stored those."""
+    return (listing if "doc" in listing.columns else parsed_documents(listing)).filter("valid")
+
+
 def network_elements(listing: DataFrame) -> DataFrame:
     """One row per node or edge element of every valid network document.
 
     (path, run_name, collection, kind, id, label, group, source, target, lift);
     older key spellings are accepted.
     """
-    docs = parsed_documents(listing).filter("valid")
-    base = [F.col("path"), F.col("doc.data.name").alias("run_name"), F.col("doc.data.collection").alias("collection")]
-    nodes = docs.select(*base, F.explode("doc.elements.nodes").alias("e")).select(
-        "path", "run_name", "collection", F.lit("node").alias("kind"),
-        F.col("e.data.id").alias("id"), F.col("e.data.label").alias("label"),
-        F.coalesce(F.col("e.data.group"), F.col("e.data.community")).alias("group"),
-        F.lit(None).cast("string").alias("source"), F.lit(None).cast("string").alias("target"),
-        F.lit(None).cast("double").alias("lift"),
+    none = F.lit(None).cast("string")
+
+    def node(element: Column) -> Column:
+        data = element["data"]
+        group = F.coalesce(data["group"], data["community"])
+        return _element("node", data["id"], data["label"], group, none, none, F.lit(None).cast("double"))
+
+    def edge(element: Column) -> Column:
+        data = element["data"]
+        return _element("edge", none, none, none, data["source"], data["target"], data["lift"])
+
+    parts = [F.coalesce(F.transform(f"doc.elements.{side}", make), F.array()) for side, make in (("nodes", node), ("edges", edge))]
+    return _valid_documents(listing).select(
+        "path", F.col("doc.data.name").alias("run_name"), F.col("doc.data.collection").alias("collection"),
+        F.inline(F.concat(*parts)),
     )
-    edges = docs.select(*base, F.explode("doc.elements.edges").alias("e")).select(
-        "path", "run_name", "collection", F.lit("edge").alias("kind"),
-        F.lit(None).cast("string").alias("id"), F.lit(None).cast("string").alias("label"),
-        F.lit(None).cast("string").alias("group"),
-        F.col("e.data.source").alias("source"), F.col("e.data.target").alias("target"), F.col("e.data.lift").alias("lift"),
+
+
+def _element(kind: str, *values: Column) -> Column:
+    names = ["id", "label", "group", "source", "target", "lift"]
+    return F.struct(F.lit(kind).alias("kind"), *[value.alias(name) for value, name in zip(values, names)])
+
+
+def display_nodes(listing: DataFrame) -> DataFrame:
+    """(path, id, label, group, support_percent) of every node in every valid document."""
+    rows = _valid_documents(listing).select("path", F.explode("doc.elements.nodes").alias("e"))
+    data = F.col("e.data")
+    return rows.select(
+        "path", data["id"].alias("id"), data["label"].alias("label"), data["group"].alias("group"),
+        _either(data, "support_percent").alias("support_percent"),
     )
-    return nodes.unionByName(edges)
 
 
 def collected_nodes(listing: DataFrame) -> DataFrame:
     """Node elements of valid documents with run tag, collection and thresholds parsed from the tag."""
-    docs = parsed_documents(listing).filter("valid")
+    docs = _valid_documents(listing)
     tag = F.col("doc.data.name")
     rows = docs.select(
         "path", file_name(F.col("path")).alias("file_name"), F.col("doc.data.collection").alias("collection"),
@@ -149,7 +169,8 @@ def collected_edges(listing: DataFrame) -> DataFrame:
 
 def unparsable_documents(listing: DataFrame) -> DataFrame:
     """Paths of ``.json`` bodies that are not valid JSON."""
-    return parsed_documents(listing).filter(~F.col("valid")).select("path", F.lit("invalid json").alias("reason"))
+    documents = listing if "doc" in listing.columns else parsed_documents(listing)
+    return documents.filter(~F.col("valid")).select("path", F.lit("invalid json").alias("reason"))
 
 
 def read_edge_files(spark: SparkSession, path: str) -> DataFrame:

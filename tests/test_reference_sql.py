@@ -41,7 +41,7 @@ ANALYSES = {
     "materialize_baskets": jobs.materialize_baskets,
     "write_rules": jobs.write_rules_job,
     "write_edges": jobs.write_edges_job,
-    "visual_encoding": standard.visual_encoding,
+    "visual_encoding": jobs.visual_encoding,
     "parse_run_path": standard.parse_run_path,
     "read_edge_list": standard.read_edge_list,
     "cohort_signature_herbs": standard.cohort_signature_herbs,
