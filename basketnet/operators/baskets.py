@@ -73,14 +73,14 @@ def item_frequencies(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def frequent_items(freqs: DataFrame, min_support: float, by: Sequence[str] = ()) -> DataFrame:
-    """Items with f >= ceil(min_support * N).  There are at most 1/min_support per run."""
+    """Items with f >= ceil(min_support * N).  There are at most mean basket size / min_support per run."""
     return freqs.filter(F.col("count") >= min_count(min_support, "n_transactions"))
 
 
 def item_dictionary(items: DataFrame, by: Sequence[str] = (), item: str = "item") -> DataFrame:
     """Number the given items 0, 1, 2, ... per run in code-point order.
 
-    Fed with frequent items, the window holds at most 1/min_support rows per run.
+    Fed with frequent items, the window holds at most mean basket size / min_support rows per run.
     """
     w = Window.partitionBy(*by).orderBy(item)
     return items.select(*by, item).distinct().withColumn(
@@ -112,7 +112,7 @@ def basket_bitmaps(baskets: DataFrame, dictionary: DataFrame, by: Sequence[str]
     outside the dictionary are left out) and ``bitmap`` sets bit ``id`` for each
     of them, byte ``id // 8`` and bit ``id % 8`` counting from the least
     significant.  The dictionary is joined as a per-run map; for frequent items
-    it holds at most 1/min_support entries per run.
+    it holds at most mean basket size / min_support entries per run.
     """
     lookup = dictionary.groupBy(*by).agg(
         F.map_from_entries(F.collect_list(F.struct("item", "item_id"))).alias("_ids")

@@ -3,7 +3,7 @@
 Node ids come from the item dictionary: the 0-based code-point rank of the
 run's frequent items (plus rule endpoints when only the antecedent had to be
 frequent).  Ids therefore have gaps in the edge set and change with the
-threshold.  The dictionary holds at most 1/min_support items per run, so it is
+threshold.  The dictionary holds at most mean basket size / min_support items per run, so it is
 broadcast into every join here.
 """
 

@@ -33,7 +33,7 @@ def _scaled(col: str, by: Sequence[str], low: float, high: float) -> Column:
 def node_encoding(nodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add size 40-80 and font_size 12-20 from support_percent, per run.
 
-    The window holds one run's nodes, at most 1/min_support of them.
+    The window holds one run's nodes, at most mean basket size / min_support of them.
     """
     return nodes.withColumn("size", _scaled("support_percent", by, 40, 80)).withColumn(
         "font_size", _scaled("support_percent", by, 12, 20)

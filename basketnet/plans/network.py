@@ -5,7 +5,7 @@ baskets -> item frequencies -> one-to-one rules -> node ids -> directed edges
 
 Baskets and item frequencies are persisted, as the rules, the dictionary and
 the nodes all read them.  The rules are checkpointed once
-(they are small: at most (1/min_support)^2 per run) because the graph steps
+(they are small: at most (mean basket size / min_support)^2 per run) because the graph steps
 read them several times and community detection iterates.
 """
 

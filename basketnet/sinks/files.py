@@ -3,7 +3,7 @@
 Writers create new folders and fail rather than replace an existing one.
 Each run's rows are gathered into one task before writing so that every run
 folder holds a single file; a run's table is bounded by its thresholds (at
-most (1/min_support)^2 rules), not by the input size.
+most (mean basket size / min_support)^2 rules), not by the input size.
 """
 
 from __future__ import annotations
