@@ -46,6 +46,10 @@ def _byte_classes() -> np.ndarray:
 BYTE_CLASS = _byte_classes()
 
 
+# Per line: shares of six kinds of characters and of two kinds of words, and two lengths.
+LINE_FEATURES = 10
+
+
 class Lines(NamedTuple):
     """Features of lines, their lengths in characters, and how many each document has."""
 
@@ -79,20 +83,24 @@ def lines_of(chunk: Chunk, rolling: Rolling) -> Lines:
     at = line[words.starts]
     n_words = np.bincount(at, minlength=n)
     again = np.bincount(at, said_again, minlength=n)
+    # Symbols that stand alone, such as the separators of a list of links.
+    alone = (words.ends - words.starts == 1) & (BYTE_CLASS[chunk.data[words.starts]] == SYMBOL)
+    separators = np.bincount(at, alone, minlength=n)
     own = np.column_stack(
         [
             *(5 * kinds[:, k] / np.maximum(size, 1) for k in range(CAPITAL, CONTINUED)),
             5 * again / np.maximum(n_words, 1),
+            5 * separators / np.maximum(n_words, 1),
             np.log1p(size) / 5,
             np.minimum(size / np.maximum(n_words, 1), 30) / 10,
         ]
     )
+    # A neighbour that is missing counts as one like the line itself.
     first = np.zeros(n, bool)
     first[np.cumsum(per_doc) - per_doc] = True
-    before, after = np.zeros_like(own), np.zeros_like(own)
-    before[1:], after[:-1] = own[:-1], own[1:]
-    before[first] = 0
-    after[np.append(first[1:], True)] = 0
+    last = np.append(first[1:], True)
+    before, after = own.copy(), own.copy()
+    before[~first], after[~last] = own[np.flatnonzero(~first) - 1], own[np.flatnonzero(~last) + 1]
     return Lines(np.column_stack([np.ones(n), own, before, after]), size, per_doc)
 
 
@@ -169,7 +177,7 @@ def train(docs: DataFrame, labels: DataFrame, max_per_label: int = 3000) -> Mode
 
     sample = texts.select("text", F.col("quality").cast("int")).mapInArrow(measure, "quality int, features array<double>")
     sample = sample.toArrow()
-    width = 1 + 3 * 9
+    width = 1 + 3 * LINE_FEATURES
     features = np.concatenate([np.zeros(0), *(x.values.to_numpy() for x in sample["features"])]).reshape(-1, width)
     per_doc = np.array([len(x.values) // width for x in sample["features"]], dtype=int)
     return fit(features, per_doc, sample["quality"].to_numpy())
