@@ -77,7 +77,7 @@ def term_hits(documents: DataFrame, terms: DataFrame) -> DataFrame:
     longest = terms.select(F.max(F.size(F.split("key", " "))).alias("n")).first()["n"] or 1
     tokenized = spread(documents).select("doc_id", tokens("text").alias("_tokens"))
     grams = tokenized.select("doc_id", F.explode(ngrams(F.col("_tokens"), int(longest))).alias("key"))
-    hits = grams.join(F.broadcast(terms), on="key")
+    hits = grams.join(terms, on="key")
     return hits.select("doc_id", "kind", "owner").distinct()
 
 
