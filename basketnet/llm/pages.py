@@ -80,6 +80,7 @@ class Page:
         self.aside.append(bool(stack) and stack[-1][1])
 
     def _tag(self, name: str, closing: bool, attributes: str, stack: list[tuple[str, bool]]) -> None:
+        first_main = name in MAIN and not self.marked
         self.marked |= name in MAIN
         if name in BLOCKS:
             self.blocks.append([])
@@ -97,7 +98,8 @@ class Page:
             above = bool(stack) and stack[-1][1]
             in_main = any(n in MAIN for n, _ in stack)
             aside = name in ASIDE or name == "header" and not in_main or bool(attributes and ASIDE_NAME.search(attributes))
-            stack.append((name, name not in MAIN and (above or aside)))
+            # The first main element is never an aside, whatever holds it; later ones may be comments or teasers.
+            stack.append((name, not first_main and (above or aside)))
         self._add(name if name in BLOCKS or name in INLINE else "other", 0, stack)
 
 
@@ -154,11 +156,17 @@ def extract(source: str, weights: Mapping[str, float]) -> str:
     """The main text of one page: its blocks in order, one per line.
 
     Menus, notices and other asides are taken out before the scan, so that one
-    in the middle of an article does not split it.  Blocks stay whole.
+    in the middle of an article does not split it.  Blocks stay whole.  On a
+    page that marks its main text, every word in there outweighs all tags, and
+    the rest of the page is an aside.
     """
     page = Page(source)
     tokens = [token for token, aside in zip(page.tokens, page.aside) if not aside]
-    scores = [weights.get(name, 1.0) * words if words else min(weights.get(name, -0.1), 0) for name, words, _ in tokens]
+    marked = [token for token, aside, label in zip(page.tokens, page.aside, page.labels) if label and not aside]
+    if any(words for _, words, _ in marked):
+        tokens, scores = marked, [words or -1 / len(marked) for _, words, _ in marked]
+    else:
+        scores = [weights.get(name, 1.0) * words if words else min(weights.get(name, -0.1), 0) for name, words, _ in tokens]
     first, last = best_region(scores)
     kept = dict.fromkeys(block for _, words, block in tokens[first:last] if words)
     lines = (" ".join(html.unescape("".join(page.blocks[block])).split()) for block in kept)

@@ -44,6 +44,20 @@ def test_main_text_of_pages(spark):
     assert pages.extract_pages(rows.limit(0)).count() == 0
 
 
+def test_marked_main_text_is_kept_whole():
+    # Made-up pages.
+    tags = "<div>" * 40 + "</div>" * 40
+    article = f"<article><ul><li><a>first link</a></li><li>item</li></ul>{tags}<p>one &amp; two</p><pre>a\n b</pre></article>"
+    comment = "<section class='comments'><article><p>a reader's long comment about all of this</p></article></section>"
+    around = "<nav><p>many words of a long menu</p></nav>%s<div>many words that follow the article</div>"
+    weights = {"word in a": -4.0, "word in li": -4.0, "word in p": 4.0}
+    expected = "first link\nitem\none & two\na b"
+    assert pages.extract(around % article, weights) == expected
+    assert pages.extract(around % article + comment, weights) == expected
+    assert pages.extract(around % article.replace("</article>", comment + "</article>"), weights) == expected
+    assert pages.extract(around % "<main> </main>", weights) == "many words that follow the article"
+
+
 def test_best_region_equals_brute_force():
     rng = random.Random(1)
     for _ in range(300):
