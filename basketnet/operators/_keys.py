@@ -1,23 +1,33 @@
-"""Helpers for attaching per-run values to rows that carry the run keys."""
+"""Helpers for joining small tables, such as per-run values, onto large ones."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+
+def sized(table: DataFrame) -> DataFrame:
+    """Cache a table that is small in most runs.
+
+    Spark then knows its true size: it broadcasts a small one, and shuffles one
+    that has outgrown the broadcast threshold.
+    """
+    table = table.persist()
+    table.count()
+    return table
 
 
 def attach_per_run(rows: DataFrame, per_run: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Join a small table with one row per run onto rows carrying the run keys.
+    """Join a table with one row per run onto rows carrying the run keys.
 
     ``per_run`` has one row per value of ``by`` (for example the basket total N
-    of each cohort), so it is as small as the number of runs and is broadcast.
-    Without run keys it holds exactly one row, whose values are attached as
-    scalar subqueries (computed once, no join).
+    of each cohort), so a few cohorts are broadcast, while a million export
+    files meet their rows in a shuffled join.  Without run keys it holds exactly
+    one row, whose values are attached as scalar subqueries (computed once, no join).
     """
     if by:
-        return rows.join(F.broadcast(per_run), on=list(by), how="inner")
+        return rows.join(sized(per_run), on=list(by), how="inner")
     out = rows
     for c in per_run.columns:
         out = out.withColumn(c, per_run.select(c).scalar())

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from basketnet.functions.items import strip_spaces, usable
 from basketnet.functions.metrics import min_count
-from basketnet.operators._keys import attach_per_run
+from basketnet.operators._keys import attach_per_run, sized
 
 
 def normalize_items(lines: DataFrame, col: str = "drug_name", out: str = "item") -> DataFrame:
@@ -118,7 +118,7 @@ def basket_bitmaps(baskets: DataFrame, dictionary: DataFrame, by: Sequence[str]
         F.map_from_entries(F.collect_list(F.struct("item", "item_id"))).alias("_ids")
     )
     joined = (
-        baskets.join(F.broadcast(lookup), on=list(by), how="left") if by else attach_per_run(baskets, lookup, by)
+        baskets.join(sized(lookup), on=list(by), how="left") if by else attach_per_run(baskets, lookup, by)
     )
     ids = F.array_sort(
         F.filter(

@@ -9,16 +9,11 @@ merged community keeps the smaller id.
 
 Merges never cross connected components, and a merge in one component leaves
 every gain in another unchanged (m is the run's total), so running the merges
-component by component gives exactly the global result.  Two methods:
+component by component gives exactly the global result.
 
-* ``exact``: connected components by DataFrame label propagation, then the
-  merge loop for each (run, component) in ``applyInPandas``.  One component
-  must fit one task.
-* ``rounds``: pure DataFrame rounds of mutual best-neighbour merges.  Every
-  round raises modularity; the result can differ from the exact order.
-
-``auto`` uses ``exact`` for components up to ``max_exact_edges`` edges and
-``rounds`` for larger ones.
+``detect_communities`` follows this order exactly, at every size.
+``community_rounds`` is an approximation for graphs of any size: DataFrame
+rounds of mutual best-neighbour merges, each of which raises modularity.
 """
 
 from __future__ import annotations

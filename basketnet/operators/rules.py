@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketnet.functions import metrics
-from basketnet.operators._keys import attach_per_run
+from basketnet.operators._keys import attach_per_run, sized
 from basketnet.operators.baskets import basket_totals, item_frequencies
 
 RULE_COLUMNS = [
@@ -30,8 +30,8 @@ SUPPORT_BASES = ("pair", "antecedent")
 def restrict_items(baskets: DataFrame, keep: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Drop from each basket the items not listed in ``keep`` (run keys, item).
 
-    The kept items of a run travel as one broadcast array, so ``keep`` must be
-    bounded, as frequent-item lists are (at most mean basket size / min_support per run).
+    The kept items of a run travel as one array, so ``keep`` must be bounded
+    within a run, as frequent-item lists are (at most mean basket size / min_support per run).
     ``array_intersect`` keeps the order of the basket, which stays sorted.
     """
     allowed = keep.groupBy(*by).agg(F.collect_set("item").alias("_keep"))
@@ -59,8 +59,8 @@ def attach_item_counts(
     """Turn unordered pair counts into both rule directions with f(lhs), f(rhs) and N.
 
     ``freqs`` is the item-frequency table (run keys, item, count, n_transactions).
-    With ``small_dictionary`` it is known to hold only candidate items and is
-    broadcast; otherwise the optimizer picks the join from its size.
+    With ``small_dictionary`` it holds only candidate items, and its size is
+    measured first so that it can be broadcast.
     """
     both = pairs.select(
         *by,
@@ -75,7 +75,7 @@ def attach_item_counts(
     lhs = freqs.select(*by, F.col("item").alias("lhs"), F.col("count").alias("lhs_count"), "n_transactions")
     rhs = freqs.select(*by, F.col("item").alias("rhs"), F.col("count").alias("rhs_count"))
     if small_dictionary:
-        lhs, rhs = F.broadcast(lhs), F.broadcast(rhs)
+        lhs, rhs = sized(lhs), sized(rhs)
     return both.join(lhs, on=[*by, "lhs"]).join(rhs, on=[*by, "rhs"])
 
 

@@ -30,6 +30,9 @@ _CSV = {
     "header": "true", "quote": '"', "escape": '"', "nullValue": "",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "multiLine": "true",
 }
+# Null is written as nothing and the empty string as "".  Reading takes a mark that no field holds for null,
+# as it could not tell the two apart otherwise.
+READ_CSV = _CSV | {"nullValue": "\x01"}
 
 RULE_SCHEMA = T.StructType(
     [
@@ -67,7 +70,7 @@ def write_rules(rules: DataFrame, path: str, by: Sequence[str] = ()) -> None:
 
 def read_rules(spark: SparkSession, path: str) -> DataFrame:
     """Read rule files written by ``write_rules`` back with their types (run keys from folder names)."""
-    return spark.read.options(sep="\t", **_CSV).schema(RULE_SCHEMA).csv(path)
+    return spark.read.options(sep="\t", **READ_CSV).schema(RULE_SCHEMA).csv(path)
 
 
 def write_edges(edges: DataFrame, path: str, by: Sequence[str] = ()) -> None:
@@ -76,7 +79,7 @@ def write_edges(edges: DataFrame, path: str, by: Sequence[str] = ()) -> None:
 
 
 def read_edges(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.options(sep=" ", **_CSV).schema(EDGE_SCHEMA).csv(path)
+    return spark.read.options(sep=" ", **READ_CSV).schema(EDGE_SCHEMA).csv(path)
 
 
 def write_nodes(nodes: DataFrame, path: str, by: Sequence[str] = ()) -> None:
@@ -86,7 +89,7 @@ def write_nodes(nodes: DataFrame, path: str, by: Sequence[str] = ()) -> None:
 
 def read_nodes(spark: SparkSession, path: str) -> DataFrame:
     """Read node files written by ``write_nodes`` back as text columns."""
-    return spark.read.options(sep="\t", **_CSV).csv(path)
+    return spark.read.options(sep="\t", **READ_CSV).csv(path)
 
 
 def network_documents(

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketnet.functions.items import strip_spaces, usable
+from basketnet.operators._keys import sized
 
 DELIMITER = r" +|,|\t"
 HEADER_FIELD = "rx_no"
@@ -64,7 +65,7 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     blocks = raw.groupBy("_file", "_block").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    numbered = raw.join(F.broadcast(offsets), ["_file", "_block"])
+    numbered = raw.join(sized(offsets), ["_file", "_block"])
     line_no = (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("long")
     return numbered.select("file_name", line_no.alias("line_no"), "line")
 
@@ -84,17 +85,21 @@ def usable_transactions(lines: DataFrame, item_index: int = 4) -> DataFrame:
 
 
 def export_quality(lines: DataFrame, item_index: int = 4) -> DataFrame:
-    """Per file: line count, one count per class, transactions and repeated usable lines."""
-    classified = classify_export_lines(lines, item_index)
+    """Per file: line count, one count per class, transactions and repeated usable lines.
+
+    Equal lines of a file are counted together first, so each line is parsed
+    and shuffled once.
+    """
+    distinct = lines.groupBy("file_name", "line").agg(F.count(F.lit(1)).alias("_n"))
+    classified = classify_export_lines(distinct, item_index)
     is_usable = F.col("line_class") == "usable"
-    counts = [F.count(F.when(F.col("line_class") == c, 1)).cast("long").alias(f"n_{c}") for c in LINE_CLASSES]
-    out = classified.groupBy("file_name").agg(
-        F.count(F.lit(1)).cast("long").alias("n_lines"),
+    counts = [F.sum(F.when(F.col("line_class") == c, F.col("_n")).otherwise(0)).alias(f"n_{c}") for c in LINE_CLASSES]
+    return classified.groupBy("file_name").agg(
+        F.sum("_n").alias("n_lines"),
         *counts,
-        F.count_distinct(F.when(is_usable, F.col("txn_id"))).cast("long").alias("n_transactions"),
-        F.count_distinct(F.when(is_usable, F.col("line"))).cast("long").alias("_distinct_usable"),
+        F.count_distinct(F.when(is_usable, F.col("txn_id"))).alias("n_transactions"),
+        F.sum(F.when(is_usable, F.col("_n") - 1).otherwise(0)).alias("n_repeated"),
     )
-    return out.withColumn("n_repeated", F.col("n_usable") - F.col("_distinct_usable")).drop("_distinct_usable")
 
 
 def quarantined_lines(lines: DataFrame, item_index: int = 4) -> DataFrame:

@@ -108,7 +108,8 @@ def test_rule_file_round_trip_with_awkward_labels(spark, scratch_dir):
 
 
 def test_edge_file_round_trip(spark, scratch_dir):
-    rows = [(1, 2, "白 根", "b", 3, 1.5, 2.25), (2, 1, "b", "白 根", 3, 1.5, 2.25)]
+    # made-up labels, among them an empty and a missing one
+    rows = [(1, 2, "白 根", "b", 3, 1.5, 2.25), (2, 1, "b", "白 根", 3, 1.5, 2.25), (3, 4, "", None, 3, None, 2.25)]
     edges = spark.createDataFrame(rows, W.EDGE_SCHEMA)
     path = os.path.join(scratch_dir, "edges")
     W.write_edges(edges, path)

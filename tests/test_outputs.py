@@ -63,7 +63,7 @@ def test_cohort_network_files_agree(spark, scratch_dir):
     out = run_folder(scratch_dir)
     net = standard.cohort_network(spark, src)
     want = {(r["cohort"], r["lhs"], r["rhs"]) for r in net.rules.collect()}
-    stored = spark.read.options(sep="\t", **W._CSV).schema(W.RULE_SCHEMA).csv(os.path.join(out, "rules"))
+    stored = spark.read.options(sep="\t", **W.READ_CSV).schema(W.RULE_SCHEMA).csv(os.path.join(out, "rules"))
     assert {(r["cohort"], r["lhs"], r["rhs"]) for r in stored.collect()} == want
     counts = collections.Counter(c for c, _, _ in want)
     assert {r["cohort"]: r["n_rules"] for r in nodes} == counts
