@@ -5,6 +5,11 @@ there and how rare it is in the corpus.  Two documents draw the same sample as
 often as their weighted Jaccard similarity says.  Bands of samples bring likely
 pairs into the same bucket, and the exact similarity decides which are linked.
 
+Weights find copies that differ in common phrases, but set apart the copies of a
+widespread text, as every changed word in them is rare.  So there are also bands
+of samples in which all shingles count the same, and two documents are linked if
+they are similar with weights or without.
+
 Equal texts are one document here.  A document of which more than a fifth stands
 nowhere else has no near-duplicate and leaves its buckets.  The others are
 compared with a leader, not all with all.  Only what the leaders do not join is
@@ -44,6 +49,12 @@ class Reader:
     def __init__(self):
         self.letters, self.words = Rolling(BYTE_BASE), Rolling(WORD_BASE)
 
+    def text_hashes(self, chunk: Chunk) -> np.ndarray:
+        """A hash of all words of each document."""
+        words = words_of(chunk, self.letters)
+        first = np.searchsorted(words.docs, np.arange(len(chunk.offsets)))
+        return self.words.spans(self.words.sums(words.hashes), first[:-1], first[1:])
+
     def bags(self, chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Document, shingle and count, sorted by document and shingle; and a hash of all words of each document.
 
@@ -69,8 +80,25 @@ def place_of(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(SHINGLE_BITS - PLACE_BITS)).astype(np.int64)
 
 
+def without_copies(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the first document of each text."""
+
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = Reader()
+        for batch in batches:
+            whole = [np.zeros(0, np.uint64)] + [reader.text_hashes(chunk) for chunk in text_chunks(batch.column(1))]
+            whole = pa.array(np.concatenate(whole).view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column(0), whole], ["doc_id", "text_hash"])
+
+    docs = docs.select("doc_id", "text")
+    rows = stored(docs.mapInArrow(hashes, "doc_id long, text_hash long"))
+    firsts = rows.groupBy("text_hash").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    copies = rows.join(firsts.where("first_id < last_id"), "text_hash").where("doc_id > first_id")
+    return docs.join(stored(copies.select("doc_id")), "doc_id", "left_anti")
+
+
 def rarity(docs: DataFrame) -> np.ndarray:
-    """The weight of each place of the shingle table, from the share of all documents that have a shingle there."""
+    """The weight of each place of the shingle table, from the share of all distinct texts that have a shingle there."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, table, n = Reader(), np.zeros(1 << PLACE_BITS, np.int64), 0
@@ -93,7 +121,7 @@ def rarity(docs: DataFrame) -> np.ndarray:
 
     fields = pa.schema([("slice", pa.int32()), ("docs", pa.int64()), ("counts", pa.binary())])
     schema = "slice int, docs long, counts binary"
-    counts = docs.select("text").mapInArrow(count, schema).withColumn("part", F.spark_partition_id() % 64)
+    counts = without_copies(docs).select("text").mapInArrow(count, schema).withColumn("part", F.spark_partition_id() % 64)
     counts = counts.groupBy("slice", "part").applyInArrow(add, schema).groupBy("slice").applyInArrow(add, schema)
     # 64 slices of fixed size, however many documents there are.
     rows = sorted(counts.collect())
@@ -111,22 +139,23 @@ def _draw_tables() -> tuple[np.ndarray, ...]:
 
 
 def band_keys(docs: np.ndarray, shingles: np.ndarray, weights: np.ndarray, n_docs: int, tables) -> np.ndarray:
-    """One key per document and band, from samples of its weighted shingles.
+    """One key per document and band, from samples of its shingles: first the bands with weights, then those without.
 
-    For each sample a shingle's weight is rounded down to a random grid, and
-    the shingle with the smallest resulting time is drawn together with its
-    grid point.  Documents without shingles get zeros.
+    For each sample with weights a shingle's weight is rounded down to a random
+    grid, and the shingle with the smallest resulting time is drawn together
+    with its grid point.  Without weights the smallest hash is drawn.  Documents
+    without shingles get zeros.
     """
     step, shift, log_time = tables
-    keys = np.zeros((n_docs, BANDS), np.uint64)
+    keys = np.zeros((n_docs, 2 * BANDS), np.uint64)
     if not len(docs):
         return keys
     first = np.flatnonzero(np.append(True, docs[1:] != docs[:-1]))
     sizes = np.diff(np.append(first, len(docs)))
     log_weight = np.log(weights).astype(np.float32)
     spread = mixed(shingles)
-    factors = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
-    for sample, factor in enumerate(factors):
+    factors = mixed(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+    for sample, factor in enumerate(factors[: BANDS * ROWS]):
         at = (spread * factor) >> np.uint64(48)
         r, b = step[at], shift[at]
         grid = np.floor(log_weight / r + b)
@@ -136,6 +165,10 @@ def band_keys(docs: np.ndarray, shingles: np.ndarray, weights: np.ndarray, n_doc
         drawn = mixed(spread[winners] + grid[winners].astype(np.int64).view(np.uint64) * np.uint64(WORD_BASE))
         band = sample // ROWS
         keys[docs[first], band] = mixed(keys[docs[first], band] + drawn + np.uint64(sample + 1))
+    for sample, factor in enumerate(factors[BANDS * ROWS :], BANDS * ROWS):
+        drawn = mixed(np.minimum.reduceat(spread * factor, first))
+        band = sample // ROWS
+        keys[docs[first], band] = mixed(keys[docs[first], band] + drawn + np.uint64(sample + 1))
     return keys
 
 
@@ -145,7 +178,7 @@ def sketches(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, tables = Reader(), _draw_tables()
         for batch in batches:
-            whole, bands = [np.zeros(0, np.uint64)], [np.zeros((0, BANDS), np.uint64)]
+            whole, bands = [np.zeros(0, np.uint64)], [np.zeros((0, 2 * BANDS), np.uint64)]
             for chunk in text_chunks(batch.column(1)):
                 owners, shingles, counts, hashes = reader.bags(chunk)
                 bands.append(band_keys(owners, shingles, counts * weights[place_of(shingles)], len(hashes), tables))
@@ -155,7 +188,7 @@ def sketches(docs: DataFrame, weights: np.ndarray) -> DataFrame:
                 [
                     batch.column(0),
                     pa.array(np.concatenate(whole).view(np.int64)),
-                    pa.ListArray.from_arrays(np.arange(0, len(bands) + 1, BANDS, dtype=np.int32), bands),
+                    pa.ListArray.from_arrays(np.arange(0, len(bands) + 1, 2 * BANDS, dtype=np.int32), bands),
                 ],
                 ["doc_id", "text_hash", "bands"],
             )
@@ -164,7 +197,7 @@ def sketches(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
 
 def similar(pairs: DataFrame, texts: DataFrame, weights: np.ndarray) -> DataFrame:
-    """The pairs ``u``, ``v`` whose texts have a weighted Jaccard similarity of at least 0.8."""
+    """The pairs ``u``, ``v`` whose texts have a Jaccard similarity of at least 0.8, with weights or without."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader()
@@ -184,9 +217,11 @@ def similar(pairs: DataFrame, texts: DataFrame, weights: np.ndarray) -> DataFram
                 n = batch.num_rows
                 (a_keys, a_sizes, a_rows), (b_keys, b_sizes, b_rows) = bags(batch.column(2)), bags(batch.column(3))
                 _, a, b = np.intersect1d(a_keys, b_keys, assume_unique=True, return_indices=True)
-                shared = np.bincount(a_rows[a], np.minimum(a_sizes[a], b_sizes[b]), minlength=n)
-                total = np.bincount(a_rows, a_sizes, minlength=n) + np.bincount(b_rows, b_sizes, minlength=n)
-                linked = shared >= SIMILARITY * (total - shared) - 1e-9
+                linked = np.zeros(n, bool)
+                for a_of, b_of in ((a_sizes, b_sizes), (np.ones(len(a_rows)), np.ones(len(b_rows)))):
+                    shared = np.bincount(a_rows[a], np.minimum(a_of[a], b_of[b]), minlength=n)
+                    total = np.bincount(a_rows, a_of, minlength=n) + np.bincount(b_rows, b_of, minlength=n)
+                    linked |= shared >= SIMILARITY * (total - shared) - 1e-9
                 yield batch.select([0, 1]).filter(pa.array(linked))
 
     texts = texts.select("doc_id", "text")
@@ -195,7 +230,10 @@ def similar(pairs: DataFrame, texts: DataFrame, weights: np.ndarray) -> DataFram
 
 
 def shared_weight(texts: DataFrame, weights: np.ndarray) -> DataFrame:
-    """For each document, the weight of its shingles that only it has (``own``) and of the others (``shared``)."""
+    """For each document, the weight of its shingles that only it has (``own``) and of the others (``shared``).
+
+    ``n_own`` and ``n_shared`` are the numbers of these shingles.
+    """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader()
@@ -209,25 +247,40 @@ def shared_weight(texts: DataFrame, weights: np.ndarray) -> DataFrame:
     rows = texts.select("doc_id", "text").mapInArrow(spread, "shingle long, doc_id long, weight double")
     single = (
         rows.groupBy("shingle")
-        .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"), F.sum("weight").alias("own"))
+        .agg(
+            F.min("doc_id").alias("doc_id"),
+            F.max("doc_id").alias("last"),
+            F.sum("weight").alias("own"),
+            F.count(F.lit(1)).alias("n_own"),
+        )
         .where(F.col("doc_id") == F.col("last"))
         .groupBy("doc_id")
-        .agg(F.sum("own").alias("own"))
+        .agg(F.sum("own").alias("own"), F.sum("n_own").alias("n_own"))
+    )
+    total = rows.groupBy("doc_id").agg(F.sum("weight").alias("total"), F.count(F.lit(1)).alias("n_total"))
+    own, n_own = F.coalesce("own", F.lit(0.0)), F.coalesce("n_own", F.lit(0))
+    return total.join(single, "doc_id", "left").select(
+        "doc_id",
+        own.alias("own"),
+        (F.col("total") - own).alias("shared"),
+        n_own.alias("n_own"),
+        (F.col("n_total") - n_own).alias("n_shared"),
     )
-    total = rows.groupBy("doc_id").agg(F.sum("weight").alias("total"))
-    own = F.coalesce("own", F.lit(0.0))
-    return total.join(single, "doc_id", "left").select("doc_id", own.alias("own"), (F.col("total") - own).alias("shared"))
 
 
 def _can_link(a: str, b: str) -> Column:
     """Whether two documents could be similar enough, going by what no other document shares with them.
 
     They have at most the smaller shared weight in common, and together at
-    least the larger one and all that is their own.
+    least the larger one and all that is their own.  The same holds for numbers.
     """
-    common = F.least(f"{a}.shared", f"{b}.shared")
-    union = F.greatest(f"{a}.shared", f"{b}.shared") + F.col(f"{a}.own") + F.col(f"{b}.own")
-    return common >= union * F.lit(SIMILARITY - 1e-6)
+
+    def within(own: str, shared: str) -> Column:
+        common = F.least(f"{a}.{shared}", f"{b}.{shared}")
+        union = F.greatest(f"{a}.{shared}", f"{b}.{shared}") + F.col(f"{a}.{own}") + F.col(f"{b}.{own}")
+        return common >= union * F.lit(SIMILARITY - 1e-6)
+
+    return within("own", "shared") | within("n_own", "n_shared")
 
 
 def _joined(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -252,7 +305,9 @@ def near_links(docs: DataFrame, bags: DataFrame, weights: np.ndarray) -> DataFra
     members = _still_open(members)
     texts = stored(docs.select("doc_id", "text").join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
     shares = stored(shared_weight(texts, weights))
-    shares = shares.where(F.col("shared") >= (SIMILARITY - 1e-6) * (F.col("shared") + F.col("own")))
+    enough = F.col("shared") >= (SIMILARITY - 1e-6) * (F.col("shared") + F.col("own"))
+    enough |= F.col("n_shared") >= (SIMILARITY - 1e-6) * (F.col("n_shared") + F.col("n_own"))
+    shares = shares.where(enough)
     members = _still_open(members.join(shares, "doc_id"))
     links = members.select(F.col("doc_id").alias("u"), F.col("doc_id").alias("v")).limit(0)
     for turn in range(LEADER_ROUNDS):
@@ -261,7 +316,7 @@ def near_links(docs: DataFrame, bags: DataFrame, weights: np.ndarray) -> DataFra
         # A member with little of its own leads, as it is the most like the others; another one each time.
         chance = F.pmod(F.xxhash64(F.lit(turn), "doc_id"), F.lit(1000)) if turn else F.lit(1)
         rank = (F.col("own") / F.col("shared") + 0.01) * chance
-        member = F.struct(rank.alias("rank"), "doc_id", "class", "own", "shared")
+        member = F.struct(rank.alias("rank"), "doc_id", "class", "own", "shared", "n_own", "n_shared")
         leaders = members.groupBy("bucket").agg(F.min(member).alias("leader")).select("bucket", "leader.*")
         pairs = members.alias("m").join(leaders.alias("l"), "bucket").where(F.col("m.class") != F.col("l.class"))
         pairs = pairs.where(_can_link("m", "l")).select(F.col("m.doc_id").alias("u"), F.col("l.doc_id").alias("v"))

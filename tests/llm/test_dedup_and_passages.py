@@ -78,10 +78,12 @@ def brute_force_classes(texts, weights):
             i = parent[i]
         return i
 
+    own = {i: (texts[i] or "").encode().split() for i in ids}
+    sets = {i: {tuple(w[k : k + 5]) for k in range(max(len(w) - 4, 1))} if w else set() for i, w in own.items()}
     for a, b in itertools.combinations(sorted(ids), 2):
         shared = sum(min(n, bags[b].get(s, 0)) for s, n in bags[a].items())
         total = sum(bags[a].values()) + sum(bags[b].values()) - shared
-        if shared >= 0.8 * total:
+        if shared >= 0.8 * total or len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
             x, y = sorted((root(a), root(b)))
             parent[y] = x
     return {i: root(i) for i in ids}
@@ -105,6 +107,29 @@ def test_near_duplicates_equal_brute_force(spark):
     assert all(r["class_size"] == list(want.values()).count(want[i]) for i, r in got.items())
 
 
+@pytest.mark.parametrize("exact", [True, False])
+def test_near_copies_of_a_widespread_text(spark, exact):
+    # A third of the rows hold one text, as it is or with a word changed in each; some others have two words changed.
+    base = words(100, 11)
+
+    def changed(i, *places):
+        return " ".join(f"x{i}" if k in places else w for k, w in enumerate(base))
+
+    texts = {i: changed(i, *([] if exact else [i % 100])) for i in range(100)} | {0: " ".join(base)}
+    texts |= {100 + i: changed(100 + i, 20 + i, 60 + i) for i in range(10)}
+    texts |= {200 + i: " ".join(words(100, 200 + i)) for i in range(190)}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    got = {r["doc_id"]: r["class_id"] for r in near_dedup.near_duplicates(rows).collect()}
+    assert got == {i: 0 if i < 200 else i for i in texts}
+
+
+def test_rarity_counts_each_text_once(spark):
+    texts = [" ".join(words(50, i)) for i in range(20)]
+    once = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    copies = spark.createDataFrame([(100 + i, texts[3].replace(" ", "\n")) for i in range(50)], once.schema)
+    assert (near_dedup.rarity(once.unionByName(copies)) == near_dedup.rarity(once)).all()
+
+
 @pytest.mark.parametrize("rows", [no_documents, lambda spark: documents(spark).where("doc_id in (0, 1)")])
 def test_near_duplicates_without_words(spark, rows):
     assert {r["class_id"] for r in near_dedup.near_duplicates(rows(spark)).collect()} <= {0}
