@@ -3,7 +3,9 @@
 A page is read as a sequence of words and tags.  Words score by the element they
 stand in, tags always cost, and one linear scan finds the contiguous region with
 the highest sum.  Weights are learned from the pages that mark their main text
-with an ``article`` or ``main`` element, which serve as labelled examples.
+with an ``article`` or ``main`` element, which serve as labelled examples.  Such
+a mark also raises the score of the words in it, and lowers that of the others
+by how much of the page it holds: a short teaser says little about the rest.
 """
 
 from __future__ import annotations
@@ -46,6 +48,8 @@ ASIDE_NAME = re.compile(
     r"replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])",
     re.I,
 )
+# Learned weights of words lie between -4 and 4, so with this bonus every word in a marked element counts for it.
+MARK_BONUS = 5.0
 
 
 class Page:
@@ -102,6 +106,15 @@ class Page:
             stack.append((name, not first_main and (above or aside)))
         self._add(name if name in BLOCKS or name in INLINE else "other", 0, stack)
 
+    def kept(self) -> list[bool]:
+        """Whether each token stands outside all asides."""
+        return [not aside for aside in self.aside]
+
+    def marked_share(self, kept: list[bool]) -> float:
+        """The share of the kept words that stand in an article or main element."""
+        inside = sum(words for (_, words, _), label, keep in zip(self.tokens, self.labels, kept) if keep and label)
+        return inside / max(1, sum(words for (_, words, _), keep in zip(self.tokens, kept) if keep))
+
 
 def default_weights() -> dict[str, float]:
     """Weights for a corpus in which no page marks its main text."""
@@ -109,7 +122,7 @@ def default_weights() -> dict[str, float]:
 
 
 def fit_weights(pages: DataFrame) -> dict[str, float]:
-    """Learn the weights from all pages that mark their main text.
+    """Learn the weights from all pages that mark their main text, which is where the mark holds most of the words.
 
     A word's weight is the log-odds that words in such an element belong to the
     main text.  A tag's is the same log-odds, but never above a small cost.
@@ -120,7 +133,7 @@ def fit_weights(pages: DataFrame) -> dict[str, float]:
         for batch in batches:
             for source in batch.column(0):
                 page = Page(source.as_py() or "")
-                if page.marked:
+                if page.marked and page.marked_share(page.kept()) > 0.5:
                     for (feature, words, _), label in zip(page.tokens, page.labels):
                         (inside if label else outside)[feature] += words if feature.startswith("word") else 1
         names = sorted(inside.keys() | outside.keys())
@@ -156,17 +169,22 @@ def extract(source: str, weights: Mapping[str, float]) -> str:
     """The main text of one page: its blocks in order, one per line.
 
     Menus, notices and other asides are taken out before the scan, so that one
-    in the middle of an article does not split it.  Blocks stay whole.  On a
-    page that marks its main text, every word in there outweighs all tags, and
-    the rest of the page is an aside.
+    in the middle of an article does not split it.  Blocks stay whole.  In an
+    ``article`` or ``main`` element every word outweighs all tags.  Once it holds
+    half of the words, no word outside it adds to the score.
     """
     page = Page(source)
-    tokens = [token for token, aside in zip(page.tokens, page.aside) if not aside]
-    marked = [token for token, aside, label in zip(page.tokens, page.aside, page.labels) if label and not aside]
-    if any(words for _, words, _ in marked):
-        tokens, scores = marked, [words or -1 / len(marked) for _, words, _ in marked]
-    else:
-        scores = [weights.get(name, 1.0) * words if words else min(weights.get(name, -0.1), 0) for name, words, _ in tokens]
+    kept = page.kept()
+    malus = 2 * MARK_BONUS * page.marked_share(kept)
+    tokens, scores = [], []
+    for token, label, keep in zip(page.tokens, page.labels, kept):
+        if keep:
+            name, words, _ = token
+            tokens.append(token)
+            if words:
+                scores.append(words * (weights.get(name, 1.0) + (MARK_BONUS if label else -malus)))
+            else:
+                scores.append(-1 / len(page.tokens) if label else min(weights.get(name, -0.1), 0))
     first, last = best_region(scores)
     kept = dict.fromkeys(block for _, words, block in tokens[first:last] if words)
     lines = (" ".join(html.unescape("".join(page.blocks[block])).split()) for block in kept)

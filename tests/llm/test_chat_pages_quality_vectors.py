@@ -58,6 +58,19 @@ def test_marked_main_text_is_kept_whole():
     assert pages.extract(around % "<main> </main>", weights) == "many words that follow the article"
 
 
+def test_a_short_marked_teaser_does_not_hide_the_article(spark):
+    # Made-up pages.
+    text = "\n".join(" ".join(words(60, i)) for i in range(5))
+    body = "".join(f"<p>{line}</p>" for line in text.split("\n"))
+    teaser = f"<article><p>A short teaser</p></article><div>{body}</div>"
+    rows = [(i, "u", PAGE % ("article", "article")) for i in range(3)] + [(3, "u", teaser)]
+    for some in (rows, rows[3:]):
+        table = spark.createDataFrame(some, "page_id long, url string, html string")
+        got = {r["page_id"]: r["text"] for r in pages.extract_pages(table).collect()}
+        assert got[3] == "A short teaser\n" + text
+        assert all(got[i] == TEXT for i in got if i < 3)
+
+
 def test_best_region_equals_brute_force():
     rng = random.Random(1)
     for _ in range(300):
