@@ -50,6 +50,8 @@ ASIDE_NAME = re.compile(
 )
 # Learned weights of words lie between -4 and 4, so with this bonus every word in a marked element counts for it.
 MARK_BONUS = 5.0
+# What an element with such a name must score to stay: 250 words of the best kind.
+NAME_COST = 1000.0
 
 
 class Page:
@@ -60,8 +62,10 @@ class Page:
         self.labels: list[bool] = []  # whether a token stands in an article or main element
         self.blocks: list[list[str]] = [[]]
         self.aside: list[bool] = []
+        self.named: list[tuple[int, ...]] = []  # the elements around a token whose names mark an aside
+        self.n_named = 0
         self.marked = False
-        stack: list[tuple[str, bool]] = []
+        stack: list[tuple[str, bool, tuple[int, ...]]] = []
         for match in TOKEN.finditer(source):
             text = match[5]
             if text is not None:
@@ -72,18 +76,19 @@ class Page:
                 self._tag(match[3].lower(), bool(match[2]), match[4], stack)
 
     @staticmethod
-    def _place(stack: list[tuple[str, bool]]) -> str:
-        for name, _ in reversed(stack):
+    def _place(stack: list[tuple[str, bool, tuple[int, ...]]]) -> str:
+        for name, *_ in reversed(stack):
             if name == "a" or name in BLOCKS:
                 return name
         return "body"
 
-    def _add(self, feature: str, words: int, stack: list[tuple[str, bool]]) -> None:
+    def _add(self, feature: str, words: int, stack: list[tuple[str, bool, tuple[int, ...]]]) -> None:
         self.tokens.append((feature, words, len(self.blocks) - 1))
-        self.labels.append(any(name in MAIN for name, _ in stack))
+        self.labels.append(any(name in MAIN for name, *_ in stack))
         self.aside.append(bool(stack) and stack[-1][1])
+        self.named.append(stack[-1][2] if stack else ())
 
-    def _tag(self, name: str, closing: bool, attributes: str, stack: list[tuple[str, bool]]) -> None:
+    def _tag(self, name: str, closing: bool, attributes: str, stack: list[tuple[str, bool, tuple[int, ...]]]) -> None:
         first_main = name in MAIN and not self.marked
         self.marked |= name in MAIN
         if name in BLOCKS:
@@ -99,16 +104,31 @@ class Page:
             if name in BLOCKS:  # a new block ends an open paragraph and the inline elements in it
                 while stack and (stack[-1][0] not in BLOCKS or stack[-1][0] == "p"):
                     stack.pop()
-            above = bool(stack) and stack[-1][1]
-            in_main = any(n in MAIN for n, _ in stack)
-            aside = name in ASIDE or name == "header" and not in_main or bool(attributes and ASIDE_NAME.search(attributes))
+            above, named = stack[-1][1:] if stack else (False, ())
+            in_main = any(n in MAIN for n, *_ in stack)
+            aside = name in ASIDE or name == "header" and not in_main
+            if name not in ("html", "body") and attributes and ASIDE_NAME.search(attributes):
+                named += (self.n_named,)
+                self.n_named += 1
             # The first main element is never an aside, whatever holds it; later ones may be comments or teasers.
-            stack.append((name, not first_main and (above or aside)))
+            stack.append((name, False, ()) if first_main else (name, above or aside, named))
         self._add(name if name in BLOCKS or name in INLINE else "other", 0, stack)
 
-    def kept(self) -> list[bool]:
-        """Whether each token stands outside all asides."""
-        return [not aside for aside in self.aside]
+    def kept(self, weights: Mapping[str, float]) -> list[bool]:
+        """Whether each token stands outside all asides.
+
+        An element is an aside by its name only if it holds at most half of the
+        page's words and its text does not outweigh the name.
+        """
+        held, score, total = Counter(), Counter(), 0
+        for (feature, words, _), aside, named in zip(self.tokens, self.aside, self.named):
+            if words and not aside:
+                total += words
+                for element in named:
+                    held[element] += words
+                    score[element] += words * weights.get(feature, 1.0)
+        stay = {element for element in held if 2 * held[element] > total or score[element] > NAME_COST}
+        return [not aside and stay.issuperset(named) for aside, named in zip(self.aside, self.named)]
 
     def marked_share(self, kept: list[bool]) -> float:
         """The share of the kept words that stand in an article or main element."""
@@ -133,7 +153,7 @@ def fit_weights(pages: DataFrame) -> dict[str, float]:
         for batch in batches:
             for source in batch.column(0):
                 page = Page(source.as_py() or "")
-                if page.marked and page.marked_share(page.kept()) > 0.5:
+                if page.marked and page.marked_share(page.kept({})) > 0.5:
                     for (feature, words, _), label in zip(page.tokens, page.labels):
                         (inside if label else outside)[feature] += words if feature.startswith("word") else 1
         names = sorted(inside.keys() | outside.keys())
@@ -174,7 +194,7 @@ def extract(source: str, weights: Mapping[str, float]) -> str:
     half of the words, no word outside it adds to the score.
     """
     page = Page(source)
-    kept = page.kept()
+    kept = page.kept(weights)
     malus = 2 * MARK_BONUS * page.marked_share(kept)
     tokens, scores = [], []
     for token, label, keep in zip(page.tokens, page.labels, kept):

@@ -71,6 +71,18 @@ def test_a_short_marked_teaser_does_not_hide_the_article(spark):
         assert all(got[i] == TEXT for i in got if i < 3)
 
 
+def test_names_do_not_remove_the_main_text():
+    # Made-up pages.
+    weights = {"word in p": 4.0, "word in div": -4.0}
+    text = " ".join(words(100, 1))
+    advert = "<div class='ad'><p>buy this</p></div>"
+    assert pages.extract(f"<body class='home has-sidebar'><p>{text}</p>{advert}</body>", weights) == text
+    assert pages.extract(f"<main><article class='post category-social'><p>{text}</p></article></main>", weights) == text
+    posts = [" ".join(words(300, i)) for i in range(3)]
+    several = "".join(f"<div class='post category-social'><p>{post}</p></div>{advert}" for post in posts)
+    assert pages.extract(several, weights) == "\n".join(posts)
+
+
 def test_best_region_equals_brute_force():
     rng = random.Random(1)
     for _ in range(300):
