@@ -14,6 +14,7 @@ meet.  A task sees two tiles and returns counts and local groups, never pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -75,16 +76,17 @@ def unit_vectors(column: pa.Array, dims: int) -> tuple[np.ndarray, np.ndarray]:
     return right[good], values / np.sqrt((values * values).sum(axis=1))[:, None]
 
 
-def fit_space(vectors: DataFrame) -> Space | None:
-    """Fit the rotation on at most 10,000 vectors, drawn by hashed id."""
+def fit_spaces(vectors: DataFrame) -> list[Space]:
+    """One space for each dimension that several vectors have, fitted on at most 10,000 of them, drawn by hashed id."""
     sized = vectors.where(F.size("embedding") > 0).groupBy(F.size("embedding").alias("dims")).count()
-    usual = sized.orderBy(F.desc("count"), "dims").first()
-    if usual is None:
-        return None
-    sample = vectors.where(F.size("embedding") == usual["dims"]).orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE)
-    column = sample.select("embedding").toArrow()["embedding"].combine_chunks()
-    _, units = unit_vectors(column, usual["dims"])
-    return Space(units if len(units) else np.eye(usual["dims"]))
+    spaces = []
+    # One row per dimension, of which there are as many as embedding models.
+    for dims, _ in sized.where("count > 1").orderBy("dims").collect():
+        sample = vectors.where(F.size("embedding") == dims).orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE)
+        column = sample.select("embedding").toArrow()["embedding"].combine_chunks()
+        _, units = unit_vectors(column, dims)
+        spaces.append(Space(units if len(units) else np.eye(dims)))
+    return spaces
 
 
 def linked_groups(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> dict[int, int]:
@@ -204,18 +206,19 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
 
     Takes ``vec_id`` and ``embedding``; other columns are ignored.  Vectors are
     linked from a cosine of 0.95 on, in double precision.  Vectors that are
-    null or zero, hold null or non-finite components or have another dimension
-    than most link with nothing.  Of rows that repeat a ``vec_id``, one is
-    compared and all are returned.
+    null or zero or hold null or non-finite components link with nothing, and
+    the others only with those of their own dimension.  Of rows that repeat a
+    ``vec_id``, one is compared and all are returned.
     """
     single = vectors.select("vec_id", "embedding").dropDuplicates(["vec_id"])
-    space = fit_space(vectors)
+    spaces = fit_spaces(vectors)
     alone = vectors.select("vec_id")
-    if space is None:
+    if not spaces:
         return alone.select(
             "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept")
         )
-    found = stored(links_by_tile(single, space))
+    parts = [stored(links_by_tile(single.where(F.size("embedding") == space.dims), space)) for space in spaces]
+    found = reduce(DataFrame.unionByName, parts)
     counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     edges = found.where("vec_id != reached").select(F.col("vec_id").alias("u"), F.col("reached").alias("v")).distinct()
     groups = connected_components(edges).select(F.col("id").alias("vec_id"), F.col("component").alias("component_id"))

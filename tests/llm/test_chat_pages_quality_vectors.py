@@ -161,6 +161,14 @@ def test_vector_links_equal_brute_force(spark):
     assert vectors.near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_vectors_of_each_dimension_are_linked(spark):
+    rng = np.random.default_rng(5)
+    data = [v.tolist() for dims, n in ((16, 20), (8, 6), (1, 1)) for v in rng.normal(size=(n, dims))]
+    table = spark.createDataFrame(list(enumerate(data + data[:-1])), "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vectors.near_duplicate_vectors(table).collect()}
+    assert got == {i: (0, i) if i == 26 else (1, i % 27) for i in range(53)}
+
+
 def test_vector_tiles_of_any_size_give_the_same_links(spark, monkeypatch):
     rng = np.random.default_rng(4)
     data = (rng.normal(size=(1, 8)) + rng.normal(size=(300, 8)) * 0.3).tolist()
