@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketnet.llm import chat, exact_dedup, mixing, near_dedup, packing, pages, passages, quality, sharding, vectors
+from basketnet.llm import (
+    chat,
+    collocations,
+    exact_dedup,
+    mixing,
+    near_dedup,
+    packing,
+    pages,
+    passages,
+    quality,
+    sharding,
+    vectors,
+)
 from basketnet.llm.tables import read_table
 
 # English has four parts in the mix and every other language one; long and short
@@ -70,3 +82,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document."""
     return quality.score_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return collocations.top_collocations(read_table(spark, data_dir, "documents"))

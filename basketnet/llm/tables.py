@@ -28,6 +28,20 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_hot(rows: DataFrame, values: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` with a table that has one row per ``key``, where a few keys may hold most of the rows.
+
+    Keys with more than a thousandth of the rows are fewer than 1,000.  Their
+    values are broadcast, so that their rows need not meet in one task.
+    ``how`` is inner or left.  Both tables are read twice.
+    """
+    total = rows.count()
+    hot = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") * 1000 > total).select(key)
+    hot = F.broadcast(stored(values.join(F.broadcast(hot), key, "left_semi")))
+    others = rows.join(hot.select(key), key, "left_anti").join(values, key, how)
+    return rows.join(hot, key).unionByName(others)
+
+
 def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add gapless numbers from 0 within each group ``by``, without gathering a group in one task.
 

@@ -84,9 +84,9 @@ BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(BYTE_BASE))
 IS_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
 
-def words_of(chunk: Chunk, rolling: Rolling) -> Words:
-    """All words of a chunk; words are what stands between ASCII white space."""
-    inside = ~IS_SPACE[chunk.data]
+def words_of(chunk: Chunk, rolling: Rolling, separators: np.ndarray = IS_SPACE) -> Words:
+    """All words of a chunk; words are what stands between ``separators``, by default ASCII white space."""
+    inside = ~separators[chunk.data]
     after, before = np.zeros_like(inside), np.zeros_like(inside)
     after[1:], before[:-1] = inside[:-1], inside[1:]
     filled = chunk.offsets[:-1] < chunk.offsets[1:]
