@@ -34,7 +34,7 @@ FIRST_SCORE = 10_000_000
 MARK_BITS = 24
 BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 SEPARATORS = BREAKS | np.isin(np.arange(256), list(b" \t"))
-FLUSH = 1 << 22
+FLUSH = 1 << 20
 
 
 class Reader:

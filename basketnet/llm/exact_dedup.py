@@ -29,23 +29,29 @@ def mark_duplicates(docs: DataFrame, salts: int = 16) -> DataFrame:
     the smallest.  An empty table gives an empty result.
     """
     texts = docs.select("doc_id", normalized(F.col("text")).alias("text"))
-    texts = texts.withColumn("text_sha256", F.sha2("text", 256))
-    salted = (
-        texts.withColumn("salt", F.pmod(F.spark_partition_id(), F.lit(salts)))
-        .groupBy("text_sha256", "salt", "text")
-        .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("size"))
+    salt = F.pmod(F.xxhash64("doc_id"), F.lit(salts)).cast("int").alias("salt")
+    texts = texts.select("doc_id", "text", F.sha2("text", 256).alias("text_sha256"), salt)
+    salted = texts.groupBy("text_sha256", "salt", "text").agg(
+        F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("size")
+    )
+    merged = salted.groupBy("text_sha256", "text").agg(
+        F.min("keep_id").alias("keep_id"), F.sum("size").alias("size"), F.collect_set("salt").alias("salts")
     )
-    merged = salted.groupBy("text_sha256", "text").agg(F.min("keep_id").alias("keep_id"), F.sum("size").alias("size"))
     winners = merged.groupBy("text_sha256").agg(
-        F.min("keep_id").alias("keep_id"), F.sum("size").alias("group_size"), F.count(F.lit(1)).alias("texts")
+        F.min("keep_id").alias("keep_id"),
+        F.sum("size").alias("group_size"),
+        F.count(F.lit(1)).alias("texts"),
+        F.first("salts").alias("salts"),
     )
+    winners = winners.withColumn("salt", F.explode("salts"))
     # The answer travels back by digest, which is only right while each digest stands for one text.
     one_text = F.when(F.col("texts") == 1, F.col("keep_id")).otherwise(
         F.raise_error(F.lit("two different texts share a SHA-256 digest")).cast("long")
     )
+    # It goes to each salt of a digest, so that the copies of a widespread text need not meet in one task.
     return (
-        texts.select("doc_id", "text_sha256")
-        .join(winners.select("text_sha256", one_text.alias("keep_id"), "group_size"), "text_sha256")
+        texts.select("doc_id", "text_sha256", "salt")
+        .join(winners.select("text_sha256", "salt", one_text.alias("keep_id"), "group_size"), ["text_sha256", "salt"])
         .select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
     )
 

@@ -5,15 +5,16 @@ there and how rare it is in the corpus.  Two documents draw the same sample as
 often as their weighted Jaccard similarity says.  Bands of samples bring likely
 pairs into the same bucket, and the exact similarity decides which are linked.
 
-Weights find copies that differ in common phrases, but set apart the copies of a
-widespread text, as every changed word in them is rare.  So there are also bands
-of samples in which all shingles count the same, and two documents are linked if
-they are similar with weights or without.
+Weights lie close together.  A rare shingle counts an eighth more than one that
+every text holds, so the copies of a widespread text stay near each other though
+every word changed in them is rare.  Two documents with four fifths of their
+shingles in common always reach the similarity that links them.
 
 Equal texts are one document here.  A document of which more than a fifth stands
 nowhere else has no near-duplicate and leaves its buckets.  The others are
-compared with a leader, not all with all.  Only what the leaders do not join is
-compared pair by pair, so no link between documents of a bucket is lost.
+compared with a leader, not all with all.  What the leaders do not join is
+compared where it shares a rare shingle: similar documents always share one of
+their rarest, so no link between documents that are left is lost.
 """
 
 from __future__ import annotations
@@ -33,8 +34,11 @@ from basketnet.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 SHINGLE = 5
-SIMILARITY = 0.8
-BANDS, ROWS = 12, 3
+# Weights of shingles lie between 1 and 1.125.  With 80 of 100 shingles in common, and the others the heaviest,
+# two documents have a weighted similarity of 80 / (80 + 20 * 1.125).
+IDF_SHARE, TF_SHARE = 0.1, 0.025
+SIMILARITY = 0.78
+BANDS, ROWS = 16, 3
 # Shingles are counted in a table of fixed size, so the rarest share a place and weigh alike at any corpus size.
 PLACE_BITS = 18
 SHINGLE_BITS = 44
@@ -98,7 +102,7 @@ def without_copies(docs: DataFrame) -> DataFrame:
 
 
 def rarity(docs: DataFrame) -> np.ndarray:
-    """The weight of each place of the shingle table, from the share of all distinct texts that have a shingle there."""
+    """How rare each place of the shingle table is, from 0 to 1, by the share of all distinct texts with a shingle there."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, table, n = Reader(), np.zeros(1 << PLACE_BITS, np.int64), 0
@@ -126,9 +130,14 @@ def rarity(docs: DataFrame) -> np.ndarray:
     # 64 slices of fixed size, however many documents there are.
     rows = sorted(counts.collect())
     if not rows:
-        return np.ones(1 << PLACE_BITS)
+        return np.zeros(1 << PLACE_BITS)
     share = np.concatenate([np.frombuffer(row["counts"], np.int64) for row in rows]) / max(rows[0]["docs"], 1)
-    return np.log1p(1 / np.maximum(share, RAREST))
+    return np.log(np.maximum(share, RAREST)) / np.log(RAREST)
+
+
+def tf_idf(shingles: np.ndarray, counts: np.ndarray, rare: np.ndarray) -> np.ndarray:
+    """The weights of a document's shingles: more for rare ones and a little more for repeated ones."""
+    return 1 + IDF_SHARE * rare[place_of(shingles)] + TF_SHARE * (1 - 1 / counts)
 
 
 def _draw_tables() -> tuple[np.ndarray, ...]:
@@ -139,23 +148,22 @@ def _draw_tables() -> tuple[np.ndarray, ...]:
 
 
 def band_keys(docs: np.ndarray, shingles: np.ndarray, weights: np.ndarray, n_docs: int, tables) -> np.ndarray:
-    """One key per document and band, from samples of its shingles: first the bands with weights, then those without.
+    """One key per document and band, from samples of its shingles.
 
-    For each sample with weights a shingle's weight is rounded down to a random
-    grid, and the shingle with the smallest resulting time is drawn together
-    with its grid point.  Without weights the smallest hash is drawn.  Documents
-    without shingles get zeros.
+    For each sample a shingle's weight is rounded down to a random grid, and the
+    shingle with the smallest resulting time is drawn together with its grid
+    point.  Documents without shingles get zeros.
     """
     step, shift, log_time = tables
-    keys = np.zeros((n_docs, 2 * BANDS), np.uint64)
+    keys = np.zeros((n_docs, BANDS), np.uint64)
     if not len(docs):
         return keys
     first = np.flatnonzero(np.append(True, docs[1:] != docs[:-1]))
     sizes = np.diff(np.append(first, len(docs)))
     log_weight = np.log(weights).astype(np.float32)
     spread = mixed(shingles)
-    factors = mixed(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
-    for sample, factor in enumerate(factors[: BANDS * ROWS]):
+    factors = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+    for sample, factor in enumerate(factors):
         at = (spread * factor) >> np.uint64(48)
         r, b = step[at], shift[at]
         grid = np.floor(log_weight / r + b)
@@ -165,10 +173,6 @@ def band_keys(docs: np.ndarray, shingles: np.ndarray, weights: np.ndarray, n_doc
         drawn = mixed(spread[winners] + grid[winners].astype(np.int64).view(np.uint64) * np.uint64(WORD_BASE))
         band = sample // ROWS
         keys[docs[first], band] = mixed(keys[docs[first], band] + drawn + np.uint64(sample + 1))
-    for sample, factor in enumerate(factors[BANDS * ROWS :], BANDS * ROWS):
-        drawn = mixed(np.minimum.reduceat(spread * factor, first))
-        band = sample // ROWS
-        keys[docs[first], band] = mixed(keys[docs[first], band] + drawn + np.uint64(sample + 1))
     return keys
 
 
@@ -178,17 +182,17 @@ def sketches(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, tables = Reader(), _draw_tables()
         for batch in batches:
-            whole, bands = [np.zeros(0, np.uint64)], [np.zeros((0, 2 * BANDS), np.uint64)]
+            whole, bands = [np.zeros(0, np.uint64)], [np.zeros((0, BANDS), np.uint64)]
             for chunk in text_chunks(batch.column(1)):
                 owners, shingles, counts, hashes = reader.bags(chunk)
-                bands.append(band_keys(owners, shingles, counts * weights[place_of(shingles)], len(hashes), tables))
+                bands.append(band_keys(owners, shingles, tf_idf(shingles, counts, weights), len(hashes), tables))
                 whole.append(hashes)
             bands = pa.array(np.concatenate(bands).ravel().view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
                     pa.array(np.concatenate(whole).view(np.int64)),
-                    pa.ListArray.from_arrays(np.arange(0, len(bands) + 1, 2 * BANDS, dtype=np.int32), bands),
+                    pa.ListArray.from_arrays(np.arange(0, len(bands) + 1, BANDS, dtype=np.int32), bands),
                 ],
                 ["doc_id", "text_hash", "bands"],
             )
@@ -197,7 +201,7 @@ def sketches(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
 
 def similar(pairs: DataFrame, texts: DataFrame, weights: np.ndarray) -> DataFrame:
-    """The pairs ``u``, ``v`` whose texts have a Jaccard similarity of at least 0.8, with weights or without."""
+    """The pairs ``u``, ``v`` whose texts have a weighted Jaccard similarity of at least 0.78."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader()
@@ -208,7 +212,7 @@ def similar(pairs: DataFrame, texts: DataFrame, weights: np.ndarray) -> DataFram
                 owners, shingles, counts, _ = reader.bags(chunk)
                 rows.append(owners + chunk.first)
                 keys.append(mixed(shingles + mixed(rows[-1].astype(np.uint64) + np.uint64(1))))
-                sizes.append(counts * weights[place_of(shingles)])
+                sizes.append(tf_idf(shingles, counts, weights))
             return tuple(map(np.concatenate, (keys, sizes, rows)))
 
         for whole in batches:
@@ -217,11 +221,9 @@ def similar(pairs: DataFrame, texts: DataFrame, weights: np.ndarray) -> DataFram
                 n = batch.num_rows
                 (a_keys, a_sizes, a_rows), (b_keys, b_sizes, b_rows) = bags(batch.column(2)), bags(batch.column(3))
                 _, a, b = np.intersect1d(a_keys, b_keys, assume_unique=True, return_indices=True)
-                linked = np.zeros(n, bool)
-                for a_of, b_of in ((a_sizes, b_sizes), (np.ones(len(a_rows)), np.ones(len(b_rows)))):
-                    shared = np.bincount(a_rows[a], np.minimum(a_of[a], b_of[b]), minlength=n)
-                    total = np.bincount(a_rows, a_of, minlength=n) + np.bincount(b_rows, b_of, minlength=n)
-                    linked |= shared >= SIMILARITY * (total - shared) - 1e-9
+                shared = np.bincount(a_rows[a], np.minimum(a_sizes[a], b_sizes[b]), minlength=n)
+                total = np.bincount(a_rows, a_sizes, minlength=n) + np.bincount(b_rows, b_sizes, minlength=n)
+                linked = shared >= SIMILARITY * (total - shared) - 1e-9
                 yield batch.select([0, 1]).filter(pa.array(linked))
 
     texts = texts.select("doc_id", "text")
@@ -229,11 +231,8 @@ def similar(pairs: DataFrame, texts: DataFrame, weights: np.ndarray) -> DataFram
     return both.select("u", "v", "u_text", "v_text").mapInArrow(compare, "u long, v long")
 
 
-def shared_weight(texts: DataFrame, weights: np.ndarray) -> DataFrame:
-    """For each document, the weight of its shingles that only it has (``own``) and of the others (``shared``).
-
-    ``n_own`` and ``n_shared`` are the numbers of these shingles.
-    """
+def shingle_rows(texts: DataFrame, weights: np.ndarray) -> DataFrame:
+    """``shingle``, ``doc_id`` and ``weight`` of every shingle of every document."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader()
@@ -241,46 +240,59 @@ def shared_weight(texts: DataFrame, weights: np.ndarray) -> DataFrame:
             ids = batch.column(0).to_numpy()
             for chunk in text_chunks(batch.column(1)):
                 owners, shingles, counts, _ = reader.bags(chunk)
-                columns = [shingles.view(np.int64), ids[chunk.first + owners], counts * weights[place_of(shingles)]]
+                columns = [shingles.view(np.int64), ids[chunk.first + owners], tf_idf(shingles, counts, weights)]
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["shingle", "doc_id", "weight"])
 
-    rows = texts.select("doc_id", "text").mapInArrow(spread, "shingle long, doc_id long, weight double")
+    return texts.select("doc_id", "text").mapInArrow(spread, "shingle long, doc_id long, weight double")
+
+
+def shared_weight(texts: DataFrame, weights: np.ndarray) -> DataFrame:
+    """For each document, the weight of its shingles that only it has (``own``) and of the others (``shared``)."""
+    rows = shingle_rows(texts, weights)
     single = (
         rows.groupBy("shingle")
-        .agg(
-            F.min("doc_id").alias("doc_id"),
-            F.max("doc_id").alias("last"),
-            F.sum("weight").alias("own"),
-            F.count(F.lit(1)).alias("n_own"),
-        )
+        .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"), F.sum("weight").alias("own"))
         .where(F.col("doc_id") == F.col("last"))
         .groupBy("doc_id")
-        .agg(F.sum("own").alias("own"), F.sum("n_own").alias("n_own"))
-    )
-    total = rows.groupBy("doc_id").agg(F.sum("weight").alias("total"), F.count(F.lit(1)).alias("n_total"))
-    own, n_own = F.coalesce("own", F.lit(0.0)), F.coalesce("n_own", F.lit(0))
-    return total.join(single, "doc_id", "left").select(
-        "doc_id",
-        own.alias("own"),
-        (F.col("total") - own).alias("shared"),
-        n_own.alias("n_own"),
-        (F.col("n_total") - n_own).alias("n_shared"),
+        .agg(F.sum("own").alias("own"))
     )
+    total = rows.groupBy("doc_id").agg(F.sum("weight").alias("total"))
+    own = F.coalesce("own", F.lit(0.0))
+    return total.join(single, "doc_id", "left").select("doc_id", own.alias("own"), (F.col("total") - own).alias("shared"))
 
 
 def _can_link(a: str, b: str) -> Column:
     """Whether two documents could be similar enough, going by what no other document shares with them.
 
     They have at most the smaller shared weight in common, and together at
-    least the larger one and all that is their own.  The same holds for numbers.
+    least the larger one and all that is their own.
     """
+    common = F.least(f"{a}.shared", f"{b}.shared")
+    union = F.greatest(f"{a}.shared", f"{b}.shared") + F.col(f"{a}.own") + F.col(f"{b}.own")
+    return common >= union * F.lit(SIMILARITY - 1e-6)
 
-    def within(own: str, shared: str) -> Column:
-        common = F.least(f"{a}.{shared}", f"{b}.{shared}")
-        union = F.greatest(f"{a}.{shared}", f"{b}.{shared}") + F.col(f"{a}.{own}") + F.col(f"{b}.{own}")
-        return common >= union * F.lit(SIMILARITY - 1e-6)
 
-    return within("own", "shared") | within("n_own", "n_shared")
+def rare_pairs(members: DataFrame, texts: DataFrame, weights: np.ndarray) -> DataFrame:
+    """Pairs ``u``, ``v`` of documents of different classes that may be similar.
+
+    ``members`` has one row per document with ``class``, ``own`` and ``shared``.
+    Each document lists its shingles from rare to common.  Similar documents have
+    so much in common that a shingle of both stands within the first 22 % of the
+    heavier one's weight and the first 13 % of the lighter one's.
+    """
+    rows = stored(shingle_rows(texts.join(members.select("doc_id"), "doc_id", "left_semi"), weights))
+    holders = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"))
+    before = Window.partitionBy("doc_id").orderBy("holders", "shingle").rowsBetween(Window.unboundedPreceding, -1)
+    listed = rows.join(holders, "shingle").withColumn("before", F.coalesce(F.sum("weight").over(before), F.lit(0.0)))
+    total = F.col("own") + F.col("shared")
+    listed = listed.where("holders > 1").join(members, "doc_id").withColumn("total", total)
+    depth = F.col("before") / F.col("total") - 1e-6
+    heavy = listed.where(depth <= 1 - SIMILARITY)
+    light = listed.where(depth <= 1 - 2 * SIMILARITY / (1 + SIMILARITY))
+    ordered = F.struct("l.total", "l.doc_id") < F.struct("h.total", "h.doc_id")
+    across = (F.col("l.shingle") == F.col("h.shingle")) & (F.col("l.class") != F.col("h.class")) & ordered
+    pairs = light.alias("l").join(heavy.alias("h"), across & _can_link("l", "h"))
+    return pairs.select(F.col("l.doc_id").alias("u"), F.col("h.doc_id").alias("v")).distinct()
 
 
 def _joined(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -296,7 +308,7 @@ def _still_open(members: DataFrame) -> DataFrame:
 
 
 def near_links(docs: DataFrame, bags: DataFrame, weights: np.ndarray) -> DataFrame:
-    """Links ``u``, ``v`` that join all similar documents sharing a bucket into one class.
+    """Links ``u``, ``v`` that join all similar documents that share a bucket into one class.
 
     ``bags`` has ``doc_id`` and ``bands`` of the documents to compare, one for each text.
     """
@@ -306,7 +318,6 @@ def near_links(docs: DataFrame, bags: DataFrame, weights: np.ndarray) -> DataFra
     texts = stored(docs.select("doc_id", "text").join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
     shares = stored(shared_weight(texts, weights))
     enough = F.col("shared") >= (SIMILARITY - 1e-6) * (F.col("shared") + F.col("own"))
-    enough |= F.col("n_shared") >= (SIMILARITY - 1e-6) * (F.col("n_shared") + F.col("n_own"))
     shares = shares.where(enough)
     members = _still_open(members.join(shares, "doc_id"))
     links = members.select(F.col("doc_id").alias("u"), F.col("doc_id").alias("v")).limit(0)
@@ -316,29 +327,16 @@ def near_links(docs: DataFrame, bags: DataFrame, weights: np.ndarray) -> DataFra
         # A member with little of its own leads, as it is the most like the others; another one each time.
         chance = F.pmod(F.xxhash64(F.lit(turn), "doc_id"), F.lit(1000)) if turn else F.lit(1)
         rank = (F.col("own") / F.col("shared") + 0.01) * chance
-        member = F.struct(rank.alias("rank"), "doc_id", "class", "own", "shared", "n_own", "n_shared")
+        member = F.struct(rank.alias("rank"), "doc_id", "class", "own", "shared")
         leaders = members.groupBy("bucket").agg(F.min(member).alias("leader")).select("bucket", "leader.*")
         pairs = members.alias("m").join(leaders.alias("l"), "bucket").where(F.col("m.class") != F.col("l.class"))
         pairs = pairs.where(_can_link("m", "l")).select(F.col("m.doc_id").alias("u"), F.col("l.doc_id").alias("v"))
         links = stored(links.unionByName(similar(pairs.distinct(), texts, weights)))
         members = _still_open(_joined(members, links))
-    # What is left: all pairs of a bucket across classes, each seen from outside the bucket's largest class
-    # and taken from the first bucket that both are in.
-    sizes = members.groupBy("bucket", "class").agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("n", "class"))["class"].alias("largest"))
-    buckets = members.groupBy("doc_id").agg(F.collect_set("bucket").alias("buckets"))
-    members = members.join(largest, "bucket").withColumn("outside", F.col("class") != F.col("largest"))
-    members = members.join(buckets, "doc_id")
-    across = (
-        (F.col("m.bucket") == F.col("o.bucket"))
-        & (F.col("m.class") != F.col("o.class"))
-        & (~F.col("m.outside") | (F.col("m.doc_id") < F.col("o.doc_id")))
-        & _can_link("m", "o")
-        & (F.array_min(F.array_intersect("m.buckets", "o.buckets")) == F.col("m.bucket"))
-    )
-    pairs = members.alias("m").join(members.where("outside").alias("o"), across)
-    pairs = pairs.select(F.col("m.doc_id").alias("u"), F.col("o.doc_id").alias("v"))
-    return stored(links.unionByName(similar(pairs, texts, weights)))
+    if members.isEmpty():
+        return links
+    members = stored(members.select("doc_id", "class", "own", "shared").distinct())
+    return stored(links.unionByName(similar(rare_pairs(members, texts, weights), texts, weights)))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def brute_force_classes(texts, weights):
     reader, bags, ids = near_dedup.Reader(), {}, list(texts)
     for chunk in near_dedup.text_chunks(pa.array([texts[i] for i in ids], pa.string())):
         owners, shingles, counts, _ = reader.bags(chunk)
-        sizes = counts * weights[near_dedup.place_of(shingles)]
+        sizes = near_dedup.tf_idf(shingles, counts, weights)
         for k in range(len(chunk.offsets) - 1):
             bags[ids[chunk.first + k]] = dict(zip(shingles[owners == k].tolist(), sizes[owners == k].tolist()))
     parent = {i: i for i in ids}
@@ -83,7 +83,11 @@ def brute_force_classes(texts, weights):
     for a, b in itertools.combinations(sorted(ids), 2):
         shared = sum(min(n, bags[b].get(s, 0)) for s, n in bags[a].items())
         total = sum(bags[a].values()) + sum(bags[b].values()) - shared
-        if shared >= 0.8 * total or len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+        linked = shared >= near_dedup.SIMILARITY * total
+        # Without weights, four fifths in common are always enough and three quarters are needed.
+        plain = len(sets[a] & sets[b]) / max(len(sets[a] | sets[b]), 1)
+        assert linked if plain >= 0.8 else plain >= 0.75 or not linked or not sets[a]
+        if linked:
             x, y = sorted((root(a), root(b)))
             parent[y] = x
     return {i: root(i) for i in ids}
@@ -133,3 +137,25 @@ def test_rarity_counts_each_text_once(spark):
 @pytest.mark.parametrize("rows", [no_documents, lambda spark: documents(spark).where("doc_id in (0, 1)")])
 def test_near_duplicates_without_words(spark, rows):
     assert {r["class_id"] for r in near_dedup.near_duplicates(rows(spark)).collect()} <= {0}
+
+
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark):
+    # Copies that differ so much from each other that only the pairs changed last are near.
+    base = words(150, 12)
+    texts = {}
+    for i in range(200):
+        copy = list(base)
+        for j in range(6):
+            copy[(i * 31 + j * 24) % 150] = f"x{i}-{j}"
+        texts[2 * i] = " ".join(copy)
+        if i % 20 == 0:
+            texts[2 * i + 1] = " ".join(copy[:-1])
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    weights = near_dedup.rarity(docs)
+    members = near_dedup.shared_weight(docs, weights).withColumn("class", near_dedup.F.col("doc_id"))
+    pairs = near_dedup.rare_pairs(members, docs, weights)
+    linked = {tuple(sorted(r)) for r in near_dedup.similar(pairs, docs, weights).collect()}
+    assert linked == {(2 * i, 2 * i + 1) for i in range(0, 200, 20)}
+    assert pairs.count() < 50
+    want = brute_force_classes(texts, weights)
+    assert {r["doc_id"]: r["class_id"] for r in near_dedup.near_duplicates(docs).collect()} == want
