@@ -15,6 +15,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,11 +25,12 @@ from basketnet.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# Quotes that are never closed, or hold the start of another tag, count as any other character of a tag.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|noscript|template|textarea|svg|iframe|select|button)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?][^>]*>"
+    r"|<(script|style|title|textarea|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>\"']|\"[^\"]*\"(?=[\s/>])|'[^']*'(?=[\s/>])|[\"'])*+)>"
+    r"|<[!?][^<>]*>"
     r"|([^<]+|<)",
     re.S | re.I,
 )
@@ -39,19 +41,39 @@ BLOCKS = frozenset(
 )
 INLINE = frozenset("a abbr b br cite code em i img input label q s small span strong sub sup u".split())
 MAIN = frozenset(["article", "main"])
-ASIDE = frozenset("nav aside footer form dialog menu".split())
+ASIDE = frozenset("nav aside footer dialog menu button noscript select svg template".split())
+# A form that holds one of these is not a form to fill in but the frame of a page.
+FRAME = frozenset("article aside footer h1 header main nav".split())
 VOID = frozenset("br hr img input meta link source wbr area base col embed track".split())
-# Words in a class, id or role that mark menus, notices, adverts, comments and the like.
+# Names in a class, id or role that mark menus, notices, adverts, comments and the like.
+NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 ASIDE_NAME = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|"
-    r"contentinfo|cookies?|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|"
-    r"replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])",
+    r"(?:(?:post|entry|page|site|article|reader|user|main|top|left|right)[-_])?"
+    r"(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|"
+    r"disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|share|"
+    r"sharing|sidebar|social|sponsor|sponsored|subscribe|widget)"
+    r"(?:[-_](?:area|banner|bar|block|box|container|form|inner|items?|links?|list|notice|posts?|section|slot|thread|"
+    r"unit|wrap|wrapper))?",
     re.I,
 )
 # Learned weights of words lie between -4 and 4, so with this bonus every word in a marked element counts for it.
 MARK_BONUS = 5.0
-# What an element with such a name must score to stay: 250 words of the best kind.
-NAME_COST = 1000.0
+
+
+def names_an_aside(attributes: str) -> bool:
+    """Whether one of the whole names in a tag's class, id or role marks an aside."""
+    return any(ASIDE_NAME.fullmatch(name) for found in NAMES.findall(attributes) for name in " ".join(found).split())
+
+
+class Element(NamedTuple):
+    """An open element, with what it and its surroundings say about the text in it."""
+
+    name: str
+    place: str  # the nearest link or block
+    main: bool = False
+    aside: bool = False
+    named: bool = False  # an aside by the name of an element
+    form: int = -1  # the outermost form
 
 
 class Page:
@@ -59,76 +81,62 @@ class Page:
 
     def __init__(self, source: str):
         self.tokens: list[tuple[str, int, int]] = []  # (feature, words, block)
+        self.texts: list[str] = []
         self.labels: list[bool] = []  # whether a token stands in an article or main element
-        self.blocks: list[list[str]] = [[]]
-        self.aside: list[bool] = []
-        self.named: list[tuple[int, ...]] = []  # the elements around a token whose names mark an aside
-        self.n_named = 0
+        self.places: list[Element] = []
+        self.n_blocks, self.n_forms = 1, 0
+        self.frames = {-1}  # the forms around the whole page or its main text
         self.marked = False
-        stack: list[tuple[str, bool, tuple[int, ...]]] = []
+        stack, self.open = [Element("body", "body")], Counter()
         for match in TOKEN.finditer(source):
             text = match[5]
             if text is not None:
-                n = len(text.split())
-                self._add(f"word in {self._place(stack)}", n, stack)
-                self.blocks[-1].append(text)
+                self._add(f"word in {stack[-1].place}", len(text.split()), text, stack[-1])
             elif match[3]:
                 self._tag(match[3].lower(), bool(match[2]), match[4], stack)
 
-    @staticmethod
-    def _place(stack: list[tuple[str, bool, tuple[int, ...]]]) -> str:
-        for name, *_ in reversed(stack):
-            if name == "a" or name in BLOCKS:
-                return name
-        return "body"
-
-    def _add(self, feature: str, words: int, stack: list[tuple[str, bool, tuple[int, ...]]]) -> None:
-        self.tokens.append((feature, words, len(self.blocks) - 1))
-        self.labels.append(any(name in MAIN for name, *_ in stack))
-        self.aside.append(bool(stack) and stack[-1][1])
-        self.named.append(stack[-1][2] if stack else ())
+    def _add(self, feature: str, words: int, text: str, element: Element) -> None:
+        self.tokens.append((feature, words, self.n_blocks - 1))
+        self.texts.append(text)
+        self.labels.append(element.main)
+        self.places.append(element)
 
-    def _tag(self, name: str, closing: bool, attributes: str, stack: list[tuple[str, bool, tuple[int, ...]]]) -> None:
+    def _tag(self, name: str, closing: bool, attributes: str, stack: list[Element]) -> None:
         first_main = name in MAIN and not self.marked
         self.marked |= name in MAIN
-        if name in BLOCKS:
-            self.blocks.append([])
-        elif name == "br":
-            self.blocks[-1].append(" ")
+        self.n_blocks += name in BLOCKS
         if closing:
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == name:
-                    del stack[i:]
+            while self.open[name]:
+                last = stack.pop().name
+                self.open[last] -= 1
+                if last == name:
                     break
-        elif name not in VOID:
+        elif name not in VOID and not attributes.endswith("/"):
             if name in BLOCKS:  # a new block ends an open paragraph and the inline elements in it
-                while stack and (stack[-1][0] not in BLOCKS or stack[-1][0] == "p"):
-                    stack.pop()
-            above, named = stack[-1][1:] if stack else (False, ())
-            in_main = any(n in MAIN for n, *_ in stack)
-            aside = name in ASIDE or name == "header" and not in_main
-            if name not in ("html", "body") and attributes and ASIDE_NAME.search(attributes):
-                named += (self.n_named,)
-                self.n_named += 1
-            # The first main element is never an aside, whatever holds it; later ones may be comments or teasers.
-            stack.append((name, False, ()) if first_main else (name, above or aside, named))
-        self._add(name if name in BLOCKS or name in INLINE else "other", 0, stack)
-
-    def kept(self, weights: Mapping[str, float]) -> list[bool]:
-        """Whether each token stands outside all asides.
-
-        An element is an aside by its name only if it holds at most half of the
-        page's words and its text does not outweigh the name.
-        """
-        held, score, total = Counter(), Counter(), 0
-        for (feature, words, _), aside, named in zip(self.tokens, self.aside, self.named):
-            if words and not aside:
-                total += words
-                for element in named:
-                    held[element] += words
-                    score[element] += words * weights.get(feature, 1.0)
-        stay = {element for element in held if 2 * held[element] > total or score[element] > NAME_COST}
-        return [not aside and stay.issuperset(named) for aside, named in zip(self.aside, self.named)]
+                while len(stack) > 1 and (stack[-1].name not in BLOCKS | ASIDE or stack[-1].name == "p"):
+                    self.open[stack.pop().name] -= 1
+            above = stack[-1]
+            if name in FRAME:
+                self.frames.add(above.form)
+            form = above.form
+            if name == "form" and form < 0:
+                form, self.n_forms = self.n_forms, self.n_forms + 1
+            place = name if name == "a" or name in BLOCKS else above.place
+            if first_main:  # never an aside, whatever holds it; later ones may be comments or teasers
+                stack.append(Element(name, place, main=True))
+            else:
+                aside = above.aside or name in ASIDE or name == "header" and not above.main
+                named = above.named or name not in ("html", "body") and names_an_aside(attributes)
+                stack.append(Element(name, place, above.main or name in MAIN, aside, named, form))
+            self.open[name] += 1
+        text = " " if name == "br" else ""
+        self._add(name if name in BLOCKS or name in INLINE else "other", 0, text, stack[-1])
+
+    def kept(self) -> list[bool]:
+        """Whether each token stands outside all asides.  Names count only if they leave some text."""
+        kept = [not place.aside and place.form in self.frames for place in self.places]
+        unnamed = [keep and not place.named for keep, place in zip(kept, self.places)]
+        return unnamed if any(keep and words for keep, (_, words, _) in zip(unnamed, self.tokens)) else kept
 
     def marked_share(self, kept: list[bool]) -> float:
         """The share of the kept words that stand in an article or main element."""
@@ -153,7 +161,7 @@ def fit_weights(pages: DataFrame) -> dict[str, float]:
         for batch in batches:
             for source in batch.column(0):
                 page = Page(source.as_py() or "")
-                if page.marked and page.marked_share(page.kept({})) > 0.5:
+                if page.marked and page.marked_share(page.kept()) > 0.5:
                     for (feature, words, _), label in zip(page.tokens, page.labels):
                         (inside if label else outside)[feature] += words if feature.startswith("word") else 1
         names = sorted(inside.keys() | outside.keys())
@@ -189,12 +197,12 @@ def extract(source: str, weights: Mapping[str, float]) -> str:
     """The main text of one page: its blocks in order, one per line.
 
     Menus, notices and other asides are taken out before the scan, so that one
-    in the middle of an article does not split it.  Blocks stay whole.  In an
+    in the middle of an article does not split it.  What is left of a block stays whole.  In an
     ``article`` or ``main`` element every word outweighs all tags.  Once it holds
     half of the words, no word outside it adds to the score.
     """
     page = Page(source)
-    kept = page.kept(weights)
+    kept = page.kept()
     malus = 2 * MARK_BONUS * page.marked_share(kept)
     tokens, scores = [], []
     for token, label, keep in zip(page.tokens, page.labels, kept):
@@ -206,8 +214,12 @@ def extract(source: str, weights: Mapping[str, float]) -> str:
             else:
                 scores.append(-1 / len(page.tokens) if label else min(weights.get(name, -0.1), 0))
     first, last = best_region(scores)
-    kept = dict.fromkeys(block for _, words, block in tokens[first:last] if words)
-    lines = (" ".join(html.unescape("".join(page.blocks[block])).split()) for block in kept)
+    region = {block for _, words, block in tokens[first:last] if words}
+    blocks: dict[int, list[str]] = {}
+    for (_, _, block), text, keep in zip(page.tokens, page.texts, kept):
+        if keep and block in region:
+            blocks.setdefault(block, []).append(text)
+    lines = (" ".join(html.unescape("".join(texts)).split()) for texts in blocks.values())
     return "\n".join(line for line in lines if line)
 
 

@@ -1,7 +1,9 @@
 import random
+import time
 import zlib
 
 import numpy as np
+import pytest
 from corpus_rows import documents, no_documents, words
 
 from basketnet.llm import chat, pages, quality, vectors
@@ -83,6 +85,36 @@ def test_names_do_not_remove_the_main_text():
     assert pages.extract(several, weights) == "\n".join(posts)
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<form action='/page'><nav>Menu</nav><h1>Title</h1><p>%s</p><footer>end</footer></form>",
+        "<h1>Title</h1><svg width='1'/><p>%s</p>",
+        "<h1>Title</h1><button-group>one</button-group><button>Buy</button><p>%s</p>",
+        "<h1>Title</h1><p>%s</p><div class='post-comments'><p>" + "I agree with all of it. " * 80 + "</p></div>",
+        "<h1>Title</h1><p><span class='ad'>buy this now</span>%s<span id=ads>and this</span></p>",
+        "<div class='widget'><h1>Title</h1><p>%s</p></div>",
+        "<h1>Title</h1><a href=\"x></a><p>%s</p><a title=\"<b>no</b>\"></a>",
+    ],
+)
+def test_markup_neither_removes_nor_adds_text(page):
+    # Made-up pages with forms around them, broken tags, adverts and comments.
+    text = " ".join(words(120, 4))
+    got = pages.extract(page % text, {"word in p": 4.0, "word in h1": 4.0, "word in div": -1.0})
+    assert got.replace("one\n", "").replace("one ", "") == "Title\n" + text
+
+
+@pytest.mark.parametrize("tag", ["<a href=\"x>", "<a <a", "<!", "<svg>", "<a b='\"", "<form><div>"])
+def test_broken_markup_takes_linear_time(tag):
+    pages.extract(tag * 500, {})
+    times = []
+    for n in (1_000, 8_000):
+        start = time.process_time()
+        pages.extract((tag + " word ") * n, {})
+        times.append(time.process_time() - start)
+    assert times[1] < 24 * times[0] + 0.5
+
+
 def test_best_region_equals_brute_force():
     rng = random.Random(1)
     for _ in range(300):
