@@ -102,7 +102,7 @@ def test_periodic_runs_equal_brute_force(spark, monkeypatch):
         lines = "".join(f"{start},{length},{period}\n" for start, period, length in runs)
         left = " ".join(w for k, w in enumerate(own) if k not in gone)
         want[i] = (i, len(runs), *best, *(hashlib.sha256(t.encode()).hexdigest() for t in (lines, left)))
-    assert sum(row[1] > 1 for row in want.values()) > 10
+    assert sum(row[1] > 0 for row in want.values()) > 20
     for batch in (repetition.BATCH, 2):
         monkeypatch.setattr(repetition, "BATCH", batch)
         assert {r["doc_id"]: tuple(r) for r in repetition.run_digests(rows.repartition(3)).collect()} == want
