@@ -25,18 +25,3 @@ def tokens(col: str | Column) -> Column:
 def term_key(col: str | Column) -> Column:
     """A term's tokens joined by single spaces: the form documents are matched on."""
     return F.array_join(tokens(col), " ")
-
-
-def ngrams(tok: Column, max_n: int) -> Column:
-    """All distinct runs of 1..max_n consecutive tokens, each joined by single spaces.
-
-    The n-grams come from zipping the (n-1)-grams with the token array shifted
-    by n-1, so the token array is an argument of each step and is not
-    re-evaluated per element.
-    """
-    grams = [tok]
-    current = tok
-    for n in range(2, max_n + 1):
-        current = F.zip_with(current, F.slice(tok, n, F.size(tok)), lambda a, b: F.concat(a, F.lit(" "), b))
-        grams.append(current)
-    return F.array_distinct(F.filter(F.flatten(F.array(*grams)), lambda g: g.isNotNull()))

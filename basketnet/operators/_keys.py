@@ -4,18 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from basketnet.storage import stored
 
-def sized(table: DataFrame) -> DataFrame:
-    """Cache a table that is small in most runs.
 
-    Spark then knows its true size: it broadcasts a small one, and shuffles one
-    that has outgrown the broadcast threshold.
+def number_in_order(rows: DataFrame, order: Sequence[str], name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add gapless numbers from 0 in the order of ``order``, for each run, without gathering a run in one task.
+
+    Rows are dealt into ranges and numbered there; each range starts where the
+    one before it ends.  Rows with equal ``order`` get different numbers.
     """
-    table = table.persist()
-    table.count()
-    return table
+    dealt = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
+    dealt = stored(dealt)
+    before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = dealt.groupBy(*by, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    firsts = stored(sizes.select(*by, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first")))
+    within = F.row_number().over(Window.partitionBy(*by, "_range").orderBy(*order)) - 1
+    numbered = dealt.withColumn("_within", within).join(firsts, [*by, "_range"])
+    return numbered.withColumn(name, F.col("_first") + F.col("_within")).drop("_range", "_first", "_within")
 
 
 def attach_per_run(rows: DataFrame, per_run: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -27,7 +35,7 @@ def attach_per_run(rows: DataFrame, per_run: DataFrame, by: Sequence[str]) -> Da
     one row, whose values are attached as scalar subqueries (computed once, no join).
     """
     if by:
-        return rows.join(sized(per_run), on=list(by), how="inner")
+        return rows.join(stored(per_run), on=list(by), how="inner")
     out = rows
     for c in per_run.columns:
         out = out.withColumn(c, per_run.select(c).scalar())

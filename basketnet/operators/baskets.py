@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from basketnet.functions.items import strip_spaces, usable
 from basketnet.functions.metrics import min_count
-from basketnet.operators._keys import attach_per_run, sized
+from basketnet.operators._keys import attach_per_run, number_in_order
+from basketnet.storage import stored
 
 
 def normalize_items(lines: DataFrame, col: str = "drug_name", out: str = "item") -> DataFrame:
@@ -78,14 +79,8 @@ def frequent_items(freqs: DataFrame, min_support: float, by: Sequence[str] = ())
 
 
 def item_dictionary(items: DataFrame, by: Sequence[str] = (), item: str = "item") -> DataFrame:
-    """Number the given items 0, 1, 2, ... per run in code-point order.
-
-    Fed with frequent items, the window holds at most mean basket size / min_support rows per run.
-    """
-    w = Window.partitionBy(*by).orderBy(item)
-    return items.select(*by, item).distinct().withColumn(
-        "item_id", (F.row_number().over(w) - 1).cast("long")
-    )
+    """Number the given items 0, 1, 2, ... per run in code-point order."""
+    return number_in_order(items.select(*by, item).distinct(), [item], "item_id", by)
 
 
 def basket_sizes(lines: DataFrame, txn: str = "rx_id", item: str = "item", by: Sequence[str] = ()) -> DataFrame:
@@ -105,6 +100,41 @@ def basket_matrix(baskets: DataFrame, items: Sequence[str], txn: str = "rx_id",
     return baskets.select(*by, txn, *cells)
 
 
+def sparse_basket_matrix(baskets: DataFrame, dictionary: DataFrame, txn: str = "rx_id") -> DataFrame:
+    """The presence matrix as one sparse row per transaction: ``columns`` lists the ids of its items in order.
+
+    Works for any number of items, as they are rows of the dictionary (item, item_id) and never columns.
+    Items outside the dictionary are left out; every transaction keeps its row.
+    """
+    cells = baskets.select(txn, F.explode_outer("items").alias("item")).join(dictionary, "item", "left")
+    return cells.groupBy(txn).agg(F.array_sort(F.collect_set("item_id")).alias("columns"))
+
+
+def item_bitmaps(baskets: DataFrame, txn: str = "rx_id") -> DataFrame:
+    """(item, part, bitmap): for each item, the set of baskets that hold it.
+
+    Baskets are numbered by ``txn``, and each part covers 32,768 of them.  Parts
+    without the item have no row.
+    """
+    number = F.col("_number") + 1
+    rows = number_in_order(baskets.select(txn, "items"), [txn], "_number")
+    rows = rows.select(F.explode("items").alias("item"), F.bitmap_bucket_number(number).alias("part"), "_number")
+    return rows.groupBy("item", "part").agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bitmap"))
+
+
+def itemset_support(sets: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """(items, count): how many baskets hold all items of each set, from the bitmaps alone.
+
+    Empty sets are left out.  Sets with an unknown item count 0.
+    """
+    sets = sets.select("items").where(F.size("items") > 0).distinct()
+    parts = sets.select("items", F.explode(F.array_distinct("items")).alias("item")).join(bitmaps, "item")
+    common = parts.groupBy("items", "part").agg(F.bitmap_and_agg("bitmap").alias("bitmap"), F.count(F.lit(1)).alias("n"))
+    common = common.where(F.col("n") == F.size(F.array_distinct("items")))
+    counts = common.groupBy("items").agg(F.sum(F.bitmap_count("bitmap")).alias("count"))
+    return sets.join(counts, "items", "left").select("items", F.coalesce("count", F.lit(0)).cast("long").alias("count"))
+
+
 def basket_bitmaps(baskets: DataFrame, dictionary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Encode each basket over the item dictionary.
 
@@ -118,7 +148,7 @@ def basket_bitmaps(baskets: DataFrame, dictionary: DataFrame, by: Sequence[str]
         F.map_from_entries(F.collect_list(F.struct("item", "item_id"))).alias("_ids")
     )
     joined = (
-        baskets.join(sized(lookup), on=list(by), how="left") if by else attach_per_run(baskets, lookup, by)
+        baskets.join(stored(lookup), on=list(by), how="left") if by else attach_per_run(baskets, lookup, by)
     )
     ids = F.array_sort(
         F.filter(

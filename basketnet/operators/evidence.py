@@ -3,10 +3,10 @@
 A document counts for (item, keyword) when it mentions any alias of the item
 and the keyword, and, for a cohort, one of the cohort's disease terms.
 
-The plan tokenizes each document once and emits its distinct n-grams up to the
-longest term; a broadcast join against the term table (aliases, keywords and
-disease terms, all small dimension tables) keeps only the grams that are
-terms.  Only those hits are shuffled, by doc_id, to combine an item alias with
+The plan tokenizes each document once and looks up every word among the first
+words of the terms (aliases, keywords and disease terms, all small dimension
+tables).  Where one matches, the words after it are compared in place.  Only the
+terms found are shuffled, by doc_id, to combine an item alias with
 a keyword in the same document.  Exact repeats of a document collapse because
 documents are counted as distinct doc_ids.
 """
@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketnet.functions.items import NAME_COLUMNS
-from basketnet.functions.text import ngrams, term_key, tokens
+from basketnet.functions.text import term_key, tokens
+from basketnet.storage import stored
 
 
 def item_aliases(names: DataFrame) -> DataFrame:
@@ -71,14 +72,18 @@ def spread(documents: DataFrame) -> DataFrame:
 def term_hits(documents: DataFrame, terms: DataFrame) -> DataFrame:
     """Distinct (doc_id, kind, owner) for every term a document mentions.
 
-    The longest term length is read from the small term table; grams longer
-    than that can never match and are not generated.
+    Terms are indexed by their first word.  A document has one row per word, with
+    as many of the following words as the longest term needs.
     """
-    longest = terms.select(F.max(F.size(F.split("key", " "))).alias("n")).first()["n"] or 1
+    words = F.split("key", " ")
+    longest = terms.select(F.max(F.size(words)).alias("n")).first()["n"] or 1
+    index = stored(terms.groupBy(words[0].alias("word")).agg(F.collect_list(F.struct("kind", "owner", "key")).alias("terms")))
     tokenized = spread(documents).select("doc_id", tokens("text").alias("_tokens"))
-    grams = tokenized.select("doc_id", F.explode(ngrams(F.col("_tokens"), int(longest))).alias("key"))
-    hits = grams.join(terms, on="key")
-    return hits.select("doc_id", "kind", "owner").distinct()
+    here = tokenized.select("doc_id", "_tokens", F.posexplode("_tokens").alias("_pos", "word"))
+    phrase = F.concat(F.array_join(F.slice("_tokens", F.col("_pos") + 1, F.lit(int(longest))), " "), F.lit(" "))
+    found = here.select("doc_id", "word", phrase.alias("_phrase")).join(index, "word")
+    matching = F.filter("terms", lambda term: F.startswith(F.col("_phrase"), F.concat(term["key"], F.lit(" "))))
+    return found.select("doc_id", F.inline(matching)).select("doc_id", "kind", "owner").distinct()
 
 
 def literature_evidence(
@@ -92,7 +97,7 @@ def literature_evidence(
     n_docs counts distinct doc_ids mentioning any alias of the item, the
     keyword and (with context) any of the cohort's terms; only n_docs >= 1 rows.
     """
-    hits = term_hits(documents, term_table(aliases, keywords, context)).persist()
+    hits = stored(term_hits(documents, term_table(aliases, keywords, context)))
     items = hits.filter(F.col("kind") == "alias").select("doc_id", F.col("owner").alias("item"))
     kws = hits.filter(F.col("kind") == "keyword").select("doc_id", F.col("owner").alias("keyword"))
     joined = items.join(kws, on="doc_id")

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketnet.operators._keys import sized
+from basketnet.storage import stored
 from basketnet.operators.baskets import frequent_items, item_dictionary
 
 
@@ -38,7 +38,7 @@ def network_dictionary(
 
 def network_edges(rules: DataFrame, dictionary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One directed edge per rule: ids, labels, pair count, support percent and lift."""
-    ids = sized(dictionary.select(*by, "item", "item_id"))
+    ids = stored(dictionary.select(*by, "item", "item_id"))
     src = ids.withColumnRenamed("item", "lhs").withColumnRenamed("item_id", "source")
     dst = ids.withColumnRenamed("item", "rhs").withColumnRenamed("item_id", "target")
     joined = rules.join(src, on=[*by, "lhs"]).join(dst, on=[*by, "rhs"])
@@ -61,7 +61,7 @@ def network_nodes(
 ) -> DataFrame:
     """Distinct rule endpoints with id, label, basket count and support percent."""
     ends = rule_endpoints(rules, by)
-    ids = sized(dictionary.select(*by, "item", "item_id"))
+    ids = stored(dictionary.select(*by, "item", "item_id"))
     counts = freqs.select(*by, "item", "count", "n_transactions")
     joined = ends.join(ids, on=[*by, "item"]).join(counts, on=[*by, "item"])
     return joined.select(

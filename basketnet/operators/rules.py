@@ -11,12 +11,14 @@ bounds both the expansion per basket and every broadcast below.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketnet.functions import metrics
-from basketnet.operators._keys import attach_per_run, sized
+from basketnet.operators._keys import attach_per_run
+from basketnet.storage import stored
 from basketnet.operators.baskets import basket_totals, item_frequencies
 
 RULE_COLUMNS = [
@@ -25,6 +27,10 @@ RULE_COLUMNS = [
 ]
 
 SUPPORT_BASES = ("pair", "antecedent")
+# Tables of itemsets are broadcast up to this many rows.
+BROADCAST_SETS = 50_000
+# Mining stops going level by level once all subsets of what is left are at most this many.
+LAST_STEP_ROWS = 1_000_000
 
 
 def restrict_items(baskets: DataFrame, keep: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -39,17 +45,34 @@ def restrict_items(baskets: DataFrame, keep: DataFrame, by: Sequence[str] = ())
     return joined.withColumn("items", F.array_intersect("items", "_keep")).drop("_keep")
 
 
-def pair_counts(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def pair_counts(baskets: DataFrame, by: Sequence[str] = (), block: int = 1000) -> DataFrame:
     """(run keys, item_a, item_b, pair_count) for every co-occurring pair, item_a < item_b.
 
     Items in a basket are sorted, so pairing each position with the positions
     after it yields every unordered pair once, already in code-point order.
+    Baskets of more than ``block`` items are cut into blocks.  Each pair of
+    blocks is a row of its own, and these rows are dealt to all tasks.
     """
-    multi = baskets.filter(F.size("items") >= 2)
-    firsts = multi.select(*by, F.posexplode("items").alias("_pos", "item_a"), "items")
-    pairs = firsts.select(
-        *by, "item_a", F.explode(F.slice("items", F.col("_pos") + 2, F.size("items"))).alias("item_b")
+    size = F.size("items")
+    short = baskets.filter((size >= 2) & (size <= block))
+    long = baskets.filter(size > block)
+    last = F.floor((size - 1) / block).cast("int")
+    places = F.flatten(
+        F.transform(F.sequence(F.lit(0), last), lambda i: F.transform(F.sequence(i, last), lambda j: F.struct(i.alias("i"), j.alias("j"))))
     )
+    left, right = (F.slice("items", F.col(f"_at.{side}") * block + 1, F.lit(block)) for side in "ij")
+    blocks = long.select(*by, F.explode(places).alias("_at"), "items").select(
+        *by, left.alias("_left"), F.when(F.col("_at.i") < F.col("_at.j"), right).alias("_right")
+    )
+    blocks = blocks.repartition(int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    whole = short.select(*by, F.col("items").alias("_left"), F.lit(None).cast("array<string>").alias("_right"))
+
+    def expanded(rows: DataFrame) -> DataFrame:
+        firsts = rows.select(*by, F.posexplode("_left").alias("_pos", "item_a"), "_left", "_right")
+        others = F.coalesce("_right", F.slice("_left", F.col("_pos") + 2, F.size("_left")))
+        return firsts.select(*by, "item_a", F.explode(others).alias("item_b"))
+
+    pairs = expanded(whole).unionByName(expanded(blocks))
     return pairs.groupBy(*by, "item_a", "item_b").agg(F.count(F.lit(1)).alias("pair_count"))
 
 
@@ -75,7 +98,7 @@ def attach_item_counts(
     lhs = freqs.select(*by, F.col("item").alias("lhs"), F.col("count").alias("lhs_count"), "n_transactions")
     rhs = freqs.select(*by, F.col("item").alias("rhs"), F.col("count").alias("rhs_count"))
     if small_dictionary:
-        lhs, rhs = sized(lhs), sized(rhs)
+        lhs, rhs = stored(lhs), stored(rhs)
     return both.join(lhs, on=[*by, "lhs"]).join(rhs, on=[*by, "rhs"])
 
 
@@ -232,7 +255,8 @@ def itemset_rules(itemsets: DataFrame, n_transactions: int | None = None, by: Se
         *by, F.col("items")[0].alias("lhs"), F.col("freq").alias("lhs_count")
     )
     rests = itemsets.select(*by, F.col("items").alias("rhs"), F.col("freq").alias("rhs_count"))
-    joined = sides.join(singles, on=[*by, "lhs"]).join(rests, on=[*by, "rhs"])
+    # Files of sorted sets are far smaller than the sets in memory: never broadcast them.
+    joined = sides.join(singles.hint("merge"), on=[*by, "lhs"]).join(rests.hint("merge"), on=[*by, "rhs"])
     if totals is not None:
         joined = attach_per_run(joined, totals, by)
     else:
@@ -255,8 +279,8 @@ def itemset_rules(itemsets: DataFrame, n_transactions: int | None = None, by: Se
 def frequent_itemsets(baskets: DataFrame, min_support: float = 0.005, num_partitions: int | None = None) -> DataFrame:
     """Itemsets of every size with f >= ceil(min_support * N), via Spark ML's parallel FP-growth.
 
-    FP-growth has no grouping, so this covers one run; call it per run for
-    cohorts.  Output items are sorted by code point.
+    FP-growth has no grouping, so this covers one run; ``frequent_itemsets_by_run``
+    mines many.  Output items are sorted by code point.
     """
     from pyspark.ml.fpm import FPGrowth
 
@@ -267,20 +291,57 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.005, num_partit
     return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("long").alias("freq"))
 
 
-def frequent_itemsets_by_run(baskets: DataFrame, run: str, min_support: float) -> DataFrame:
-    """(run, items, freq): the frequent itemsets of each run, as if mined alone.
+def frequent_itemsets_by_run(baskets: DataFrame, by: Sequence[str], min_support: float) -> DataFrame:
+    """(run keys, items, freq): the frequent itemsets of each run, as if mined alone.
 
-    One FP-growth after the other, each spread over the cluster.  Runs are few,
-    such as cohorts.
+    All runs are mined together, one level per itemset size.  Two frequent sets
+    that differ only in their last item make a candidate.  A basket travels as
+    what it holds after a set's last item, and equal rests of a run are one row
+    with a count, so each level reads less than the one before.
     """
-    found = None
-    for row in baskets.select(run).distinct().orderBy(run).collect():
-        own = frequent_itemsets(baskets.where(F.col(run) == row[run]), min_support)
-        own = own.select(F.lit(row[run]).alias(run), "items", "freq")
-        found = own if found is None else found.unionByName(own)
-    if found is None:
-        return baskets.select(run, "items", F.lit(0).cast("long").alias("freq"))
-    return found
+    by = list(by)
+    least = metrics.min_count(min_support, "n_transactions").alias("_least")
+    singles = item_frequencies(baskets, by).select(*by, "item", "count", least).where("count >= _least")
+    singles = stored(singles)
+    leasts = stored(singles.select(*by, "_least").distinct())
+    rests = restrict_items(baskets, singles.select(*by, "item"), by).where(F.size("items") > 1)
+    rests = rests.groupBy(*by, F.col("items").alias("rest")).agg(F.count(F.lit(1)).alias("n"))
+    rests = rests.withColumn("head", F.array().cast("array<string>"))
+    found, n_sets = [singles.select(*by, F.array("item").alias("items"), F.col("count").alias("freq"))], singles.count()
+    while True:
+        sets = found[-1].select(*by, "items", F.slice("items", F.lit(1), F.size("items") - 1).alias("head"))
+        sets = sets.withColumn("last", F.element_at("items", -1))
+        siblings = sets.groupBy(*by, "head").agg(F.collect_set("last").alias("siblings"))
+        # What may follow a set: the last items of sets with the same beginning.
+        later = F.filter("siblings", lambda item: item > F.col("last")).alias("later")
+        follow = sets.join(siblings, [*by, "head"]).select(*by, "items", later).where(F.size("later") > 0)
+        # Files of sorted sets are far smaller than the sets in memory, so their number decides.
+        follow = F.broadcast(follow) if n_sets <= BROADCAST_SETS else follow.hint("merge")
+        at = rests.select(*by, "head", "rest", "n", F.posexplode("rest").alias("pos", "item"))
+        at = at.select(
+            *by, F.concat("head", F.array("item")).alias("items"), F.slice("rest", F.col("pos") + 2, F.size("rest")).alias("rest"), "n"
+        )
+        at = at.where(F.size("rest") > 0).join(follow, [*by, "items"])
+        at = at.select(*by, F.col("items").alias("head"), F.array_intersect("rest", "later").alias("rest"), "n")
+        rests = stored(at.where(F.size("rest") > 0).groupBy(*by, "head", "rest").agg(F.sum("n").alias("n")))
+        subsets = rests.agg(F.sum(F.pow(2.0, F.size("rest")))).first()[0] or 0
+        if subsets <= LAST_STEP_ROWS:
+            # All larger sets at once: every choice of what is left, with the set that it follows.
+            grown = F.reduce(
+                "rest",
+                F.array(F.col("head")),
+                lambda sets, item: F.concat(sets, F.transform(sets, lambda one: F.concat(one, F.array(item)))),
+            )
+            larger = rests.select(*by, "n", F.size("head").alias("_held"), F.explode(grown).alias("items"))
+            larger = larger.where(F.size("items") > F.col("_held")).groupBy(*by, "items").agg(F.sum("n").alias("freq"))
+            found.append(larger.join(leasts, by).where("freq >= _least").select(*by, "items", "freq"))
+            break
+        counts = rests.select(*by, "head", F.explode("rest").alias("item"), "n").groupBy(*by, "head", "item")
+        frequent = counts.agg(F.sum("n").alias("freq")).join(leasts, by).where("freq >= _least")
+        frequent = stored(frequent.select(*by, F.concat("head", F.array("item")).alias("items"), "freq"))
+        n_sets = frequent.count()
+        found.append(frequent)
+    return stored(reduce(DataFrame.unionByName, found).select(*by, "items", F.col("freq").cast("long").alias("freq")))
 
 
 def itemsets_of_size(itemsets: DataFrame, k: int) -> DataFrame:

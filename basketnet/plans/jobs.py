@@ -31,6 +31,7 @@ from basketnet.sinks.materialize import materialize
 from basketnet.sources import results as RS
 from basketnet.sources import transactions as TX
 from basketnet.sources.tables import read_table
+from basketnet.storage import stored
 
 
 def run_output(spark: SparkSession, job: str, out: str | None) -> str:
@@ -88,7 +89,7 @@ def cohort_network_job(spark: SparkSession, data_dir: str, out: str | None = Non
 def network_export_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish every cohort's joint-support network (1 %, 40 %) as rule, edge, node and JSON files.
 
-    Returns a manifest: (cohort, n_rules, n_edges, n_nodes, folder).
+    Returns a manifest: (cohort, n_rules, n_edges, n_nodes, folder), with zeros for cohorts without rules.
     """
     out = run_output(spark, "network_export", out)
     net = S.cohort_network(spark, data_dir)
@@ -96,12 +97,10 @@ def network_export_job(spark: SparkSession, data_dir: str, out: str | None = Non
     runs = _runs(net.baskets, S.COHORT_SUPPORT, S.COHORT_CONFIDENCE)
     docs = W.network_documents(_with_popup(nodes), net.edges, runs, S.COHORT)
     _publish(net.rules, net.edges, nodes, docs, out, S.COHORT)
-    counts = (
-        net.rules.groupBy("cohort").agg(F.count(F.lit(1)).alias("n_rules"))
-        .join(net.edges.groupBy("cohort").agg(F.count(F.lit(1)).alias("n_edges")), "cohort")
-        .join(nodes.groupBy("cohort").agg(F.count(F.lit(1)).alias("n_nodes")), "cohort")
-    )
-    return counts.withColumn("folder", F.lit(out))
+    manifest = runs.select("cohort")
+    for name, rows in (("n_rules", net.rules), ("n_edges", net.edges), ("n_nodes", nodes)):
+        manifest = manifest.join(rows.groupBy("cohort").agg(F.count(F.lit(1)).alias(name)), "cohort", "left")
+    return manifest.fillna(0).withColumn("folder", F.lit(out))
 
 
 def visual_encoding(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -134,7 +133,7 @@ def text_export_network_job(spark: SparkSession, data_dir: str, out: str | None
     out = run_output(spark, "text_export_network", out)
     by = ["file_name"]
     exports = read_table(spark, data_dir, "rx_text")
-    baskets = B.build_baskets(TX.usable_transactions(exports), by=by, txn="txn_id")
+    baskets = stored(B.build_baskets(TX.usable_transactions(exports), by=by, txn="txn_id"))
     net = item_network(baskets, by, S.WHOLE_SUPPORT, S.WHOLE_CONFIDENCE, S.MIN_LIFT)
     nodes = net.nodes_with_communities().checkpoint()
     report = (
@@ -190,7 +189,7 @@ def threshold_sweep_job(spark: SparkSession, data_dir: str, out: str | None = No
     out = run_output(spark, "threshold_sweep", out)
     checkpoint_dir(spark)
     baskets = S.cohort_baskets(spark, data_dir)
-    freqs = B.item_frequencies(baskets, S.COHORT).persist()
+    freqs = stored(B.item_frequencies(baskets, S.COHORT))
     points = S.grid(spark, data_dir)
     rules = R.sweep_rules(baskets, points, S.COHORT, S.MIN_LIFT, freqs=freqs).checkpoint()
     W.write_rules(rules, os.path.join(out, "rules"), SWEEP)
@@ -211,7 +210,7 @@ def antecedent_sweep_job(spark: SparkSession, data_dir: str, out: str | None = N
     out = run_output(spark, "antecedent_sweep", out)
     checkpoint_dir(spark)
     baskets = S.cohort_baskets(spark, data_dir)
-    freqs = B.item_frequencies(baskets, S.COHORT).persist()
+    freqs = stored(B.item_frequencies(baskets, S.COHORT))
     points = S.grid(spark, data_dir)
     rules = R.sweep_rules(baskets, points, S.COHORT, S.MIN_LIFT, freqs, "antecedent").checkpoint()
     nodes, edges = _sweep_network(rules, freqs, points, "antecedent")
@@ -352,10 +351,11 @@ def result_publish_job(spark: SparkSession, data_dir: str, out: str | None = Non
 
 
 def basket_upsert_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Apply all daily load batches that the stored basket table lacks, compact it and return it.
+    """Apply all daily load batches that the stored basket table lacks, and return the table.
 
     Each batch is an increment of its own, so late lines join the
-    prescriptions that earlier batches created, and a replay changes nothing.
+    prescriptions that earlier batches created, and a replay writes nothing.
+    Buckets with many increments are compacted.
     """
     out = out or stable_output(spark, "basket_upsert", data_dir)
     lines = S.prescription_items(spark, data_dir, extra=("clinic_code", "line_no", "batch_id"))
@@ -403,3 +403,12 @@ def network_json_job(spark: SparkSession, data_dir: str, out: str | None = None)
     runs = _runs(net.baskets, S.COHORT_SUPPORT, S.COHORT_CONFIDENCE)
     W.write_network_json(W.network_documents(nodes, net.edges, runs, S.COHORT), out, S.COHORT)
     return spark.read.text(out).select("cohort", F.col("value").alias("json"))
+
+
+def network_lines_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write every cohort's network with one JSON element per line, for networks of any size, and read it back."""
+    out = run_output(spark, "json_lines", out)
+    net = S.cohort_network(spark, data_dir)
+    nodes = _with_popup(S.enriched_nodes(net, spark, data_dir))
+    W.write_network_lines(nodes, net.edges, _runs(net.baskets, S.COHORT_SUPPORT, S.COHORT_CONFIDENCE), out, S.COHORT)
+    return spark.read.text(out).select("cohort", F.col("value").alias("element"))

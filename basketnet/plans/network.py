@@ -3,8 +3,8 @@
 baskets -> item frequencies -> one-to-one rules -> node ids -> directed edges
 -> nodes -> undirected graph -> communities -> modularity -> summary.
 
-Baskets and item frequencies are persisted, as the rules, the dictionary and
-the nodes all read them.  The rules are checkpointed once
+Item frequencies are stored, as the rules, the dictionary and the nodes all read
+them; the baskets should be a stored table too.  The rules are checkpointed once
 (they are small: at most (mean basket size / min_support)^2 per run) because the graph steps
 read them several times and community detection iterates.
 """
@@ -28,6 +28,7 @@ from basketnet.operators.graph import (
 )
 from basketnet.operators.rules import pair_rules
 from basketnet.session import checkpoint_dir
+from basketnet.storage import stored
 
 
 @dataclass
@@ -79,12 +80,11 @@ def item_network(
     """Build the network tables of every run in ``baskets``."""
     by = list(by)
     checkpoint_dir(baskets.sparkSession)
-    baskets = baskets.persist()
-    freqs = item_frequencies(baskets, by).persist()
+    freqs = stored(item_frequencies(baskets, by))
     rules = pair_rules(baskets, by, min_support, min_confidence, min_lift, support_basis, freqs).checkpoint()
-    dictionary = network_dictionary(
-        freqs, rules, min_support, by, include_endpoints=(support_basis == "antecedent")
-    ).persist()
+    dictionary = stored(
+        network_dictionary(freqs, rules, min_support, by, include_endpoints=(support_basis == "antecedent"))
+    )
     edges = network_edges(rules, dictionary, by)
     nodes = network_nodes(rules, dictionary, freqs, by)
     und = undirected_edges(edges, by)

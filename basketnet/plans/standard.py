@@ -31,6 +31,7 @@ from basketnet.sources import metadata as M
 from basketnet.sources import results as RS
 from basketnet.sources import transactions as TX
 from basketnet.sources.tables import cohort_items, prescription_items, read_table
+from basketnet.storage import stored, stored_once
 
 COHORT = ["cohort"]
 # Whole-table study settings: minimum support, confidence and lift.
@@ -42,15 +43,15 @@ COHORT_SUPPORT, COHORT_CONFIDENCE = 0.01, 0.4
 def whole_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baskets per rx_id over the whole table, cohorts ignored.
 
-    Persisted: every analysis reads its baskets two or three times (item
-    counts, pruned pair counts, N), and equal plans share one cached copy.
+    Stored, as every analysis reads its baskets two or three times (item counts,
+    pruned pair counts, N).  Analyses of one session share the copy.
     """
-    return B.build_baskets(prescription_items(spark, data_dir)).persist()
+    return stored_once(B.build_baskets(prescription_items(spark, data_dir)))
 
 
 def cohort_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Baskets per (cohort, rx_id), undiagnosed prescriptions left out; persisted like ``whole_baskets``."""
-    return B.build_baskets(cohort_items(spark, data_dir), by=COHORT).persist()
+    """Baskets per (cohort, rx_id), undiagnosed prescriptions left out; stored like ``whole_baskets``."""
+    return stored_once(B.build_baskets(cohort_items(spark, data_dir), by=COHORT))
 
 
 def cohort_network(spark: SparkSession, data_dir: str, support_basis: str = "pair") -> ItemNetwork:
@@ -115,6 +116,12 @@ def basket_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.basket_matrix(baskets, _herbs(baskets))
 
 
+def sparse_basket_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prescription-by-herb matrix for any number of herbs: each row lists the numbers of its herbs."""
+    baskets = whole_baskets(spark, data_dir)
+    return B.sparse_basket_matrix(baskets, B.item_dictionary(baskets.select(F.explode("items").alias("item"))))
+
+
 # ---- rules --------------------------------------------------------------------------------------
 
 
@@ -161,7 +168,7 @@ def itemsets_of_size(spark: SparkSession, data_dir: str) -> DataFrame:
 def itemset_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """One herb -> the rest of each frequent combination, confidence > 0.2 and lift > 1."""
     baskets = whole_baskets(spark, data_dir)
-    itemsets = R.frequent_itemsets(baskets, WHOLE_SUPPORT).persist()
+    itemsets = stored(R.frequent_itemsets(baskets, WHOLE_SUPPORT))
     rules = R.itemset_rules(itemsets, totals=B.basket_totals(baskets))
     return R.filter_rules(rules, WHOLE_CONFIDENCE, MIN_LIFT)
 
@@ -318,8 +325,8 @@ def enrich_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def herb_evidence_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prescribed herb: basket count and percent, rules it takes part in, mechanisms."""
-    baskets = whole_baskets(spark, data_dir).persist()
-    freqs = B.item_frequencies(baskets).persist()
+    baskets = whole_baskets(spark, data_dir)
+    freqs = stored(B.item_frequencies(baskets))
     rules = R.pair_rules(baskets, (), WHOLE_SUPPORT, WHOLE_CONFIDENCE, MIN_LIFT, freqs=freqs)
     ends = rules.select(F.inline(F.array(F.struct(F.col("lhs").alias("item")), F.struct(F.col("rhs").alias("item")))))
     n_rules = ends.groupBy("item").agg(F.count(F.lit(1)).alias("n_rules"))
@@ -345,7 +352,7 @@ def cohort_sweep_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules, nodes and undirected edges for every cohort and grid point, zeros included."""
     baskets = cohort_baskets(spark, data_dir)
     points = grid(spark, data_dir)
-    rules = R.sweep_rules(baskets, points, COHORT, MIN_LIFT).persist()
+    rules = stored(R.sweep_rules(baskets, points, COHORT, MIN_LIFT))
     keys = ["cohort", "grid_id"]
     n_rules = rules.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rules"))
     n_nodes = G.rule_endpoints(rules, keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_nodes"))
@@ -519,17 +526,23 @@ def union_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cohort, herb combinations of every size in at least 1 % of its prescriptions."""
-    return R.frequent_itemsets_by_run(cohort_baskets(spark, data_dir), "cohort", COHORT_SUPPORT)
+    return R.frequent_itemsets_by_run(cohort_baskets(spark, data_dir), COHORT, COHORT_SUPPORT)
 
 
 def cohort_itemset_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cohort, one herb -> the rest of each frequent combination, confidence > 0.4 and lift > 1."""
     baskets = cohort_baskets(spark, data_dir)
-    itemsets = R.frequent_itemsets_by_run(baskets, "cohort", COHORT_SUPPORT).persist()
+    itemsets = R.frequent_itemsets_by_run(baskets, COHORT, COHORT_SUPPORT)
     rules = R.itemset_rules(itemsets, by=COHORT, totals=B.basket_totals(baskets, COHORT))
     return R.filter_rules(rules, COHORT_CONFIDENCE, MIN_LIFT)
 
 
+def cohort_itemsets_everywhere(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Herb combinations of three or more that are frequent in a cohort: how many of all prescriptions hold each."""
+    sets = cohort_itemsets(spark, data_dir).where(F.size("items") >= 3)
+    return B.itemset_support(sets, B.item_bitmaps(whole_baskets(spark, data_dir)))
+
+
 def cohort_signature_herbs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cohort and herb: how often the cohort prescribes it, and how often all others together do."""
     freqs = B.item_frequencies(cohort_baskets(spark, data_dir), COHORT)
@@ -555,9 +568,11 @@ def yearly_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort's rules per calendar year (1 %, 40 %, lift above 1), and whether the year before lacked them."""
     run = ["cohort", "year"]
     lines = prescription_items(spark, data_dir, extra=("issued_at",)).where("cohort is not null")
-    baskets = B.build_baskets(lines.withColumn("year", F.year("issued_at")), by=run).persist()
+    # Years are those of UTC, whatever the session's time zone.
+    in_utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("issued_at").cast("timestamp_ntz"))
+    baskets = stored(B.build_baskets(lines.withColumn("year", F.year(in_utc)), by=run))
     rules = R.pair_rules(baskets, run, COHORT_SUPPORT, COHORT_CONFIDENCE, MIN_LIFT)
-    rules = rules.select(*run, "lhs", "rhs", "pair_count", "support", "confidence", "lift").persist()
+    rules = stored(rules.select(*run, "lhs", "rhs", "pair_count", "support", "confidence", "lift"))
     next_year = (F.col("year") + 1).alias("year")
     runs = baskets.select("cohort", next_year).distinct().withColumn("follows", F.lit(True))
     before = rules.select("cohort", next_year, "lhs", "rhs").withColumn("known", F.lit(True))

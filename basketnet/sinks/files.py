@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,6 +92,24 @@ def read_nodes(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(sep="\t", **READ_CSV).csv(path)
 
 
+def _renamed(column: str, compat: bool) -> str:
+    return LEGACY_KEYS.get(column, column) if compat else column
+
+
+def _node_data(nodes: DataFrame, by: Sequence[str], compat: bool = False) -> Column:
+    """A node's fields, its id as text and again as its name."""
+    others = [F.col(c).alias(_renamed(c, compat)) for c in nodes.columns if c not in by and c != "id"]
+    name = F.col("id").cast("string")
+    return F.struct(name.alias("id"), name.alias("name"), *others)
+
+
+def _edge_data(edges: DataFrame, by: Sequence[str], compat: bool = False) -> Column:
+    """An edge's fields, with an id made of its ends."""
+    ends = [F.col(c).cast("string").alias(c) for c in ("source", "target")]
+    others = [F.col(c).alias(_renamed(c, compat)) for c in edges.columns if c not in by and c not in ("source", "target")]
+    return F.struct(F.concat_ws("-", *ends).alias("id"), *ends, *others)
+
+
 def network_documents(
     nodes: DataFrame,
     edges: DataFrame,
@@ -106,26 +124,10 @@ def network_documents(
     ``name`` equals its id.  Elements are sorted by id so documents are
     reproducible.  Non-ASCII text is written as is.
     """
-    node_fields = [c for c in nodes.columns if c not in by]
-
-    def renamed(c: str) -> str:
-        return LEGACY_KEYS.get(c, c) if compat else c
-
-    node_data = F.struct(
-        F.col("id").cast("string").alias("id"),
-        F.col("id").cast("string").alias("name"),
-        *[F.col(c).alias(renamed(c)) for c in node_fields if c != "id"],
-    )
+    node_data, edge_data = _node_data(nodes, by, compat), _edge_data(edges, by, compat)
     node_list = nodes.groupBy(*by).agg(
         F.array_sort(F.collect_list(F.struct(F.col("id").alias("_k"), F.struct(node_data.alias("data")).alias("e")))).alias("_n")
     ).select(*by, F.transform("_n", lambda x: x["e"]).alias("nodes"))
-    edge_fields = [c for c in edges.columns if c not in by]
-    edge_data = F.struct(
-        F.concat_ws("-", F.col("source").cast("string"), F.col("target").cast("string")).alias("id"),
-        F.col("source").cast("string").alias("source"),
-        F.col("target").cast("string").alias("target"),
-        *[F.col(c).alias(renamed(c)) for c in edge_fields if c not in ("source", "target")],
-    )
     edge_list = edges.groupBy(*by).agg(
         F.array_sort(
             F.collect_list(F.struct(F.col("source").alias("_s"), F.col("target").alias("_t"), F.struct(edge_data.alias("data")).alias("e")))
@@ -150,3 +152,27 @@ def write_network_json(documents: DataFrame, path: str, by: Sequence[str] = ())
     if by:
         writer = writer.partitionBy(*by)
     writer.text(path)
+
+
+def write_network_lines(
+    nodes: DataFrame, edges: DataFrame, runs: DataFrame, path: str, by: Sequence[str] = (), compat: bool = False
+) -> None:
+    """Write each run's network with one JSON element per line: its name and collection, its nodes, then its edges.
+
+    The elements equal those of ``network_documents``, in the same order across a
+    run's files, but a run is spread over tasks by ranges.
+    """
+    keep = {"ignoreNullFields": "false"}
+
+    def lines(rows: DataFrame, part: int, first: Column, second: Column, data: Column) -> DataFrame:
+        order = [F.lit(part).alias("_part"), first.cast("long").alias("_first"), second.cast("long").alias("_second")]
+        return rows.select(*by, *order, F.to_json(F.struct(data.alias("data")), keep).alias("value"))
+
+    rows = lines(runs, 0, F.lit(0), F.lit(0), F.struct("name", "collection"))
+    rows = rows.unionByName(lines(nodes, 1, F.col("id"), F.lit(0), _node_data(nodes, by, compat)))
+    rows = rows.unionByName(lines(edges, 2, F.col("source"), F.col("target"), _edge_data(edges, by, compat)))
+    order = [*by, "_part", "_first", "_second"]
+    writer = rows.repartitionByRange(*order).sortWithinPartitions(*order).select(*by, "value").write
+    if by:
+        writer = writer.partitionBy(*by)
+    writer.text(path)

@@ -9,10 +9,11 @@ unparsable ones are set aside with their path instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketnet.functions.labels import TAG_PATTERN, file_name, tag_confidence, tag_support
+from basketnet.operators._keys import number_in_order
 from basketnet.operators.runs import SchemaMismatch
 from basketnet.sinks.files import LEGACY_KEYS
 
@@ -197,7 +198,7 @@ def union_edge_files(listing: DataFrame) -> DataFrame:
     their number.  Files with edges and differing headers raise SchemaMismatch.
     """
     files = listing.where(~F.col("is_dir") & F.col("path").endswith(".edges.txt"))
-    numbers = files.select("path", (F.row_number().over(Window.orderBy("path")) - 1).alias("iteration"))
+    numbers = number_in_order(files.select("path"), ["path"], "iteration")
     lines = F.split(F.coalesce("body", F.lit("")), "\n")
     edges = F.filter(F.slice(lines, 2, F.greatest(F.size(lines), F.lit(1))), lambda line: line != "")
     runs = files.select("path", lines[0].alias("header"), edges.alias("edges")).where(F.size("edges") > 0)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketnet.functions.items import strip_spaces, usable
-from basketnet.operators._keys import sized
+from basketnet.storage import stored
 
 DELIMITER = r" +|,|\t"
 HEADER_FIELD = "rx_no"
@@ -65,7 +65,7 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     blocks = raw.groupBy("_file", "_block").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    numbered = raw.join(sized(offsets), ["_file", "_block"])
+    numbered = raw.join(stored(offsets), ["_file", "_block"])
     line_no = (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("long")
     return numbered.select("file_name", line_no.alias("line_no"), "line")
 

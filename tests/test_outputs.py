@@ -126,7 +126,7 @@ def test_itemsets_per_run_equal_brute_force(spark):
                 n = sum(set(items) <= basket for basket in own)
                 if n >= 0.3 * len(own):
                     want[run, items] = n
-    got = {(r["run"], tuple(r["items"])): r["freq"] for r in R.frequent_itemsets_by_run(baskets, "run", 0.3).collect()}
+    got = {(r["run"], tuple(r["items"])): r["freq"] for r in R.frequent_itemsets_by_run(baskets, ["run"], 0.3).collect()}
     assert got == want
     assert standard.cohort_itemset_rules(spark, data_dir("sf0.001")).where("confidence <= 0.4 or lift <= 1").count() == 0
 
