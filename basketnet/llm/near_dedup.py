@@ -45,6 +45,7 @@ SHINGLE_BITS = 44
 RAREST = 1 / 512
 DRAWS = 1 << 16
 LEADER_ROUNDS = 2
+GROUPS = 64
 
 
 class Reader:
@@ -278,7 +279,9 @@ def rare_pairs(members: DataFrame, texts: DataFrame, weights: np.ndarray) -> Dat
     ``members`` has one row per document with ``class``, ``own`` and ``shared``.
     Each document lists its shingles from rare to common.  Similar documents have
     so much in common that a shingle of both stands within the first 22 % of the
-    heavier one's weight and the first 13 % of the lighter one's.
+    heavier one's weight and the first 13 % of the lighter one's.  Of those that
+    meet there, most are told apart by how their weight is spread over 64 groups of
+    shingles: two documents have at most the smaller weight of each group in common.
     """
     rows = stored(shingle_rows(texts.join(members.select("doc_id"), "doc_id", "left_semi"), weights))
     holders = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"))
@@ -287,11 +290,18 @@ def rare_pairs(members: DataFrame, texts: DataFrame, weights: np.ndarray) -> Dat
     total = F.col("own") + F.col("shared")
     listed = listed.where("holders > 1").join(members, "doc_id").withColumn("total", total)
     depth = F.col("before") / F.col("total") - 1e-6
+    group = F.pmod("shingle", F.lit(GROUPS))
+    spread = listed.groupBy("doc_id", group.alias("group")).agg(F.sum("weight").alias("weight")).groupBy("doc_id")
+    spread = spread.agg(F.map_from_entries(F.collect_list(F.struct("group", "weight"))).alias("held"))
+    weights_held = F.transform(F.sequence(F.lit(0), F.lit(GROUPS - 1)), lambda g: F.coalesce(F.try_element_at("held", g.cast("long")), F.lit(0.0)))
+    listed = listed.join(stored(spread.select("doc_id", weights_held.alias("spread"))), "doc_id")
     heavy = listed.where(depth <= 1 - SIMILARITY)
     light = listed.where(depth <= 1 - 2 * SIMILARITY / (1 + SIMILARITY))
     ordered = F.struct("l.total", "l.doc_id") < F.struct("h.total", "h.doc_id")
     across = (F.col("l.shingle") == F.col("h.shingle")) & (F.col("l.class") != F.col("h.class")) & ordered
-    pairs = light.alias("l").join(heavy.alias("h"), across & _can_link("l", "h"))
+    common = F.aggregate(F.zip_with("l.spread", "h.spread", lambda a, b: F.least(a, b)), F.lit(0.0), lambda total, weight: total + weight)
+    enough = common * (1 + SIMILARITY) >= (SIMILARITY - 1e-6) * (F.col("l.total") + F.col("h.total"))
+    pairs = light.alias("l").join(heavy.alias("h"), across & _can_link("l", "h") & enough)
     return pairs.select(F.col("l.doc_id").alias("u"), F.col("h.doc_id").alias("v")).distinct()
 
 
