@@ -471,6 +471,107 @@ WHERE s.lhs_count >= ceil((g.support_pct / 100.0::DOUBLE) * s.n_transactions::DO
   AND s.confidence > g.confidence_pct / 100.0::DOUBLE AND s.lift > 1.0::DOUBLE
 """
 
+_COHORT_BASKETS = f"""
+{USABLE_LINES.strip()},
+b AS (SELECT DISTINCT cohort, rx_id, item FROM lines WHERE cohort IS NOT NULL),
+n AS (SELECT cohort, count(DISTINCT rx_id) AS n FROM b GROUP BY cohort),
+f AS (SELECT cohort, item, count(*) AS c FROM b GROUP BY ALL)"""
+
+_COHORT_LINKS = f"""
+rules AS ({_rules("cohort", 0.01, 0.4, 1.0)}),
+links AS (SELECT DISTINCT cohort, least(lhs, rhs) AS item_1, greatest(lhs, rhs) AS item_2, pair_count, lift FROM rules)"""
+
+MISSING_ITEMS = f"""
+WITH {_COHORT_LINKS.strip()}, {_COHORT_BASKETS.strip()}
+SELECT b.cohort, b.rx_id, r.rhs AS item, count(*)::BIGINT AS n_rules, max(r.confidence) AS confidence,
+       first(r.lhs ORDER BY r.confidence DESC, r.lhs) AS based_on
+FROM b JOIN rules r ON r.cohort = b.cohort AND r.lhs = b.item
+WHERE NOT EXISTS (SELECT 1 FROM b o WHERE o.cohort = b.cohort AND o.rx_id = b.rx_id AND o.item = r.rhs)
+GROUP BY b.cohort, b.rx_id, r.rhs
+"""
+
+LINKED_TRIPLES = f"""
+WITH {_COHORT_LINKS.strip()}, {_COHORT_BASKETS.strip()},
+t AS (
+  SELECT x.cohort, x.item_1, x.item_2, y.item_2 AS item_3, least(x.pair_count, y.pair_count, z.pair_count) AS m
+  FROM links x JOIN links y ON y.cohort = x.cohort AND y.item_1 = x.item_1 AND y.item_2 > x.item_2
+  JOIN links z ON z.cohort = x.cohort AND z.item_1 = x.item_2 AND z.item_2 = y.item_2
+),
+c AS (
+  SELECT t.cohort, t.item_1, t.item_2, t.item_3, count(*) AS k
+  FROM t JOIN b x ON x.cohort = t.cohort AND x.item = t.item_1
+  JOIN b y ON y.cohort = t.cohort AND y.item = t.item_2 AND y.rx_id = x.rx_id
+  JOIN b z ON z.cohort = t.cohort AND z.item = t.item_3 AND z.rx_id = x.rx_id
+  GROUP BY ALL
+)
+SELECT cohort, item_1, item_2, item_3, coalesce(k, 0)::BIGINT AS triple_count, m AS min_pair_count
+FROM t LEFT JOIN c USING (cohort, item_1, item_2, item_3)
+"""
+
+LINKS_IN_LITERATURE = f"""
+WITH {_COHORT_LINKS.strip()}, {_TERMS.strip()},
+herbs AS (SELECT item_1 AS item FROM links UNION SELECT item_2 FROM links),
+own AS (
+  SELECT item, array_to_string({_tokens("item")}, ' ') AS key FROM herbs
+  UNION SELECT owner, key FROM terms WHERE kind = 'alias'
+),
+m AS (SELECT DISTINCT doc_id, item FROM grams JOIN own ON own.key = grams.g WHERE own.key <> ''),
+d AS (SELECT x.item AS item_1, y.item AS item_2, count(DISTINCT x.doc_id) AS k FROM m x JOIN m y USING (doc_id) GROUP BY ALL)
+SELECT cohort, item_1, item_2, pair_count, lift, coalesce(k, 0)::BIGINT AS n_docs FROM links LEFT JOIN d USING (item_1, item_2)
+"""
+
+SAVED_LINKS_TODAY = f"""
+WITH {_COHORT_BASKETS.strip()},
+docs AS (
+  SELECT path, CASE WHEN json_valid(body) THEN body::JSON END AS j FROM result_files WHERE NOT is_dir AND path LIKE '%.json'
+),
+runs AS (
+  SELECT path, upper(regexp_extract(j->'data'->>'collection', 'rx_export_(.*?)\\.csv', 1)) AS cohort,
+         try_cast(regexp_extract(j->'data'->>'name', 'S(\\d{{4}})p_C(\\d{{2}})p', 1) AS DOUBLE) / 10000 AS s,
+         try_cast(regexp_extract(j->'data'->>'name', 'S(\\d{{4}})p_C(\\d{{2}})p', 2) AS DOUBLE) / 100 AS c
+  FROM docs WHERE j IS NOT NULL
+),
+nodes AS (
+  SELECT path, d->>'id' AS id, first(d->>'label' ORDER BY i) AS label
+  FROM (SELECT path, unnest(l) AS d, generate_subscripts(l, 1) AS i FROM (SELECT path, j->'$.elements.nodes[*].data' AS l FROM docs))
+  GROUP BY ALL
+),
+edges AS (SELECT path, unnest(j->'$.elements.edges[*].data') AS d FROM docs),
+e AS (
+  SELECT edges.path, x.label AS lhs, y.label AS rhs, (d->>'lift')::DOUBLE AS saved_lift
+  FROM edges JOIN nodes x ON x.path = edges.path AND x.id = d->>'source' JOIN nodes y ON y.path = edges.path AND y.id = d->>'target'
+),
+p AS (
+  SELECT x.cohort, x.item AS lhs, y.item AS rhs, count(*) AS k FROM b x JOIN b y ON y.cohort = x.cohort AND y.rx_id = x.rx_id GROUP BY ALL
+),
+r AS (
+  SELECT e.*, runs.cohort, runs.s, runs.c, n.n, fl.c AS lc, coalesce(p.k, 0)::BIGINT AS pair_count,
+         (n.n::DOUBLE * coalesce(p.k, 0)::DOUBLE) / (fl.c::DOUBLE * fr.c::DOUBLE) AS lift
+  FROM e JOIN runs ON runs.path = e.path AND runs.s IS NOT NULL AND runs.c IS NOT NULL JOIN n ON n.cohort = runs.cohort
+  LEFT JOIN f fl ON fl.cohort = n.cohort AND fl.item = e.lhs LEFT JOIN f fr ON fr.cohort = n.cohort AND fr.item = e.rhs
+  LEFT JOIN p ON p.cohort = n.cohort AND p.lhs = e.lhs AND p.rhs = e.rhs
+)
+SELECT path, cohort, lhs, rhs, saved_lift, pair_count, lift,
+       coalesce(lift > 1 AND pair_count >= ceil(s * n::DOUBLE) AND pair_count::DOUBLE / lc::DOUBLE > c, false) AS holds
+FROM r
+"""
+
+COMPLETE_NETWORKS = f"""
+WITH {_COHORT_BASKETS.strip()},
+ids AS (SELECT cohort, item, c, row_number() OVER (PARTITION BY cohort ORDER BY item) - 1 AS id FROM f),
+p AS (
+  SELECT x.cohort, x.item AS a, y.item AS b, count(*) AS k
+  FROM b x JOIN b y ON y.cohort = x.cohort AND y.rx_id = x.rx_id AND x.item < y.item GROUP BY ALL
+),
+e AS (
+  SELECT cohort, 'node' AS kind, id, item AS label, NULL::BIGINT AS source, NULL::BIGINT AS target, c AS count, NULL::DOUBLE AS lift FROM ids
+  UNION ALL
+  SELECT p.cohort, 'edge', NULL, NULL, x.id, y.id, p.k, (n.n::DOUBLE * p.k::DOUBLE) / (x.c::DOUBLE * y.c::DOUBLE)
+  FROM p JOIN ids x ON x.cohort = p.cohort AND x.item = p.a JOIN ids y ON y.cohort = p.cohort AND y.item = p.b JOIN n ON n.cohort = p.cohort
+)
+SELECT *, row_number() OVER (PARTITION BY cohort ORDER BY kind = 'edge', id, source, target) AS line_no FROM e
+"""
+
 _EVIDENCE_QUERIES = {
     "item_mechanisms": ITEM_MECHANISM_LISTS,
     "literature_evidence": COHORT_ITEM_KEYWORD_EVIDENCE,
@@ -529,5 +630,10 @@ def by_query() -> dict[str, str]:
         "cohort_signature_herbs": ITEM_SHARE_AGAINST_OTHER_COHORTS,
         "yearly_rules": RULES_PER_YEAR,
         "antecedent_sweep_job": GRID_RULES_ANTECEDENT,
+        "herb_suggestion_job": MISSING_ITEMS,
+        "linked_triples": LINKED_TRIPLES,
+        "pair_literature_job": LINKS_IN_LITERATURE,
+        "published_link_check_job": SAVED_LINKS_TODAY,
+        "full_network_export_job": COMPLETE_NETWORKS,
         **_EVIDENCE_QUERIES,
     }

@@ -176,3 +176,17 @@ def write_network_lines(
     if by:
         writer = writer.partitionBy(*by)
     writer.text(path)
+
+
+def write_elements(elements: DataFrame, path: str, by: Sequence[str] = ()) -> None:
+    """Write numbered elements as one JSON object per line, in order of ``line_no`` across the files of a run.
+
+    Fields that an element lacks are left out of its line.
+    """
+    order = [*by, "line_no"]
+    fields = F.struct(*[c for c in elements.columns if c not in order])
+    rows = elements.repartitionByRange(*order).sortWithinPartitions(*order).select(*by, F.to_json(fields).alias("value"))
+    writer = rows.write
+    if by:
+        writer = writer.partitionBy(*by)
+    writer.text(path)

@@ -168,6 +168,33 @@ def collected_edges(listing: DataFrame) -> DataFrame:
     return network_elements(listing).filter(F.col("kind") == "edge").select("path", "source", "target", "lift")
 
 
+def published_runs(listing: DataFrame) -> DataFrame:
+    """(path, cohort, min_support, min_confidence) of every valid document, null where its data does not say.
+
+    The cohort is that of the export file the collection is named after, such as ``rx_export_pso.csv``.
+    """
+    tag, collection = F.col("doc.data.name"), F.col("doc.data.collection")
+    return _valid_documents(listing).select(
+        "path",
+        F.upper(F.nullif(F.regexp_extract(collection, r"rx_export_(.*?)\.csv", 1), F.lit(""))).alias("cohort"),
+        tag_support(tag).alias("min_support"),
+        tag_confidence(tag).alias("min_confidence"),
+    )
+
+
+def labelled_edges(listing: DataFrame) -> DataFrame:
+    """(path, lhs, rhs, saved_lift): the edges of valid documents with the labels of their ends.
+
+    Of nodes with the same id, the first in the document counts.  Edges without both labels are left out.
+    """
+    nodes = _valid_documents(listing).select("path", F.posexplode("doc.elements.nodes").alias("at", "e"))
+    labels = nodes.groupBy("path", F.col("e.data.id").alias("id")).agg(F.min_by("e.data.label", "at").alias("label"))
+    labels = labels.where("label is not null")
+    edges = collected_edges(listing).join(labels.toDF("path", "source", "lhs"), ["path", "source"])
+    edges = edges.join(labels.toDF("path", "target", "rhs"), ["path", "target"])
+    return edges.select("path", "lhs", "rhs", F.col("lift").alias("saved_lift"))
+
+
 def unparsable_documents(listing: DataFrame) -> DataFrame:
     """Paths of ``.json`` bodies that are not valid JSON."""
     documents = listing if "doc" in listing.columns else parsed_documents(listing)
