@@ -73,6 +73,7 @@ def mix(
     share: float = 1.0,
     epochs: int = 1,
     seed: int = 0,
+    epoch_column: str = "epoch",
 ) -> DataFrame:
     """Draw documents so that the leaves' words follow the target weights.
 
@@ -81,8 +82,8 @@ def mix(
     per level and value, 1 where none is given.  ``share`` is the budget as a
     share of the corpus' words, ``epochs`` how often a document may be used.
 
-    Returns the columns of ``docs`` and ``epoch`` (from 0); a column of that
-    name in the input is replaced.  A leaf ends with the document that reaches
+    Returns the columns of ``docs`` and the epoch (from 0) as ``epoch_column``;
+    a column of that name in the input is replaced.  A leaf ends with the document that reaches
     its budget.  Rows that repeat a ``doc_id`` are drawn or left together.
     Documents without words cost nothing and take part in the draw.
     """
@@ -117,8 +118,8 @@ def mix(
     plan = stored(plan.join(cuts, inner, "left"))
 
     times = F.col("whole") + F.coalesce((drawn(F.col("whole")) <= F.col("cut")).cast("int"), F.lit(0))
-    rows = docs.select(F.struct(*[c for c in docs.columns if c != "epoch"]).alias("row"), "doc_id", *keyed)
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != epoch_column]).alias("row"), "doc_id", *keyed)
     rows = rows.join(plan, inner).withColumn("times", times).where("times > 0")
-    return rows.select("row", F.explode(F.sequence(F.lit(0), F.col("times").cast("int") - 1)).alias("epoch")).select(
-        "row.*", "epoch"
+    return rows.select("row", F.explode(F.sequence(F.lit(0), F.col("times").cast("int") - 1)).alias(epoch_column)).select(
+        "row.*", epoch_column
     )

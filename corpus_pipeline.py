@@ -33,7 +33,9 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw documents, none twice, so that sources come close to their target weights."""
-    return mixing.mix(docs, mix_levels(), MIX_WEIGHTS, share=MIX_SHARE, epochs=1).select(*docs.columns)
+    unused = "_".join([*docs.columns, "epoch"])
+    mixed = mixing.mix(docs, mix_levels(), MIX_WEIGHTS, share=MIX_SHARE, epochs=1, epoch_column=unused)
+    return mixed.select(*docs.columns)
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
