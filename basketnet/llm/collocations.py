@@ -35,6 +35,8 @@ MARK_BITS = 24
 BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 SEPARATORS = BREAKS | np.isin(np.arange(256), list(b" \t"))
 FLUSH = 1 << 20
+# Small enough for the arrays of a chunk to stay in the processor's cache.
+CHUNK_BYTES = 1 << 18
 
 
 class Reader:
@@ -66,13 +68,7 @@ class Phrases:
         ends = np.flatnonzero((piece[1:] != piece[:-1]) | (found.docs[1:] != found.docs[:-1]))
         ends = np.append(ends, n - 1)[: n or 0]
         self.room = np.repeat(ends, np.diff(np.append(-1, ends))) - np.arange(n) + 1 if n else np.zeros(0, int)
-        # The words again, each with one blank behind it.
-        sizes = found.ends - found.starts + 1
-        self.after = np.cumsum(sizes)
-        self.first = self.after - sizes
-        source = np.arange(self.after[-1] if n else 0) + np.repeat(found.starts - self.first, sizes)
-        self.text = np.append(data, np.uint8(32))[source]
-        self.text[self.after - 1] = 32
+        self.data, self.first, self.sizes = data, found.starts, found.ends - found.starts
 
     def starts(self, length: int) -> np.ndarray:
         """Where phrases of ``length`` words begin; none crosses the end of a piece."""
@@ -83,10 +79,16 @@ class Phrases:
         return mixed(self.rolling.spans(self.sums, at, at + length) + self.languages[at])
 
     def strings(self, at: np.ndarray, length: int) -> pa.Array:
-        first, last = self.first[at], self.after[at + length - 1] - 1
-        offsets = np.append(0, np.cumsum(last - first))
-        source = np.arange(offsets[-1]) + np.repeat(first - offsets[:-1], last - first)
-        buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(self.text[source])]
+        """The phrases themselves, with one blank between words."""
+        words = at[:, None] + np.arange(length)
+        sizes = self.sizes[words]
+        sizes[:, :-1] += 1
+        after = np.cumsum(sizes).reshape(sizes.shape)
+        offsets = np.append(0, after[:, -1])
+        source = np.arange(offsets[-1]) + np.repeat((self.first[words] - after + sizes).ravel(), sizes.ravel())
+        text = self.data[source]
+        text[after[:, :-1] - 1] = 32
+        buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(text)]
         return pa.Array.from_buffers(pa.large_string(), len(at), buffers)
 
 
@@ -98,7 +100,7 @@ class Marks:
             reader = Reader()
             for batch in batches:
                 languages = reader.language_keys(batch.column(0).to_pylist())
-                for chunk in text_chunks(batch.column(1)):
+                for chunk in text_chunks(batch.column(1), CHUNK_BYTES):
                     text = reader.read(chunk, languages[chunk.first :])
                     first = np.flatnonzero(np.append(True, text.docs[1:] != text.docs[:-1]))
                     sizes = np.diff(np.append(first, len(text.docs)))
@@ -119,15 +121,31 @@ class Marks:
         return (self.bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
 
 
+def tally(rows: pa.Table) -> pa.Table:
+    """Each different row once, with its number ``n`` of occurrences.
+
+    Rows are told apart by their hash ``key``, which is faster than by their
+    text, and then compared in full.
+    """
+    codes = rows["key"].combine_chunks().dictionary_encode().indices.to_numpy()
+    place = np.zeros(codes.max() + 1, np.int64)
+    place[codes] = np.arange(len(codes))
+    if rows.equals(rows.take(place[codes])):
+        return rows.take(place).append_column("n", pa.array(np.bincount(codes)))
+    # Different rows share a key.
+    counts = rows.group_by(rows.column_names, use_threads=False).aggregate([([], "count_all")])
+    return counts.rename_columns([*rows.column_names, "n"])
+
+
 def count_phrases(
     docs: DataFrame, lengths: Sequence[int], chosen: Callable[[Phrases, np.ndarray, int], np.ndarray] | None = None
 ) -> DataFrame:
     """``lang``, ``phrase`` and its number ``n`` of occurrences, for the ``chosen`` phrases of the given lengths."""
 
     def counted(parts: list[pa.Table], names: list[str]) -> pa.RecordBatch:
-        table = pa.concat_tables(parts).group_by(["doc_lang", "phrase"], use_threads=False).aggregate([([], "count_all")])
+        table = tally(pa.concat_tables(parts).combine_chunks())
         languages = pa.array(names, pa.string()).take(table["doc_lang"].combine_chunks())
-        columns = [languages, table["phrase"].combine_chunks().cast(pa.string()), table["count_all"].combine_chunks()]
+        columns = [languages, table["phrase"].combine_chunks().cast(pa.string()), table["n"].combine_chunks()]
         return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +155,7 @@ def count_phrases(
             names, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
             languages = reader.language_keys(names)[codes]
             parts, waiting = [], 0
-            for chunk in text_chunks(batch.column(1)):
+            for chunk in text_chunks(batch.column(1), CHUNK_BYTES):
                 text = reader.read(chunk, languages[chunk.first :])
                 for length in lengths:
                     at = text.starts(length)
@@ -145,7 +163,8 @@ def count_phrases(
                         at = at[chosen(text, at, length)]
                     if len(at):
                         lang = pa.array(codes[chunk.first + text.docs[at]])
-                        parts.append(pa.table({"doc_lang": lang, "phrase": text.strings(at, length)}))
+                        keys = pa.array(text.keys(at, length))
+                        parts.append(pa.table({"doc_lang": lang, "phrase": text.strings(at, length), "key": keys}))
                         waiting += len(at)
                 if waiting > FLUSH:
                     yield counted(parts, names)

@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 
+import pyarrow as pa
 from corpus_rows import documents, no_documents, sample_texts
 
 from basketnet.llm import collocations, components, repetition, url_rules
@@ -50,6 +51,14 @@ def test_collocations_equal_brute_force(spark, monkeypatch):
         assert got == want and len(got) > 20
 
 
+def test_phrases_that_share_a_hash_are_counted_apart():
+    phrases = ["a b", "c d", "a b", "e f", "c d", "a b"]
+    for keys in ([1, 2, 1, 3, 2, 1], [1, 1, 1, 3, 1, 1]):
+        rows = pa.table({"phrase": phrases, "key": keys})
+        counted = collocations.tally(rows)
+        assert dict(zip(counted["phrase"].to_pylist(), counted["n"].to_pylist(), strict=True)) == {"a b": 3, "c d": 2, "e f": 1}
+
+
 def test_scores_beyond_64_bits_are_exact(spark):
     a, l, r, n = 9 * 10**11 + 7, 10**12 + 1, 10**12 + 3, 10**14 + 9
     phrases = spark.createDataFrame([("en", "x y", a)], "lang string, phrase string, n long")
