@@ -59,12 +59,14 @@ class Phrases:
     """All phrases of a chunk, given by their first word and their number of words."""
 
     def __init__(self, reader: Reader, chunk: Chunk, languages: np.ndarray):
-        data = chunk.data + ((chunk.data >= 65) & (chunk.data <= 90)).astype(np.uint8) * np.uint8(32)
+        text = chunk.data.tobytes()
+        data = np.frombuffer(text.lower(), np.uint8)
         found = words_of(Chunk(chunk.first, data, chunk.offsets), reader.letters, SEPARATORS)
         self.docs, self.rolling = found.docs, reader.words
+        self.hashed: dict[int, np.ndarray] = {}
         self.sums, self.languages = reader.words.sums(found.hashes), languages[found.docs]
         n = len(found.docs)
-        piece = np.cumsum(BREAKS[data])[found.starts] if n else found.starts
+        piece = np.searchsorted(np.flatnonzero(np.frombuffer(text.translate(BREAKS.tobytes()), bool)), found.starts)
         ends = np.flatnonzero((piece[1:] != piece[:-1]) | (found.docs[1:] != found.docs[:-1]))
         ends = np.append(ends, n - 1)[: n or 0]
         self.room = np.repeat(ends, np.diff(np.append(-1, ends))) - np.arange(n) + 1 if n else np.zeros(0, int)
@@ -76,7 +78,11 @@ class Phrases:
 
     def keys(self, at: np.ndarray, length: int) -> np.ndarray:
         """Hashes of the phrases with their language."""
-        return mixed(self.rolling.spans(self.sums, at, at + length) + self.languages[at])
+        if length not in self.hashed:
+            spans = self.sums[length:] - self.sums[:-length]
+            spans *= self.rolling.down[: len(spans)]
+            self.hashed[length] = mixed(spans + self.languages[: len(spans)])
+        return self.hashed[length][at]
 
     def strings(self, at: np.ndarray, length: int) -> pa.Array:
         """The phrases themselves, with one blank between words."""
@@ -189,7 +195,8 @@ def grown(docs: DataFrame, prefixes: DataFrame, common: Marks, least: int) -> li
         marks = Marks(prefixes)
 
         def continues(text: Phrases, at: np.ndarray, length: int, marks: Marks = marks) -> np.ndarray:
-            return marks.has(text.keys(at, length - 1)) & common.has(text.keys(at + length - 1, 1))
+            known = np.flatnonzero(marks.has(text.keys(at, length - 1)))
+            return known[common.has(text.keys(at[known] + length - 1, 1))]
 
         known = prefixes.select("lang", F.col("phrase").alias("prefix"))
         found = count_phrases(docs, [length], continues).where(F.col("n") >= least)
