@@ -7,16 +7,26 @@ so repeated lines and an item listed twice in one transaction change nothing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from basketnet.functions.items import strip_spaces, usable
 from basketnet.functions.metrics import min_count
 from basketnet.operators._keys import attach_per_run, number_in_order
+from basketnet.session import ship_with_tasks
 from basketnet.storage import stored
 
+ship_with_tasks(__name__)
+
+# Bitmaps cover about this many baskets each, and this many items are turned into bitmaps at once.
+PART_SIZE, ITEMS_AT_ONCE = 131_072, 1024
+
 
 def normalize_items(lines: DataFrame, col: str = "drug_name", out: str = "item") -> DataFrame:
     """Add ``out``: the item name with every ASCII space removed; null and '' stay as they are."""
@@ -110,29 +120,80 @@ def sparse_basket_matrix(baskets: DataFrame, dictionary: DataFrame, txn: str = "
     return cells.groupBy(txn).agg(F.array_sort(F.collect_set("item_id")).alias("columns"))
 
 
-def item_bitmaps(baskets: DataFrame, txn: str = "rx_id") -> DataFrame:
-    """(item, part, bitmap): for each item, the set of baskets that hold it.
+def item_bitmaps(baskets: DataFrame, by: Sequence[str] = (), size: int = PART_SIZE) -> DataFrame:
+    """(run keys, part, item, bitmap): for each item, which baskets of a part hold it.
 
-    Baskets are numbered by ``txn``, and each part covers 32,768 of them.  Parts
-    without the item have no row.
+    The baskets of a run are dealt at random to parts of about ``size``.  The
+    bitmaps of a part are equally long.  Parts without the item have no row.
     """
-    number = F.col("_number") + 1
-    rows = number_in_order(baskets.select(txn, "items"), [txn], "_number")
-    rows = rows.select(F.explode("items").alias("item"), F.bitmap_bucket_number(number).alias("part"), "_number")
-    return rows.groupBy("item", "part").agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bitmap"))
-
-
-def itemset_support(sets: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """(items, count): how many baskets hold all items of each set, from the bitmaps alone.
-
-    Empty sets are left out.  Sets with an unknown item count 0.
+    n_parts = F.ceil(F.col("n_transactions") / F.lit(float(size)))
+    rows = attach_per_run(baskets.select(*by, "items"), basket_totals(baskets, by), by)
+    rows = rows.select(*by, F.floor(F.rand(1) * n_parts).cast("long").alias("part"), "items")
+    keys = rows.select(*by, "part").schema
+
+    def bitmaps(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lists = pa.concat_arrays([batch.column(len(key)) for batch in batches])
+        held = pa.table({"item": pc.list_flatten(lists), "basket": pc.list_parent_indices(lists)}).drop_null()
+        items = held["item"].combine_chunks().dictionary_encode()
+        codes, numbers = items.indices.to_numpy(), held["basket"].to_numpy()
+        for first in range(0, len(items.dictionary), ITEMS_AT_ONCE):
+            names = items.dictionary[first : first + ITEMS_AT_ONCE]
+            here = (codes >= first) & (codes < first + len(names))
+            bits = np.zeros((len(names), -(-len(lists) // 64) * 8), np.uint8)
+            np.bitwise_or.at(bits, (codes[here] - first, numbers[here] >> 3), (1 << (numbers[here] & 7)).astype(np.uint8))
+            same = [pa.repeat(value, len(names)) for value in key]
+            yield pa.record_batch([*same, names, pa.array([row.tobytes() for row in bits], pa.binary())], [*by, "part", "item", "bitmap"])
+
+    return stored(rows.groupBy(*by, "part").applyInArrow(bitmaps, keys.add("item", "string").add("bitmap", "binary")))
+
+
+def bitmap_matrix(bitmaps: pa.ChunkedArray) -> np.ndarray:
+    """Equally long bitmaps as the rows of a matrix of 64-bit words."""
+    rows = bitmaps.to_pylist()
+    return np.frombuffer(b"".join(rows), np.uint64).reshape(len(rows), -1)
+
+
+def itemset_support(sets: DataFrame, bitmaps: DataFrame, by: Sequence[str] = (), at_once: int = 1_000_000) -> DataFrame:
+    """(run keys, items, count): how many baskets hold all items of each set, from the bitmaps alone.
+
+    Each part counts the sets where its bitmaps are, so that only counts are
+    added up between parts.  Sets with about ``at_once`` items in all are
+    counted at a time.  Empty sets are left out.  Sets with an unknown item
+    count 0.
     """
-    sets = sets.select("items").where(F.size("items") > 0).distinct()
-    parts = sets.select("items", F.explode(F.array_distinct("items")).alias("item")).join(bitmaps, "item")
-    common = parts.groupBy("items", "part").agg(F.bitmap_and_agg("bitmap").alias("bitmap"), F.count(F.lit(1)).alias("n"))
-    common = common.where(F.col("n") == F.size(F.array_distinct("items")))
-    counts = common.groupBy("items").agg(F.sum(F.bitmap_count("bitmap")).alias("count"))
-    return sets.join(counts, "items", "left").select("items", F.coalesce("count", F.lit(0)).cast("long").alias("count"))
+    by = list(by)
+    sets = stored(sets.select(*by, "items").where(F.size("items") > 0).distinct())
+    n_items = sets.agg(F.sum(F.size("items"))).first()[0] or 0
+    n_blocks = max(1, -(-n_items // max(1, at_once)))
+    blocks = sets.withColumn("block", F.pmod(F.xxhash64("items"), F.lit(n_blocks)))
+    needed = stored(blocks.select(*by, "block", F.explode("items").alias("item")).distinct())
+    packed = stored(blocks.groupBy(*by, "block").agg(F.collect_list("items").alias("sets")))
+    parts = stored(bitmaps.select(*by, "part").distinct())
+    packed = packed.join(parts, by) if by else packed.crossJoin(parts)
+    group = [*by, "part", "block"]
+
+    def counts(key: tuple[pa.Scalar, ...], held: pa.Table, wanted: pa.Table) -> pa.Table:
+        lists = wanted["sets"].combine_chunks().flatten()
+        bits = bitmap_matrix(held["bitmap"]) if held.num_rows else np.zeros((0, 1), np.uint64)
+        bits = np.vstack([bits, np.zeros_like(bits, shape=(1, bits.shape[1]))])  # the last row is for items that no basket holds
+        places = pc.index_in(lists.flatten(), held["item"].combine_chunks()).fill_null(len(bits) - 1).to_numpy()
+        sizes = lists.value_lengths().to_numpy()
+        firsts, found = np.cumsum(sizes) - sizes, np.zeros(len(sizes), np.int64)
+        for size in np.unique(sizes):
+            alike = np.flatnonzero(sizes == size)
+            for some in np.array_split(alike, -(-len(alike) // 256)):
+                common = bits[places[firsts[some]]]
+                for k in range(1, size):
+                    common &= bits[places[firsts[some] + k]]
+                found[some] = np.bitwise_count(common).sum(axis=1)
+        same = [pa.repeat(value, len(lists)) for value in key[: len(by)]]
+        return pa.table([*same, lists, pa.array(found)], [*by, "items", "count"])
+
+    held = bitmaps.join(needed, [*by, "item"]).select(*group, "item", "bitmap").groupBy(*group)
+    schema = sets.select(*by).schema.add("items", ArrayType(StringType())).add("count", "long")
+    partial = held.cogroup(packed.select(*group, "sets").groupBy(*group)).applyInArrow(counts, schema)
+    totals = partial.groupBy(*by, "items").agg(F.sum("count").alias("count"))
+    return sets.join(totals, [*by, "items"], "left").select(*by, "items", F.coalesce("count", F.lit(0)).cast("long").alias("count"))
 
 
 def basket_bitmaps(baskets: DataFrame, dictionary: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -10,16 +10,23 @@ bounds both the expansion per basket and every broadcast below.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+import math
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from basketnet.functions import metrics
 from basketnet.operators._keys import attach_per_run
+from basketnet.session import ship_with_tasks
 from basketnet.storage import stored
-from basketnet.operators.baskets import basket_totals, item_frequencies
+from basketnet.operators.baskets import PART_SIZE, basket_totals, bitmap_matrix, item_bitmaps, item_frequencies, itemset_support
+
+ship_with_tasks(__name__)
 
 RULE_COLUMNS = [
     "lhs", "rhs", "n_lhs", "n_rhs", "n_transactions", "lhs_count", "rhs_count", "pair_count",
@@ -27,9 +34,9 @@ RULE_COLUMNS = [
 ]
 
 SUPPORT_BASES = ("pair", "antecedent")
-# Tables of itemsets are broadcast up to this many rows.
-BROADCAST_SETS = 50_000
-# Mining stops going level by level once all subsets of what is left are at most this many.
+# Itemsets are mined in parts where the least frequent ones are expected in this many baskets.
+LEAST_IN_PART = 50
+# The last step of mining counts itemsets with about this many items in all at a time.
 LAST_STEP_ROWS = 1_000_000
 
 
@@ -294,54 +301,57 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.005, num_partit
 def frequent_itemsets_by_run(baskets: DataFrame, by: Sequence[str], min_support: float) -> DataFrame:
     """(run keys, items, freq): the frequent itemsets of each run, as if mined alone.
 
-    All runs are mined together, one level per itemset size.  Two frequent sets
-    that differ only in their last item make a candidate.  A basket travels as
-    what it holds after a set's last item, and equal rests of a run are one row
-    with a count, so each level reads less than the one before.
+    The baskets of a run are dealt to parts.  A set in m baskets is in m / parts
+    baskets of some part at least, so mining each part with that minimum misses
+    none.  What the parts find is then counted in all of them.
     """
     by = list(by)
-    least = metrics.min_count(min_support, "n_transactions").alias("_least")
-    singles = item_frequencies(baskets, by).select(*by, "item", "count", least).where("count >= _least")
-    singles = stored(singles)
-    leasts = stored(singles.select(*by, "_least").distinct())
-    rests = restrict_items(baskets, singles.select(*by, "item"), by).where(F.size("items") > 1)
-    rests = rests.groupBy(*by, F.col("items").alias("rest")).agg(F.count(F.lit(1)).alias("n"))
-    rests = rests.withColumn("head", F.array().cast("array<string>"))
-    found, n_sets = [singles.select(*by, F.array("item").alias("items"), F.col("count").alias("freq"))], singles.count()
-    while True:
-        sets = found[-1].select(*by, "items", F.slice("items", F.lit(1), F.size("items") - 1).alias("head"))
-        sets = sets.withColumn("last", F.element_at("items", -1))
-        siblings = sets.groupBy(*by, "head").agg(F.collect_set("last").alias("siblings"))
-        # What may follow a set: the last items of sets with the same beginning.
-        later = F.filter("siblings", lambda item: item > F.col("last")).alias("later")
-        follow = sets.join(siblings, [*by, "head"]).select(*by, "items", later).where(F.size("later") > 0)
-        # Files of sorted sets are far smaller than the sets in memory, so their number decides.
-        follow = F.broadcast(follow) if n_sets <= BROADCAST_SETS else follow.hint("merge")
-        at = rests.select(*by, "head", "rest", "n", F.posexplode("rest").alias("pos", "item"))
-        at = at.select(
-            *by, F.concat("head", F.array("item")).alias("items"), F.slice("rest", F.col("pos") + 2, F.size("rest")).alias("rest"), "n"
-        )
-        at = at.where(F.size("rest") > 0).join(follow, [*by, "items"])
-        at = at.select(*by, F.col("items").alias("head"), F.array_intersect("rest", "later").alias("rest"), "n")
-        rests = stored(at.where(F.size("rest") > 0).groupBy(*by, "head", "rest").agg(F.sum("n").alias("n")))
-        subsets = rests.agg(F.sum(F.pow(2.0, F.size("rest")))).first()[0] or 0
-        if subsets <= LAST_STEP_ROWS:
-            # All larger sets at once: every choice of what is left, with the set that it follows.
-            grown = F.reduce(
-                "rest",
-                F.array(F.col("head")),
-                lambda sets, item: F.concat(sets, F.transform(sets, lambda one: F.concat(one, F.array(item)))),
-            )
-            larger = rests.select(*by, "n", F.size("head").alias("_held"), F.explode(grown).alias("items"))
-            larger = larger.where(F.size("items") > F.col("_held")).groupBy(*by, "items").agg(F.sum("n").alias("freq"))
-            found.append(larger.join(leasts, by).where("freq >= _least").select(*by, "items", "freq"))
-            break
-        counts = rests.select(*by, "head", F.explode("rest").alias("item"), "n").groupBy(*by, "head", "item")
-        frequent = counts.agg(F.sum("n").alias("freq")).join(leasts, by).where("freq >= _least")
-        frequent = stored(frequent.select(*by, F.concat("head", F.array("item")).alias("items"), "freq"))
-        n_sets = frequent.count()
-        found.append(frequent)
-    return stored(reduce(DataFrame.unionByName, found).select(*by, "items", F.col("freq").cast("long").alias("freq")))
+    # Parts are so large that their minimum is not a matter of chance.
+    size = max(PART_SIZE, math.ceil(LEAST_IN_PART / min_support)) if min_support > 0 else PART_SIZE
+    bitmaps = item_bitmaps(baskets, by, size)
+    counts = bitmaps.groupBy(*by, "item").agg(F.sum(F.bitmap_count("bitmap")).alias("count"))
+    least = F.greatest(metrics.min_count(min_support, "n_transactions"), F.lit(1)).alias("_least")
+    singles = attach_per_run(counts, basket_totals(baskets, by), by).select(*by, "item", "count", least)
+    singles = stored(singles.where("count >= _least"))
+    n_parts = bitmaps.groupBy(*by).agg(F.count_distinct("part").alias("_parts"))
+
+    def mined(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = pa.Table.from_batches(batches).sort_by("item")
+        items, run = part["item"].to_pylist(), key[: len(by)]
+        n_parts, least = part["_parts"][0].as_py(), part["_in_part"][0].as_py()
+        sets = _sets_of_part(items, bitmap_matrix(part["bitmap"]), least)
+        while found := list(islice(sets, 20_000)):
+            same = [pa.repeat(value, len(found)) for value in (*run, pa.scalar(n_parts, pa.int64()))]
+            columns = [pa.array(values, kind) for values, kind in zip(zip(*found), (pa.list_(pa.string()), pa.int64()))]
+            yield pa.record_batch([*same, *columns], [*by, "_parts", "items", "count"])
+
+    in_part = F.ceil(F.col("_least") / F.col("_parts")).alias("_in_part")
+    parts = attach_per_run(bitmaps.join(singles, [*by, "item"]), n_parts, by)
+    parts = parts.select(*by, "part", "item", "bitmap", "_parts", in_part)
+    schema = baskets.select(*by).schema.add("_parts", "long").add("items", ArrayType(StringType())).add("count", "long")
+    sets = stored(parts.groupBy(*by, "part").applyInArrow(mined, schema))
+    # The counts of a single part are those of its run.
+    counted = itemset_support(sets.where("_parts > 1"), bitmaps, by, LAST_STEP_ROWS)
+    counted = attach_per_run(counted, singles.select(*by, "_least").distinct(), by).where("count >= _least")
+    found = singles.select(*by, F.array("item").alias("items"), "count")
+    for larger in (sets.where("_parts = 1"), counted):
+        found = found.unionByName(larger.select(*by, "items", "count"))
+    return stored(found.select(*by, "items", F.col("count").cast("long").alias("freq")))
+
+
+def _sets_of_part(items: list[str], bits: np.ndarray, least: int, head: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], int]]:
+    """Every set that adds two or more of ``items`` to ``head`` and is in ``least`` baskets, with its count.
+
+    ``bits`` has a row for each item: the baskets that hold it and ``head``.
+    """
+    for k, item in enumerate(items[:-1]):
+        both = bits[k + 1 :] & bits[k]
+        counts = np.bitwise_count(both).sum(axis=1)
+        often = np.flatnonzero(counts >= least)
+        later = [items[k + 1 + i] for i in often]
+        yield from (((*head, item, other), n) for other, n in zip(later, counts[often].tolist()))
+        if len(later) > 1:
+            yield from _sets_of_part(later, both[often], least, (*head, item))
 
 
 def itemsets_of_size(itemsets: DataFrame, k: int) -> DataFrame:

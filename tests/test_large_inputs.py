@@ -47,6 +47,18 @@ def test_itemsets_of_all_runs_at_once_equal_separate_runs(spark, monkeypatch, la
     assert got == want and max(len(key[2]) for key in want) >= 4
 
 
+@pytest.mark.parametrize("by", [[], ["run", "half"]])
+def test_itemsets_of_several_parts_equal_those_of_one(spark, monkeypatch, by):
+    table = baskets_of(spark, made_up_baskets())
+    want = sorted(map(str, R.frequent_itemsets_by_run(table, by, 0.08).collect()))
+    monkeypatch.setattr(R, "PART_SIZE", 25)
+    monkeypatch.setattr(R, "LEAST_IN_PART", 1)
+    got = R.frequent_itemsets_by_run(table, by, 0.08)
+    assert sorted(map(str, got.collect())) == want and len(want) > 15
+    if not by:
+        assert sorted(map(str, R.frequent_itemsets(table, 0.08).collect())) == want
+
+
 def test_itemset_jobs_do_not_grow_with_the_runs(spark):
     tracker = spark.sparkContext.statusTracker()
 
@@ -88,6 +100,17 @@ def test_support_from_item_bitmaps_equals_a_count(spark):
     assert {tuple(r["items"]): r["count"] for r in got.collect()} == want
 
 
+def test_bitmaps_are_not_repeated_for_each_set(spark):
+    rows = made_up_baskets()
+    bitmaps = B.item_bitmaps(baskets_of(spark, rows), size=40)
+    assert bitmaps.select("part").distinct().count() > 4
+    wanted = [list(s) for n in (2, 3) for s in itertools.combinations(ITEMS, n)]
+    got = B.itemset_support(spark.createDataFrame([(s,) for s in wanted], "items array<string>"), bitmaps, at_once=100)
+    assert {tuple(r["items"]): r["count"] for r in got.collect()} == {tuple(s): sum(set(s) <= set(r[3]) for r in rows) for s in wanted}
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "bitmap_and_agg" not in plan
+
+
 def test_sparse_matrix_lists_the_items_of_each_basket(spark):
     rows = made_up_baskets(60)
     table = baskets_of(spark, rows)
