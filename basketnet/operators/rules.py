@@ -283,19 +283,9 @@ def itemset_rules(itemsets: DataFrame, n_transactions: int | None = None, by: Se
     )
 
 
-def frequent_itemsets(baskets: DataFrame, min_support: float = 0.005, num_partitions: int | None = None) -> DataFrame:
-    """Itemsets of every size with f >= ceil(min_support * N), via Spark ML's parallel FP-growth.
-
-    FP-growth has no grouping, so this covers one run; ``frequent_itemsets_by_run``
-    mines many.  Output items are sorted by code point.
-    """
-    from pyspark.ml.fpm import FPGrowth
-
-    fp = FPGrowth(itemsCol="items", minSupport=float(min_support), minConfidence=1.0)
-    if num_partitions:
-        fp = fp.setNumPartitions(int(num_partitions))
-    model = fp.fit(baskets.select("items"))
-    return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("long").alias("freq"))
+def frequent_itemsets(baskets: DataFrame, min_support: float = 0.005) -> DataFrame:
+    """(items, freq): itemsets of every size with f >= ceil(min_support * N), items sorted by code point."""
+    return frequent_itemsets_by_run(baskets, (), min_support)
 
 
 def frequent_itemsets_by_run(baskets: DataFrame, by: Sequence[str], min_support: float) -> DataFrame:
