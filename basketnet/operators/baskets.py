@@ -26,6 +26,8 @@ ship_with_tasks(__name__)
 
 # Bitmaps cover about this many baskets each, and this many items are turned into bitmaps at once.
 PART_SIZE, ITEMS_AT_ONCE = 131_072, 1024
+# Lines whose transactions one task measures.
+LINES_PER_TASK = 250_000
 
 
 def normalize_items(lines: DataFrame, col: str = "drug_name", out: str = "item") -> DataFrame:
@@ -94,8 +96,13 @@ def item_dictionary(items: DataFrame, by: Sequence[str] = (), item: str = "item"
 
 
 def basket_sizes(lines: DataFrame, txn: str = "rx_id", item: str = "item", by: Sequence[str] = ()) -> DataFrame:
-    """Per transaction: n_lines (every usable line) and n_items (distinct items)."""
-    return lines.groupBy(*by, txn).agg(
+    """Per transaction: n_lines (every usable line) and n_items (distinct items).
+
+    Transactions are dealt to as many tasks as the lines need, so that a task
+    holds about ``LINES_PER_TASK`` of them, however many there are.
+    """
+    n_tasks = max(1, -(-lines.count() // LINES_PER_TASK))
+    return lines.select(*by, txn, item).repartition(n_tasks, *by, txn).groupBy(*by, txn).agg(
         F.count(F.lit(1)).alias("n_lines"), F.count_distinct(item).alias("n_items")
     )
 

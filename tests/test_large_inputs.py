@@ -195,3 +195,12 @@ def test_years_are_those_of_utc(spark, data_root):
 def test_nothing_stays_cached(spark, data_root, name):
     getattr(standard, name)(spark, os.path.join(data_root, "sf0.001")).count()
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
+def test_basket_sizes_take_more_tasks_for_more_lines(spark, monkeypatch):
+    monkeypatch.setattr(B, "LINES_PER_TASK", 100)
+    rows = [(f"t{i % 150}", f"h{i % 7}") for i in range(1000)]
+    sizes = B.basket_sizes(spark.createDataFrame(rows, "rx_id string, item string"))
+    assert sizes.rdd.getNumPartitions() == 10
+    lines, items = Counter(r[0] for r in rows), Counter(r[0] for r in set(rows))
+    assert {tuple(r) for r in sizes.collect()} == {(t, lines[t], items[t]) for t in lines}
