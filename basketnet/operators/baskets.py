@@ -110,11 +110,29 @@ def basket_sizes(lines: DataFrame, txn: str = "rx_id", item: str = "item", by: S
 def basket_matrix(baskets: DataFrame, items: Sequence[str], txn: str = "rx_id", by: Sequence[str] = (), suffix: str = "") -> DataFrame:
     """Transaction-by-item 0/1 presence matrix with one column per listed item, each name ending in ``suffix``.
 
-    Every transaction has a row.  The columns come straight from the baskets,
-    without a pivot or a join.
+    Every transaction has a row.  Items are looked up once per basket and kept
+    as bits, so that a cell reads its bit instead of comparing names.
     """
-    cells = [F.array_contains("items", item).cast("int").alias(f"{item}{suffix}") for item in items]
-    return baskets.select(*by, txn, *cells)
+    places = {item: place for place, item in enumerate(dict.fromkeys(items))}
+    held = baskets.select(*by, txn, _presence_bits(list(places))("items").alias("_bits"))
+    cells = [F.expr(f"CAST(getbit(get(_bits, {places[item] // 64}), {places[item] % 64}) AS INT)") for item in items]
+    return held.select(*by, txn, *cells).toDF(*by, txn, *[f"{item}{suffix}" for item in items])
+
+
+def _presence_bits(items: list[str]):
+    """A function of an array of items: 64-bit words in which bit i tells whether the array holds ``items[i]``."""
+
+    @F.arrow_udf("array<bigint>")
+    def bits(baskets: pa.Array) -> pa.Array:
+        places = pc.index_in(pc.list_flatten(baskets), pa.array(items, pa.string()))
+        known = places.is_valid()
+        rows, places = pc.list_parent_indices(baskets).filter(known).to_numpy(), places.filter(known).to_numpy()
+        words = np.zeros((len(baskets), -(-len(items) // 64)), np.int64)
+        np.bitwise_or.at(words, (rows, places >> 6), np.int64(1) << (places & 63).astype(np.int64))
+        ends = pa.array(np.arange(len(baskets) + 1, dtype=np.int32) * words.shape[1])
+        return pa.ListArray.from_arrays(ends, pa.array(words.ravel()), mask=baskets.is_null())
+
+    return bits
 
 
 def sparse_basket_matrix(baskets: DataFrame, dictionary: DataFrame, txn: str = "rx_id") -> DataFrame:

@@ -111,6 +111,17 @@ def test_bitmaps_are_not_repeated_for_each_set(spark):
     assert "bitmap_and_agg" not in plan
 
 
+def test_matrix_looks_items_up_once_per_basket(spark):
+    items = [f"h{i}" for i in range(130)]
+    rows = [("a", ["h0", "h63", "h64", "h129"]), ("a", ["h5", "not listed"]), ("b", []), (None, ["h127"]), ("c", None)]
+    matrix = B.basket_matrix(spark.createDataFrame(rows, "rx_id string, items array<string>"), [*items, "h5"], suffix="+n")
+    assert matrix.columns == ["rx_id", *[f"{item}+n" for item in items], "h5+n"]
+    assert {kind for _, kind in matrix.dtypes[1:]} == {"int"}
+    want = [(txn, *[None if held is None else int(item in held) for item in [*items, "h5"]]) for txn, held in rows]
+    assert sorted(map(tuple, matrix.collect()), key=str) == sorted(want, key=str)
+    assert "array_contains" not in matrix._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_sparse_matrix_lists_the_items_of_each_basket(spark):
     rows = made_up_baskets(60)
     table = baskets_of(spark, rows)
