@@ -28,6 +28,8 @@ ship_with_tasks(__name__)
 PART_SIZE, ITEMS_AT_ONCE = 131_072, 1024
 # Lines whose transactions one task measures.
 LINES_PER_TASK = 250_000
+# Cells of a presence matrix that one task fills.
+CELLS_PER_TASK = 20_000_000
 
 
 def normalize_items(lines: DataFrame, col: str = "drug_name", out: str = "item") -> DataFrame:
@@ -112,9 +114,11 @@ def basket_matrix(baskets: DataFrame, items: Sequence[str], txn: str = "rx_id",
 
     Every transaction has a row.  Items are looked up once per basket and kept
     as bits, so that a cell reads its bit instead of comparing names.
+    Transactions are dealt evenly to tasks of about ``CELLS_PER_TASK`` cells.
     """
     places = {item: place for place, item in enumerate(dict.fromkeys(items))}
-    held = baskets.select(*by, txn, _presence_bits(list(places))("items").alias("_bits"))
+    n_tasks = max(1, -(-baskets.count() * len(items) // CELLS_PER_TASK))
+    held = baskets.repartition(n_tasks).select(*by, txn, _presence_bits(list(places))("items").alias("_bits"))
     cells = [F.expr(f"CAST(getbit(get(_bits, {places[item] // 64}), {places[item] % 64}) AS INT)") for item in items]
     return held.select(*by, txn, *cells).toDF(*by, txn, *[f"{item}{suffix}" for item in items])
 

@@ -122,6 +122,15 @@ def test_matrix_looks_items_up_once_per_basket(spark):
     assert "array_contains" not in matrix._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_matrix_takes_more_tasks_for_more_cells(spark, monkeypatch):
+    monkeypatch.setattr(B, "CELLS_PER_TASK", 100, raising=False)
+    rows = [(f"t{i}", [f"h{i % 7}"]) for i in range(150)]
+    table = spark.createDataFrame(rows, "rx_id string, items array<string>").coalesce(1)
+    matrix = B.basket_matrix(table, [f"h{i}" for i in range(7)])
+    assert matrix.rdd.getNumPartitions() == 11
+    assert {tuple(r) for r in matrix.collect()} == {(t, *[int(f"h{i}" in held) for i in range(7)]) for t, held in rows}
+
+
 def test_sparse_matrix_lists_the_items_of_each_basket(spark):
     rows = made_up_baskets(60)
     table = baskets_of(spark, rows)
