@@ -20,6 +20,7 @@ def test_heavy_hitters_within_bounds(spark):
             assert key not in got
         if key in got:
             assert abs(got[key]["count"] - f) <= 0.001 * n and got[key]["n_transactions"] == n
+    baskets.unpersist()
 
 
 def test_small_sketches_keep_their_bounds(spark):
@@ -54,3 +55,4 @@ def test_approx_rules_meet_membership_bounds(spark):
     for key, r in got.items():
         for m in ("support", "confidence", "lift"):
             assert abs(r[m] - exact[key][m]) <= 0.05 * exact[key][m]
+    baskets.unpersist()

@@ -77,6 +77,7 @@ def test_spark_communities_and_modularity_match_saved_runs(spark):
     qs = {r["run"]: r["modularity"] for r in C.modularity(edges, found, ["run"]).collect()}
     for name, (_, _, q) in GOLDEN.items():
         assert qs[name] == pytest.approx(q, abs=1e-6)
+    found.unpersist()
 
 
 def test_components_name_the_smallest_member(spark):
